@@ -26,23 +26,25 @@ def chain_positions(pages: DataFrame, checkpoint_every: int = 8) -> DataFrame:
     so cycles end. Each round joins only the current frontier (one row per live run)
     with the successor table."""
     pages = pages.select("page_id", "run_id", "request_token", "next_token")
-    succ = successors(pages)
+    succ = cut_lineage(successors(pages))
     heads = (pages.where(F.col("request_token").isNull())
                   .groupBy("run_id").agg(F.min("page_id").alias("page_id"))
                   .select("page_id", F.lit(1).alias("position")))
-    reached = heads
-    frontier = heads
+    # Each round's new pages are materialised, so the next round's plan starts from a
+    # scan instead of repeating every earlier round; the reached set is re-materialised
+    # every few rounds to keep its union short.
+    frontier = cut_lineage(heads)
+    reached = frontier
     rounds = 0
     while not frontier.isEmpty():
         step = (frontier.join(succ, "page_id")
                         .select(F.col("succ").alias("page_id"), (F.col("position") + 1).alias("position"))
                         .join(reached.select("page_id"), "page_id", "left_anti"))
+        step = cut_lineage(step)
         rounds += 1
+        reached = reached.unionByName(step)
         if rounds % checkpoint_every == 0:
-            step = cut_lineage(step)
-            reached = cut_lineage(reached.unionByName(step))
-        else:
-            reached = reached.unionByName(step)
+            reached = cut_lineage(reached)
         frontier = step
     placed = pages.join(reached, "page_id", "left")
     per_run = placed.groupBy("run_id").agg(

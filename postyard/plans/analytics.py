@@ -163,7 +163,7 @@ REFERENCE_TYPE_MIX_SQL = f"""
 WITH {POSTS_SQL},
 k AS (SELECT id, ({S.iso_utc('created_at')} AT TIME ZONE 'UTC')::DATE AS day,
   unnest(CASE WHEN referenced_tweets IS NULL OR len(referenced_tweets) = 0 THEN ['none']
-              ELSE list_distinct(list_transform(referenced_tweets, r -> r.type)) END) AS kind
+              ELSE list_distinct(list_transform(referenced_tweets, lambda r: r.type)) END) AS kind
   FROM posts WHERE {S.iso_utc('created_at')} IS NOT NULL)
 SELECT day, kind, count(*) AS posts FROM k GROUP BY ALL
 """

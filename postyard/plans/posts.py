@@ -27,7 +27,7 @@ SELECT page_id,
   coalesce({S.json_strip_non_ascii('entities')}, '{{}}') AS entities,
   coalesce(public_metrics, '{{}}') AS public_metrics, coalesce(attachments, '{{}}') AS attachments,
   coalesce(geo, '{{}}') AS geo, coalesce(withheld, '{{}}') AS withheld,
-  coalesce(list_transform(referenced_tweets, r -> to_json(r)::VARCHAR), []::VARCHAR[]) AS referenced_tweets,
+  coalesce(list_transform(referenced_tweets, lambda r: to_json(r)::VARCHAR), []::VARCHAR[]) AS referenced_tweets,
   coalesce(possibly_sensitive, true) AS possibly_sensitive,
   {S.digit_id('in_reply_to_user_id')} AS in_reply_to_user_id
 FROM raw_posts
@@ -54,7 +54,7 @@ def exclude_retweets(spark: SparkSession, base: str) -> DataFrame:
 
 EXCLUDE_RETWEETS_SQL = """
 SELECT page_id, id FROM raw_posts
-WHERE NOT coalesce(list_bool_or(list_transform(referenced_tweets, r -> r.type = 'retweeted')), false)
+WHERE NOT coalesce(list_bool_or(list_transform(referenced_tweets, lambda r: r.type = 'retweeted')), false)
 """
 
 

@@ -34,7 +34,7 @@ def any_term(text: str = "text") -> str:
 
 def matched_terms(text: str = "text") -> str:
     cases = ", ".join(f"CASE WHEN {term_hit(text, t)} THEN '{t}' END" for t in SEARCH_TERMS)
-    return f"list_filter([{cases}], x -> x IS NOT NULL)"
+    return f"list_filter([{cases}], lambda x: x IS NOT NULL)"
 
 
 def digit_id(col: str) -> str:

@@ -1,7 +1,7 @@
 """Session construction and the two storage locations every job needs.
 
 Jobs never pick machine-local folders on their own: outputs go under the folder named
-by ``postyard.output.dir`` (falling back to the session's warehouse folder), and
+by ``spark.postyard.output.dir`` (falling back to the session's warehouse folder), and
 lineage is cut in the folder the cluster names in ``spark.checkpoint.dir``.
 """
 
@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_CONF = "postyard.output.dir"
+OUTPUT_DIR_CONF = "spark.postyard.output.dir"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 DEFAULT_CONF = {

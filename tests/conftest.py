@@ -32,7 +32,7 @@ def spark(scratch):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
-        "postyard.output.dir": os.path.join(scratch, "out"),
+        "spark.postyard.output.dir": os.path.join(scratch, "out"),
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
     })
     session.sparkContext.setLogLevel("ERROR")
