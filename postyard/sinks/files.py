@@ -86,20 +86,27 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
 CSV_NULL = "\\N"
 
 
-def review_csv_options() -> dict[str, str]:
-    return {"header": "true", "nullValue": CSV_NULL, "emptyValue": '""', "quoteAll": "true",
-            "escape": '"', "ignoreLeadingWhiteSpace": "false",
-            "ignoreTrailingWhiteSpace": "false", "multiLine": "true", "encoding": "UTF-8"}
+def review_csv_write_options() -> dict[str, str]:
+    return {"header": "true", "nullValue": CSV_NULL, "quoteAll": "true", "escape": '"',
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+            "encoding": "UTF-8"}
+
+
+def review_csv_read_options() -> dict[str, str]:
+    return {"header": "true", "nullValue": CSV_NULL, "escape": '"', "multiLine": "true",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+            "encoding": "UTF-8"}
 
 
 def write_review_csv(df: DataFrame, path: str) -> None:
     """Overwrite the review file (a CSV folder) with a header; every value is quoted,
-    so spaces, newlines and commas in raw handles survive a read back."""
-    df.write.mode("overwrite").options(**review_csv_options()).csv(path)
+    so spaces, newlines and commas in raw handles survive a read back, an empty
+    handle reads back empty and a NULL one reads back NULL."""
+    df.write.mode("overwrite").options(**review_csv_write_options()).csv(path)
 
 
 def read_review_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).options(**review_csv_options()).csv(path)
+    return spark.read.schema(schema).options(**review_csv_read_options()).csv(path)
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:

@@ -66,8 +66,15 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None):
-    """The same table as a streaming source: each new file is read once."""
+    """The same table as a streaming source: each new file is read once. A table
+    landed as a folder is watched as such; a table landed as one file is watched
+    through its parent folder, filtered to that file's name."""
+    import os
+
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(base, name))
+    path = table_path(base, name)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)

@@ -41,9 +41,12 @@ def test_profiles_load_and_review_file(spark, scratch):
     out = fresh(scratch, "profiles")
     loaded = jobs.profiles_load(spark, base, out_dir=out)
     assert loaded.count() == loaded.select("id").distinct().count()
-    ids = [r["id"] for r in spark.read.parquet(files.current_version(spark, f"{out}/profiles"))
-           .select("id").collect()]
-    assert ids == sorted(ids)
+    version = files.current_version(spark, f"{out}/profiles")
+    ids = []
+    for name in sorted(os.listdir(version)):
+        if name.endswith(".parquet"):
+            ids += [r["id"] for r in spark.read.parquet(os.path.join(version, name)).select("id").collect()]
+    assert ids == sorted(ids, key=lambda i: (i is not None, i))
     review = files.read_review_csv(spark, f"{out}/review/handles",
                                    "row_id bigint, address string, handle string, reason string")
     assert spark_rows(review) == spark_rows(handles.review_rows(spark, base))
@@ -83,13 +86,22 @@ def test_name_tags_refresh_replaces_only_the_range(spark, scratch):
 
 
 def test_dispatch_claims_jobs_once(spark, scratch):
-    base = data_dir("sf0.01")
+    from tests.test_runs import capacity_jobs
+    base = fresh(scratch, "dispatch-input")
+    capacity_jobs(spark).write.parquet(f"{base}/jobs.parquet")
     out = fresh(scratch, "dispatch")
     history = f"{out}/history"
     clock = dt.datetime(2030, 1, 1)
-    first = jobs.dispatch_pending_jobs(spark, base, clock=clock, history_dir=history, out_dir=out)
+    handed = {}
+
+    def runner(payloads, queue):
+        handed.setdefault(queue.rsplit("/", 1)[-1], []).extend(r["id"] for r in payloads.collect())
+
+    first = jobs.dispatch_pending_jobs(spark, base, clock=clock, history_dir=history, out_dir=out,
+                                       runners={"spare": runner})
     first_ids = {r["id"] for r in first.collect()}
-    assert first_ids
+    assert len(first_ids) == 2 + 10 + 1
+    assert sorted(handed["spare"]) == [4, 5]
     claimed = files.read_current(spark, history)
     states = {r["id"]: (r["status"], r["updated_at"]) for r in claimed.collect()}
     assert all(states[i] == ("running", clock) for i in first_ids)
