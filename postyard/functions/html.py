@@ -7,9 +7,11 @@ place where Python runs per row: a vectorised pandas UDF around the standard lib
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -96,6 +98,10 @@ def extract_label(html: str | None, element: str = NAME_TAG_ELEMENT,
     return None
 
 
+# Ship this module's code with the UDF, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(StringType())
 def _label_udf(html: pd.Series) -> pd.Series:
     return html.map(lambda h: extract_label(h if isinstance(h, str) else None))
