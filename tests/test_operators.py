@@ -61,3 +61,22 @@ def test_chain_positions(spark):
                    7: (1, True), 8: (2, True), 9: (3, True),
                    10: (None, True),
                    11: (1, True), 12: (2, True), 13: (None, True)}
+
+
+def test_lookup_in_batches_asks_every_key_once(spark):
+    from postyard.operators.lookup import lookup_in_batches
+
+    keys = [f"user{i:03d}" for i in range(250)]
+
+    # A stand-in service made up for the test: even-numbered names exist.
+    def fake_lookup(names):
+        assert len(names) <= 100
+        found = [{"id": n[4:], "username": n.upper()} for n in names if int(n[4:]) % 2 == 0]
+        missing = [n for n in names if int(n[4:]) % 2 == 1]
+        return found, missing
+
+    df = spark.createDataFrame([(k,) for k in keys], "lookup_key string")
+    rows = lookup_in_batches(df, fake_lookup).collect()
+    assert sorted(r["lookup_key"] for r in rows) == keys
+    assert {r["batch"] for r in rows} == {0, 1, 2}
+    assert sum(r["error"] is not None for r in rows) == 125
