@@ -30,10 +30,17 @@ def terms_regex(terms: tuple[str, ...] = SEARCH_TERMS) -> str:
     """Java regex matching any term, ASCII case-insensitively, with no word character
     right after it nor right before it (terms that start with punctuation excepted).
 
-    Matches of different terms can never overlap (a term's inner characters are all
-    word characters), so one left-to-right scan finds every matching term."""
-    alternatives = "|".join(_term_regex(t) for t in sorted(terms, key=len, reverse=True))
-    return f"(?i)(?:{alternatives})(?![{WORD_CLASS}])"
+    Terms that need a left edge share one look-behind, which keeps the scan cheap.
+    Matches of different terms never overlap (a term's inner characters are all word
+    characters), so one left-to-right scan finds every matching term."""
+    ordered = sorted(terms, key=len, reverse=True)
+    edged = [re.escape(t) for t in ordered if t[0].isalnum()]
+    free = [re.escape(t) for t in ordered if not t[0].isalnum()]
+    parts = []
+    if edged:
+        parts.append(f"(?<![{WORD_CLASS}])(?:{'|'.join(edged)})")
+    parts.extend(free)
+    return f"(?i)(?:{'|'.join(parts)})(?![{WORD_CLASS}])"
 
 
 def mentions_any_term(text: Column, terms: tuple[str, ...] = SEARCH_TERMS) -> Column:
@@ -41,9 +48,15 @@ def mentions_any_term(text: Column, terms: tuple[str, ...] = SEARCH_TERMS) -> Co
     return F.coalesce(text.rlike(terms_regex(terms)), F.lit(False))
 
 
+def term_regex(term: str) -> str:
+    """Java regex for one term, with the same edges as ``terms_regex``."""
+    return f"(?i){_term_regex(term)}(?![{WORD_CLASS}])"
+
+
 def matched_terms(text: Column, terms: tuple[str, ...] = SEARCH_TERMS) -> Column:
     """The terms mentioned in the text, each once, in the order of ``terms``.
-    NULL text gives an empty array."""
-    found = F.transform(F.regexp_extract_all(text, F.lit(terms_regex(terms)), 0), F.lower)
-    found = F.coalesce(found, F.array().cast("array<string>"))
-    return F.filter(F.array(*[F.lit(t) for t in terms]), lambda t: F.array_contains(found, t))
+    NULL text gives an empty array. One ``rlike`` per term keeps the expression inside
+    generated code; callers filter with ``mentions_any_term`` first, so only matching
+    rows pay for the per-term checks."""
+    hits = [F.when(F.coalesce(text.rlike(term_regex(t)), F.lit(False)), F.lit(t)) for t in terms]
+    return F.array_compact(F.array(*hits))

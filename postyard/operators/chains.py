@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,35 +20,38 @@ def successors(pages: DataFrame) -> DataFrame:
     return src.join(dst, ["run_id", "_token"]).groupBy("page_id").agg(F.min("_succ").alias("succ"))
 
 
-def chain_positions(pages: DataFrame, checkpoint_every: int = 8) -> DataFrame:
+def chain_positions(pages: DataFrame, checkpoint_every: int = 3) -> DataFrame:
     """``page_id, run_id, position, broken`` for every page.
 
-    The walk starts at each run's first page (NULL request token, smallest page id) and
-    advances every run by one page per round; a page already reached stops the walk,
-    so cycles end. Each round joins only the current frontier (one row per live run)
-    with the successor table."""
+    Each run's walk starts at its first page (NULL request token, smallest page id).
+    Positions come from pointer doubling: jump tables ``succ^(2^k)`` are built for
+    k < K (K = bits of the longest run's page count), then every run's reached set is
+    widened from the largest jump down to single steps. A page keeps only its smallest
+    distance each round (a later visit cannot reach anything sooner), so cycles end and
+    no table outgrows the page table. That is 2K joins in all, whatever the number of
+    runs or the length of their chains."""
     pages = pages.select("page_id", "run_id", "request_token", "next_token")
-    succ = cut_lineage(successors(pages))
-    heads = (pages.where(F.col("request_token").isNull())
+    longest = pages.groupBy("run_id").count().agg(F.max("count")).first()[0] or 0
+    levels = max(1, math.ceil(math.log2(longest + 1)))
+
+    jumps = [cut_lineage(successors(pages).select("page_id", F.col("succ").alias("to")))]
+    for _ in range(1, levels):
+        prev = jumps[-1]
+        doubled = (prev.alias("a").join(prev.alias("b"), F.col("a.to") == F.col("b.page_id"))
+                       .select(F.col("a.page_id").alias("page_id"), F.col("b.to").alias("to")))
+        jumps.append(cut_lineage(doubled))
+
+    reach = (pages.where(F.col("request_token").isNull())
                   .groupBy("run_id").agg(F.min("page_id").alias("page_id"))
-                  .select("page_id", F.lit(1).alias("position")))
-    # Each round's new pages are materialised, so the next round's plan starts from a
-    # scan instead of repeating every earlier round; the reached set is re-materialised
-    # every few rounds to keep its union short.
-    frontier = cut_lineage(heads)
-    reached = frontier
-    rounds = 0
-    while not frontier.isEmpty():
-        step = (frontier.join(succ, "page_id")
-                        .select(F.col("succ").alias("page_id"), (F.col("position") + 1).alias("position"))
-                        .join(reached.select("page_id"), "page_id", "left_anti"))
-        step = cut_lineage(step)
-        rounds += 1
-        reached = reached.unionByName(step)
-        if rounds % checkpoint_every == 0:
-            reached = cut_lineage(reached)
-        frontier = step
-    placed = pages.join(reached, "page_id", "left")
+                  .select("page_id", F.lit(0).cast("bigint").alias("d")))
+    for step, k in enumerate(reversed(range(levels)), start=1):
+        moved = (reach.join(jumps[k], "page_id")
+                      .select(F.col("to").alias("page_id"), (F.col("d") + F.lit(1 << k)).alias("d")))
+        reach = reach.unionByName(moved).groupBy("page_id").agg(F.min("d").alias("d"))
+        if step % checkpoint_every == 0:
+            reach = cut_lineage(reach)
+
+    placed = pages.join(reach.select("page_id", (F.col("d") + 1).alias("position")), "page_id", "left")
     per_run = placed.groupBy("run_id").agg(
         F.count_if(F.col("position").isNull()).alias("_unreached"),
         F.max_by("next_token", "position").alias("_last_token"))

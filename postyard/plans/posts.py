@@ -122,13 +122,13 @@ GROUP BY r.id HAVING count(*) > 1
 """
 
 
-def page_chain_order(spark: SparkSession, base: str, checkpoint_every: int = 8) -> DataFrame:
+def page_chain_order(spark: SparkSession, base: str) -> DataFrame:
     """Position of each page along its run's token chain, and whether the run's chain
-    is broken. All runs advance together, one chain step per round, so the number of
-    rounds is the longest chain, not the number of pages."""
+    is broken. Positions come from pointer doubling over all runs at once, so the
+    number of rounds grows with the logarithm of the longest run."""
     from postyard.operators.chains import chain_positions
     pages = read_table(spark, base, "search_pages")
-    return chain_positions(pages, checkpoint_every)
+    return chain_positions(pages)
 
 
 def late_posts(spark: SparkSession, base: str) -> DataFrame:
