@@ -48,15 +48,10 @@ def mentions_any_term(text: Column, terms: tuple[str, ...] = SEARCH_TERMS) -> Co
     return F.coalesce(text.rlike(terms_regex(terms)), F.lit(False))
 
 
-def term_regex(term: str) -> str:
-    """Java regex for one term, with the same edges as ``terms_regex``."""
-    return f"(?i){_term_regex(term)}(?![{WORD_CLASS}])"
-
-
 def matched_terms(text: Column, terms: tuple[str, ...] = SEARCH_TERMS) -> Column:
     """The terms mentioned in the text, each once, in the order of ``terms``.
-    NULL text gives an empty array. One ``rlike`` per term keeps the expression inside
-    generated code; callers filter with ``mentions_any_term`` first, so only matching
-    rows pay for the per-term checks."""
-    hits = [F.when(F.coalesce(text.rlike(term_regex(t)), F.lit(False)), F.lit(t)) for t in terms]
-    return F.array_compact(F.array(*hits))
+    NULL text gives an empty array. One regex scan per row collects the matches;
+    ``array_intersect`` keeps the order of its first argument and drops repeats."""
+    found = F.transform(F.regexp_extract_all(text, F.lit(terms_regex(terms)), 0), F.lower)
+    in_order = F.array_intersect(F.array(*[F.lit(t) for t in terms]), found)
+    return F.coalesce(in_order, F.array().cast("array<string>"))

@@ -59,3 +59,13 @@ def asof_previous(left: DataFrame, left_key: str, right: DataFrame, right_key: s
     joined = within.join(F.broadcast(carry), "_b", "left")
     return (joined.withColumn(out, F.coalesce(F.col("_prev"), F.col("_carry")))
                   .drop("_k", "_side", "_b", "_v", "_prev", "_carry"))
+
+
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Give a per-row Python step at least one partition per core. Large inputs already
+    arrive in many splits and pass through untouched; a small table stored as one file
+    is spread round-robin so the parser does not run in a single worker."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postyard.functions.html import has_page, label_text, name_tag
-from postyard.operators.common import latest_per_key
+from postyard.operators.common import latest_per_key, spread_for_python
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def attach_pages(addresses: DataFrame, pages: DataFrame) -> DataFrame:
 
 def page_tags(pages: DataFrame) -> DataFrame:
     """Tag of every page row: ``none`` when it has no label, NULL for an empty page."""
-    return pages.select("address", "fetched_at", name_tag(F.col("html")).alias("name_tag"))
+    return spread_for_python(pages).select("address", "fetched_at", name_tag(F.col("html")).alias("name_tag"))
 
 
 def address_tags(addresses: DataFrame, pages: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def address_tags(addresses: DataFrame, pages: DataFrame) -> DataFrame:
     latest = latest_pages(pages).select("address", "html")
     wanted = latest.join(addresses.select("address").where(F.col("address").isNotNull()).distinct(),
                          "address", "left_semi")
-    parsed = wanted.select("address", has_page(F.col("html")).alias("html_present"),
+    parsed = spread_for_python(wanted).select("address", has_page(F.col("html")).alias("html_present"),
                            label_text(F.col("html")).alias("label"))
     joined = addresses.join(parsed, "address", "left")
     present = F.coalesce(F.col("html_present"), F.lit(False))

@@ -56,19 +56,14 @@ def checkpoint_root(spark: SparkSession) -> str:
         f"{CHECKPOINT_DIR_CONF} is not set; point it at a folder every executor can reach")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable with the configured shared folder."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so that retries and later
-    stages read it back instead of recomputing (and re-sampling) its plan."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it
+    back, so that retries and later stages read the rows instead of recomputing (and
+    re-sampling) their plan. Unlike ``DataFrame.checkpoint()``, the plan runs once."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def new_run_id() -> str:
