@@ -104,6 +104,12 @@ def select_for_load(raw: DataFrame, cursor: int | None, terms: tuple[str, ...] =
     return latest_copy(picked)
 
 
+def first_landing(raw: DataFrame) -> DataFrame:
+    """Row of each post id that landed first (smallest fetched_at, then page_id)."""
+    from postyard.operators.common import latest_per_key
+    return latest_per_key(raw, ["id"], [F.col("fetched_at").asc(), F.col("page_id").asc()])
+
+
 def distinct_posts(raw: DataFrame) -> DataFrame:
     """One row per post id as given: the copy fetched last (then greatest page)."""
     return latest_copy(raw.where(F.col("id").isNotNull()))

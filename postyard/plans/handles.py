@@ -9,6 +9,8 @@ from postyard.functions.ids import digit_id
 from postyard.operators import handles as H
 from postyard.operators import profiles as PR
 from postyard.plans import sqlparts as S
+from postyard.session import new_run_id, output_root
+from postyard.sinks import files
 from postyard.sources.tables import read_table
 
 
@@ -96,8 +98,16 @@ def review_rows_frame(classified: DataFrame, replies: DataFrame) -> DataFrame:
                   .select("row_id", "address", "handle", "reason"))
 
 
-def review_rows(spark: SparkSession, base: str) -> DataFrame:
-    return review_rows_frame(_classified(spark, base), read_table(spark, base, "lookup_replies"))
+REVIEW_SCHEMA = "row_id bigint, address string, handle string, reason string"
+
+
+def review_rows(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Rows needing review, written as the review CSV (header, row_id, raw handles
+    exact) and returned as read back from it."""
+    rows = review_rows_frame(_classified(spark, base), read_table(spark, base, "lookup_replies"))
+    path = f"{(out_dir or output_root(spark)).rstrip('/')}/review/{new_run_id()}"
+    files.write_review_csv(rows, path)
+    return files.read_review_csv(spark, path, REVIEW_SCHEMA)
 
 
 REVIEW_ROWS_SQL = f"""WITH {S.CLASSIFIED}, {S.ENTRIES}, {S.FAILED}
@@ -136,9 +146,12 @@ SELECT k.lookup_key,
 FROM k LEFT JOIN found f USING (lookup_key)"""
 
 
-def profile_table(spark: SparkSession, base: str) -> DataFrame:
-    """One cleaned row per profile id returned by any reply (latest reply wins)."""
-    return PR.profile_table(read_table(spark, base, "lookup_replies"))
+def profile_table(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """One cleaned row per profile id returned by any reply (latest reply wins),
+    written as a new version of ``<out>/profile_table`` ordered by id."""
+    profiles = PR.profile_table(read_table(spark, base, "lookup_replies"))
+    return files.write_and_read(profiles, f"{(out_dir or output_root(spark)).rstrip('/')}/profile_table",
+                                sort_by=["id"], range_partition=True)
 
 
 PROFILE_TABLE_SQL = f"""WITH {S.ENTRIES},

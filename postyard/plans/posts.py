@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postyard.functions.ids import digit_id
 from postyard.functions.times import parse_iso_utc, seconds_between
 from postyard.operators import posts as P
 from postyard.operators import runs as R
-from postyard.operators.common import asof_previous, latest_copy
+from postyard.operators.common import asof_previous
 from postyard.plans import sqlparts as S
+from postyard.session import output_root
+from postyard.sinks.files import write_and_read
 from postyard.sources.tables import read_table
 
 
@@ -91,11 +93,13 @@ FROM raw_posts
 """
 
 
-def raw_post_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Rows that cannot be loaded, with the first failed check."""
+def raw_post_quarantine(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Rows that cannot be loaded, with the first failed check. Every raw column of
+    those rows is written to a new version of ``<out>/quarantine/raw_posts``."""
     raw = read_table(spark, base, "raw_posts")
-    return (P.with_quarantine_reason(raw).where(F.col("reason").isNotNull())
-             .select("page_id", "fetched_at", "id", "reason"))
+    bad = P.with_quarantine_reason(raw).where(F.col("reason").isNotNull())
+    written = write_and_read(bad, f"{(out_dir or output_root(spark)).rstrip('/')}/quarantine/raw_posts")
+    return written.select("page_id", "fetched_at", "id", "reason")
 
 
 def duplicate_post_report(spark: SparkSession, base: str) -> DataFrame:
@@ -184,7 +188,7 @@ def run_post_yield(spark: SparkSession, base: str) -> DataFrame:
     raw = read_table(spark, base, "raw_posts").select("page_id", "id", "fetched_at")
 
     per_page = raw.groupBy("page_id").agg(F.count(F.lit(1)).alias("_rows"))
-    first_landing = latest_per_key_first(raw)
+    first_landing = P.first_landing(raw)
     new_per_page = first_landing.groupBy("page_id").agg(F.count(F.lit(1)).alias("_new"))
     posts_per_run = (raw.join(pages, "page_id").select("run_id", "id").distinct()
                         .groupBy("run_id").agg(F.count(F.lit(1)).alias("posts")))
@@ -200,12 +204,6 @@ def run_post_yield(spark: SparkSession, base: str) -> DataFrame:
                       F.coalesce(F.col("posts"), F.lit(0)).cast("bigint").alias("posts"), "new_posts")
 
 
-def latest_per_key_first(raw: DataFrame) -> DataFrame:
-    """Row of each post id that landed first (smallest fetched_at, then page_id)."""
-    from postyard.operators.common import latest_per_key
-    return latest_per_key(raw, ["id"], [F.col("fetched_at").asc(), F.col("page_id").asc()])
-
-
 RUN_POST_YIELD_SQL = """
 WITH first_landing AS (
   SELECT id, page_id FROM raw_posts

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from postyard.operators import runs as R
 from postyard.plans import sqlparts as S
+from postyard.session import output_root
+from postyard.sinks.files import write_and_read
 from postyard.sources.tables import read_table
 
 JOB_COLS = "id, uuid, created_at, updated_at, status, type, details"
@@ -139,9 +141,14 @@ STALE_RUNNING_JOBS_SQL = """SELECT id, type, created_at, updated_at, idle_hours
 WHERE status = 'running' AND idle_hours > 24"""
 
 
-def apply_status_updates(spark: SparkSession, base: str) -> DataFrame:
-    """The run history after its status change log (written by ``run_history_update``)."""
-    return R.apply_status_updates(_jobs(spark, base), read_table(spark, base, "job_changes"))
+def _history_out(spark: SparkSession, out_dir: str | None) -> str:
+    return f"{(out_dir or output_root(spark)).rstrip('/')}/run_history"
+
+
+def apply_status_updates(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The run history after its status change log, written as a new version."""
+    updated = R.apply_status_updates(_jobs(spark, base), read_table(spark, base, "job_changes"))
+    return write_and_read(updated, _history_out(spark, out_dir))
 
 
 APPLY_STATUS_UPDATES_SQL = """WITH w AS (SELECT id, arg_max(status, seq) AS st, arg_max(changed_at, seq) AS at
@@ -150,8 +157,11 @@ SELECT j.id, j.uuid, j.created_at, coalesce(w.at, j.updated_at) AS updated_at, c
   j.type, j.details FROM jobs j LEFT JOIN w USING (id)"""
 
 
-def apply_job_updates(spark: SparkSession, base: str) -> DataFrame:
-    return R.apply_job_updates(_jobs(spark, base), read_table(spark, base, "job_changes"))
+def apply_job_updates(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The run history merged with its status and payload change log, written as a new
+    version."""
+    merged = R.apply_job_updates(_jobs(spark, base), read_table(spark, base, "job_changes"))
+    return write_and_read(merged, _history_out(spark, out_dir))
 
 
 APPLY_JOB_UPDATES_SQL = """WITH s AS (SELECT id, arg_max(status, seq) AS st FROM job_changes WHERE status IS NOT NULL GROUP BY id),
@@ -162,7 +172,7 @@ SELECT j.id, j.uuid, j.created_at, coalesce(t.at, j.updated_at) AS updated_at, c
 FROM jobs j LEFT JOIN s USING (id) LEFT JOIN d USING (id) LEFT JOIN t USING (id)"""
 
 
-def insert_jobs(spark: SparkSession, base: str, clock=None) -> DataFrame:
+def insert_jobs(spark: SparkSession, base: str, clock=None, out_dir: str | None = None) -> DataFrame:
     """History plus one pending request per existing type (ordered by type), with new
     ids after the largest one; the clock defaults to one second after the newest run."""
     jobs = _jobs(spark, base)
@@ -172,4 +182,4 @@ def insert_jobs(spark: SparkSession, base: str, clock=None) -> DataFrame:
     requests = (jobs.where(F.col("type").isNotNull()).select("type").distinct()
                     .select(F.lit("pending").alias("status"), "type",
                             F.to_json(F.struct("type")).alias("details")))
-    return R.insert_jobs(jobs, requests, ["type"], clock)
+    return write_and_read(R.insert_jobs(jobs, requests, ["type"], clock), _history_out(spark, out_dir))

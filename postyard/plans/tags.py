@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postyard.operators import tags as T
+from postyard.session import output_root
+from postyard.sinks.files import write_and_read
 from postyard.sources.tables import read_table
 
 
@@ -45,13 +47,13 @@ def extract_name_tags(spark: SparkSession, base: str) -> DataFrame:
 
 
 def range_delete(spark: SparkSession, base: str, lo: int | None = None,
-                 hi: int | None = None) -> DataFrame:
-    """Stored tags outside ``lo..hi`` (default: the whole id range, leaving none)."""
+                 hi: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Stored tags outside ``lo..hi`` (default: the whole id range, leaving none),
+    written to a new version of ``<out>/name_tags`` (never over the table read)."""
     tags = read_table(spark, base, "name_tags")
     lo, hi = _bounds(tags, lo, hi)
-    if lo is None:
-        return tags
-    return T.range_delete(tags, lo, hi)
+    kept = tags if lo is None else T.range_delete(tags, lo, hi)
+    return write_and_read(kept, f"{(out_dir or output_root(spark)).rstrip('/')}/name_tags")
 
 
 RANGE_DELETE_SQL = """SELECT id, address, name_tag FROM name_tags

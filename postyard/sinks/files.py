@@ -7,7 +7,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -111,3 +110,9 @@ def read_review_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def write_json_lines(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").json(path)
+
+
+def write_and_read(df: DataFrame, table_dir: str, **layout) -> DataFrame:
+    """Write ``df`` as a new version of the table at ``table_dir`` and return the rows
+    as written (reading them back also cuts the lineage for later steps)."""
+    return df.sparkSession.read.parquet(replace_table(df, table_dir, **layout))

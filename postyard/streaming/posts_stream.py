@@ -13,7 +13,6 @@ fetched last (then on the greatest page) wins, whatever order batches arrived in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postyard.operators import posts as P
 from postyard.operators import runs as R

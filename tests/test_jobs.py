@@ -49,7 +49,11 @@ def test_profiles_load_and_review_file(spark, scratch):
     assert ids == sorted(ids, key=lambda i: (i is not None, i))
     review = files.read_review_csv(spark, f"{out}/review/handles",
                                    "row_id bigint, address string, handle string, reason string")
-    assert spark_rows(review) == spark_rows(handles.review_rows(spark, base))
+    from postyard.operators.handles import classify_handles
+    expected = handles.review_rows_frame(classify_handles(read_table(spark, base, "handle_sources")),
+                                         read_table(spark, base, "lookup_replies"))
+    assert spark_rows(review) == spark_rows(expected)
+    assert spark_rows(handles.review_rows(spark, base, out_dir=out)) == spark_rows(expected)
 
 
 def test_tag_table_write_layout(spark, scratch):
