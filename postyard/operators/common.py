@@ -6,18 +6,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """One row per key: the first by ``order``. A window with ``row_number() == 1``
-    shuffles once on the key and lets Spark keep only the winner per sorted run."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return (df.withColumn("_rn", F.row_number().over(w))
-              .where(F.col("_rn") == 1)
-              .drop("_rn"))
+def pick_per_key(df: DataFrame, keys: list[str], order: list[str], latest: bool = True) -> DataFrame:
+    """One row per key: the row with the greatest (``latest``) or smallest ``order``
+    tuple, compared column by column.
+
+    Written as an aggregation (``max_by``/``min_by`` over a struct of the row), so
+    Spark reduces the copies of a key inside each task before the shuffle: a key whose
+    copies make up a large share of the table sends one row per task, not all of them
+    to one task, as a window would."""
+    rest = [c for c in df.columns if c not in keys]
+    if not rest:
+        return df.select(*keys).distinct()
+    row = F.struct(*[F.col(c) for c in rest])
+    rank = F.struct(*[F.col(c) for c in order])
+    pick = F.max_by(row, rank) if latest else F.min_by(row, rank)
+    return df.groupBy(*keys).agg(pick.alias("_row")).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]) \
+             .select(*df.columns)
 
 
 def latest_copy(df: DataFrame, key: str = "id") -> DataFrame:
     """Of rows sharing ``key``, keep the one fetched last (then on the greatest page)."""
-    return latest_per_key(df, [key], [F.col("fetched_at").desc(), F.col("page_id").desc()])
+    return pick_per_key(df, [key], ["fetched_at", "page_id"], latest=True)
 
 
 def _bucket(key: Column, width: int) -> Column:

@@ -28,8 +28,9 @@ RETWEET = "retweeted"
 
 
 def is_retweet(refs: Column, retweet_type: str = RETWEET) -> Column:
-    """True when any referenced post has exactly the retweet type."""
-    return F.coalesce(F.exists(refs, lambda r: r["type"] == F.lit(retweet_type)), F.lit(False))
+    """True when any referenced post has exactly the retweet type. Written without a
+    lambda, so the filter stays inside generated code."""
+    return F.coalesce(F.array_contains(refs["type"], F.lit(retweet_type)), F.lit(False))
 
 
 def references_as_json(refs: Column) -> Column:
@@ -106,8 +107,8 @@ def select_for_load(raw: DataFrame, cursor: int | None, terms: tuple[str, ...] =
 
 def first_landing(raw: DataFrame) -> DataFrame:
     """Row of each post id that landed first (smallest fetched_at, then page_id)."""
-    from postyard.operators.common import latest_per_key
-    return latest_per_key(raw, ["id"], [F.col("fetched_at").asc(), F.col("page_id").asc()])
+    from postyard.operators.common import pick_per_key
+    return pick_per_key(raw, ["id"], ["fetched_at", "page_id"], latest=False)
 
 
 def distinct_posts(raw: DataFrame) -> DataFrame:

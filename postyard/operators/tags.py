@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postyard.functions.html import has_page, label_text, name_tag
-from postyard.operators.common import latest_per_key, spread_for_python
+from postyard.operators.common import pick_per_key, spread_for_python
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
     """One page per address: the latest fetch (rows equal in address and time are copies)."""
-    return latest_per_key(pages.where(F.col("address").isNotNull()), ["address"],
-                          [F.col("fetched_at").desc()])
+    return pick_per_key(pages.where(F.col("address").isNotNull()), ["address"], ["fetched_at"])
 
 
 def address_range(addresses: DataFrame, lo: int | None, hi: int | None) -> DataFrame:

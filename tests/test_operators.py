@@ -80,3 +80,22 @@ def test_lookup_in_batches_asks_every_key_once(spark):
     assert sorted(r["lookup_key"] for r in rows) == keys
     assert {r["batch"] for r in rows} == {0, 1, 2}
     assert sum(r["error"] is not None for r in rows) == 125
+
+
+def test_pick_per_key_matches_brute_force_with_a_hot_key(spark):
+    from postyard.operators.common import pick_per_key
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(3000):
+        key = "hot" if i % 3 == 0 else f"k{rng.randint(0, 300)}"
+        rows.append((key, rng.randint(0, 50), rng.randint(0, 5), f"v{i}"))
+    rows.append((None, 1, 1, "null-key"))
+    df = spark.createDataFrame(rows, "id string, fetched_at int, page_id int, v string").repartition(7)
+    best: dict = {}
+    for key, f, p, v in rows:
+        if key not in best or (f, p, v) > best[key]:
+            best[key] = (f, p, v)
+    got = {r["id"]: (r["fetched_at"], r["page_id"]) for r in
+           pick_per_key(df, ["id"], ["fetched_at", "page_id"]).collect()}
+    assert got == {k: (f, p) for k, (f, p, _) in best.items()}
