@@ -251,3 +251,29 @@ runs AS (SELECT run_id, count(*) FILTER (WHERE position IS NULL) > 0
            OR arg_max_null(next_token, position) IS NOT NULL AS broken FROM placed GROUP BY run_id)
 SELECT page_id, run_id, position::INTEGER AS position, broken FROM placed JOIN runs USING (run_id)
 """
+
+
+def quarantine_by_run(spark: SparkSession, base: str) -> DataFrame:
+    """Landed rows that cannot be loaded, counted per search run and first failed check,
+    next to the run's landed rows: the data-quality view of each run. Rows whose page
+    is missing count under a NULL run."""
+    raw = read_table(spark, base, "raw_posts")
+    pages = read_table(spark, base, "search_pages").select("page_id", "run_id")
+    checked = P.with_quarantine_reason(raw).select("page_id", "reason")
+    per_page = checked.groupBy("page_id", "reason").agg(F.count(F.lit(1)).alias("_n"))
+    with_run = per_page.join(pages, "page_id", "left")
+    totals = with_run.groupBy(F.col("run_id").alias("_run")).agg(F.sum("_n").alias("_rows"))
+    bad = (with_run.where(F.col("reason").isNotNull())
+                   .groupBy("run_id", "reason").agg(F.sum("_n").alias("rows")))
+    return bad.join(totals, F.col("run_id").eqNullSafe(F.col("_run"))).select(
+        "run_id", "reason", F.col("rows").cast("bigint").alias("rows"),
+        (F.col("rows") / F.col("_rows")).alias("share"))
+
+
+QUARANTINE_BY_RUN_SQL = f"""
+WITH q AS ({RAW_POST_QUARANTINE_SQL.replace('SELECT page_id, fetched_at, id, reason FROM (', 'SELECT page_id, reason FROM (', 1)}),
+r AS (SELECT sp.run_id, q.reason FROM q LEFT JOIN search_pages sp USING (page_id)),
+t AS (SELECT sp.run_id, count(*) AS n FROM raw_posts rp LEFT JOIN search_pages sp USING (page_id) GROUP BY sp.run_id)
+SELECT r.run_id, r.reason, count(*)::BIGINT AS rows, count(*) / any_value(t.n) AS share
+FROM r JOIN t ON r.run_id IS NOT DISTINCT FROM t.run_id GROUP BY r.run_id, r.reason
+"""
