@@ -45,15 +45,16 @@ def output_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints, as configured on the cluster."""
+    """Shared folder for checkpoints: ``spark.checkpoint.dir`` as the cluster names it;
+    only when it is unset, a folder under the output root (itself under the session's
+    warehouse folder, which a cluster keeps on shared storage)."""
     configured = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError(
-        f"{CHECKPOINT_DIR_CONF} is not set; point it at a folder every executor can reach")
+    return f"{output_root(spark)}/_checkpoints"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
