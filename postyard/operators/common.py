@@ -65,7 +65,9 @@ def asof_previous(left: DataFrame, left_key: str, right: DataFrame, right_key: s
                .rowsBetween(Window.unboundedPreceding, -1))
     within = (events.withColumn("_prev", F.last("_v", ignorenulls=True).over(w))
                     .where(F.col("_side") == 0))
-    joined = within.join(F.broadcast(carry), "_b", "left")
+    # The carry table has one row per non-empty bucket; it is left to AQE, which
+    # broadcasts it once it has measured it as small.
+    joined = within.join(carry, "_b", "left")
     return (joined.withColumn(out, F.coalesce(F.col("_prev"), F.col("_carry")))
                   .drop("_k", "_side", "_b", "_v", "_prev", "_carry"))
 
