@@ -114,16 +114,17 @@ def job_saturation(jobs: DataFrame, default_limit: int = DEFAULT_SATURATION_LIMI
                       .alias("saturated"))
 
 
-def pending_within_capacity(jobs: DataFrame) -> DataFrame:
+def pending_within_capacity(jobs: DataFrame, broadcast_limit: int = 10_000) -> DataFrame:
     """Per non-NULL type with spare capacity, its lowest-id pending rows, up to capacity.
 
-    The per-type capacities form a table with one row per type (a handful of values),
-    so it is broadcast and its largest value read once: a literal bound on the rank
-    lets Spark keep only that many rows per type in each task before the shuffle, so a
-    type holding most pending rows never lands whole in one task."""
+    The per-type capacities form a table with one row per type. Its row count and
+    largest value are read once: a literal bound on the rank lets Spark keep only that
+    many rows per type in each task before the shuffle, so a type holding most pending
+    rows never lands whole in one task; the table is broadcast only when its count is
+    at most ``broadcast_limit``, and joined by a shuffle otherwise."""
     caps = (job_capacity(jobs).where(F.col("type").isNotNull() & (F.col("capacity") > 0))
                               .select("type", "capacity"))
-    largest = caps.agg(F.max("capacity")).first()[0]
+    types, largest = caps.agg(F.count(F.lit(1)), F.max("capacity")).first()
     if largest is None:
         return jobs.sparkSession.createDataFrame(
             [], "id bigint, type string, details string, rank int")
@@ -131,7 +132,9 @@ def pending_within_capacity(jobs: DataFrame) -> DataFrame:
     ranked = pending.withColumn(
         "rank", F.row_number().over(Window.partitionBy("type").orderBy("id")))
     ranked = ranked.where(F.col("rank") <= F.lit(int(largest)))
-    picked = ranked.join(F.broadcast(caps), "type").where(F.col("rank") <= F.col("capacity"))
+    if types <= broadcast_limit:
+        caps = F.broadcast(caps)
+    picked = ranked.join(caps, "type").where(F.col("rank") <= F.col("capacity"))
     return picked.select("id", "type", "details", F.col("rank").cast("int").alias("rank"))
 
 

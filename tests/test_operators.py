@@ -99,3 +99,39 @@ def test_pick_per_key_matches_brute_force_with_a_hot_key(spark):
     got = {r["id"]: (r["fetched_at"], r["page_id"]) for r in
            pick_per_key(df, ["id"], ["fetched_at", "page_id"]).collect()}
     assert got == {k: (f, p) for k, (f, p, _) in best.items()}
+
+
+def test_pending_within_capacity_matches_brute_force_either_join(spark):
+    from postyard.operators.runs import DEFAULT_CAPACITY, pending_within_capacity
+
+    rng = random.Random(5)
+    rows = []
+    for i in range(1, 1500):
+        kind = "hot" if i % 3 else rng.choice(["a", "b", "c", None])
+        status = rng.choice(["pending", "pending", "running", "success"])
+        limit = {"hot": 700, "a": 3, "b": 0}.get(kind)
+        details = None if limit is None else f'{{"maxRunning": {limit}}}'
+        rows.append((i, kind, status, details))
+    jobs = spark.createDataFrame(rows, "id bigint, type string, status string, details string") \
+        .repartition(6)
+
+    limits: dict = {}
+    running: dict = {}
+    for _, kind, status, details in rows:
+        seen = limits.setdefault(kind, set())
+        if details is not None:
+            seen.add(int(details.split(":")[1].rstrip("}")))
+        running[kind] = running.get(kind, 0) + (status == "running")
+    expected = set()
+    for kind, seen in limits.items():
+        if kind is None:
+            continue
+        limit = min(seen) if seen else 0
+        cap = DEFAULT_CAPACITY if limit == 0 else limit - running[kind]
+        pending = sorted(r[0] for r in rows if r[1] == kind and r[2] == "pending")
+        expected |= {(job_id, kind, n + 1) for n, job_id in enumerate(pending[:max(cap, 0)])}
+
+    for limit in (10_000, 0):
+        got = {(r["id"], r["type"], r["rank"])
+               for r in pending_within_capacity(jobs, broadcast_limit=limit).collect()}
+        assert got == expected
