@@ -40,9 +40,10 @@ def asof_previous(left: DataFrame, left_key: str, right: DataFrame, right_key: s
 
     Exact and distributed: keys are cut into buckets of ``bucket_width``. Inside a
     bucket a window carries the last value forward; what a bucket inherits from earlier
-    buckets comes from a summary with one row per non-empty bucket (bounded by the key
-    range over the width), so no task holds more than one bucket and no pair of rows
-    is ever enumerated."""
+    buckets comes from a summary with one row per non-empty bucket (at most the key
+    range over the width), so no pair of rows is ever enumerated. When the keys of each
+    side are distinct (run ids, job ids), a window partition holds at most twice the
+    bucket width in rows, however skewed the keys are."""
     r = (right.where(F.col(value).isNotNull())
               .select(F.col(right_key).alias("_k"), F.col(value).alias("_v")))
     l = left.withColumn("_k", F.col(left_key))
