@@ -95,14 +95,34 @@ def since_cursor(raw: DataFrame, cursor: int | None) -> DataFrame:
     return raw.where(cond)
 
 
+def load_condition(cursor: int | None, terms: tuple[str, ...] = SEARCH_TERMS,
+                   drop_retweets: bool = True) -> Column:
+    """True for a row a load may take: digit id above the cursor (any digit id when
+    None), a term mentioned and, by default, not a retweet."""
+    numeric = digit_id(F.col("id"))
+    cond = numeric.isNotNull() if cursor is None else (numeric > F.lit(cursor).cast("bigint"))
+    cond = cond & mentions_any_term(F.col("text"), terms)
+    return cond & ~is_retweet(F.col("referenced_tweets")) if drop_retweets else cond
+
+
 def select_for_load(raw: DataFrame, cursor: int | None, terms: tuple[str, ...] = SEARCH_TERMS,
                     drop_retweets: bool = True) -> DataFrame:
-    """Rows a load takes: digit id above the cursor, a term mentioned, not a retweet;
-    then one row per id, the copy fetched last."""
-    picked = keyword_filter(since_cursor(raw, cursor), terms)
-    if drop_retweets:
-        picked = exclude_retweets(picked)
-    return latest_copy(picked)
+    """Rows a load takes: the rows meeting ``load_condition``, then one row per id, the
+    copy fetched last."""
+    return latest_copy(raw.where(load_condition(cursor, terms, drop_retweets)))
+
+
+ROUTE_QUARANTINE = "quarantine"
+ROUTE_LOAD = "load"
+
+
+def route_for_load(raw: DataFrame, cursor: int | None) -> DataFrame:
+    """Raw rows with a ``route``: ``quarantine`` when the id is not digits, ``load``
+    when the row meets ``load_condition``; every other row is dropped. One scan of the
+    landed table then serves both the set-aside rows and the load."""
+    route = (F.when(~is_digit_id(F.col("id")), F.lit(ROUTE_QUARANTINE))
+              .when(load_condition(cursor), F.lit(ROUTE_LOAD)))
+    return raw.withColumn("route", route).where(F.col("route").isNotNull())
 
 
 def first_landing(raw: DataFrame) -> DataFrame:

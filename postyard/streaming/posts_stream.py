@@ -34,7 +34,7 @@ def start_posts_stream(spark: SparkSession, base: str, table_dir: str, checkpoin
                        max_files_per_trigger: int | None = None):
     """Start the stream; with ``available_now`` it processes what has landed and stops."""
     stream = read_stream(spark, base, "raw_posts", max_files_per_trigger)
-    picked = P.exclude_retweets(P.keyword_filter(P.since_cursor(stream, cursor)))
+    picked = stream.where(P.load_condition(cursor))
     writer = (picked.writeStream.foreachBatch(_upsert_batch(table_dir))
                     .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

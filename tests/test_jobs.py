@@ -36,6 +36,33 @@ def test_posts_load_rerun_adds_nothing(spark, scratch):
     assert statuses == ["running", "running", "success", "success"]
 
 
+def test_posts_load_sets_aside_every_bad_id_row(spark, scratch):
+    from postyard.functions.ids import is_digit_id
+
+    odd = data_dir("odd")
+    raw = read_table(spark, odd, "raw_posts")
+    # Made-up ids that are not loadable: letters, too long, out of range, empty, NULL;
+    # the first one twice, so repeats must be set aside twice.
+    bad_ids = ["12x", "12x", "12345678901234567890", "9223372036854775808", "", None]
+    seed = raw.limit(len(bad_ids)).collect()
+    bad = spark.createDataFrame([r.asDict() | {"id": i} for r, i in zip(seed, bad_ids)], raw.schema)
+    base = fresh(scratch, "landed")
+    raw.unionByName(bad).write.parquet(f"{base}/raw_posts.parquet")
+    read_table(spark, odd, "jobs").write.parquet(f"{base}/jobs.parquet")
+
+    out = fresh(scratch, "posts-odd")
+    loaded = jobs.posts_load(spark, base, out_dir=out)
+    assert spark_rows(loaded) == spark_rows(jobs.posts_selection(spark, base))
+    runs = os.listdir(f"{out}/quarantine/posts")
+    assert len(runs) == 1
+    quarantined = spark.read.parquet(f"{out}/quarantine/posts/{runs[0]}")
+    assert quarantined.columns == raw.columns + ["reason"]
+    expected = read_table(spark, base, "raw_posts").where(~is_digit_id(F.col("id")))
+    assert expected.count() == len(bad_ids)
+    assert sorted(spark_rows(quarantined.drop("reason"))) == sorted(spark_rows(expected))
+    assert [r["reason"] for r in quarantined.select("reason").distinct().collect()] == ["bad_id"]
+
+
 def test_profiles_load_and_review_file(spark, scratch):
     base = data_dir("odd")
     out = fresh(scratch, "profiles")
