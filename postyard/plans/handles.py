@@ -124,6 +124,29 @@ LOOKUP_REPLY_SCAN_SQL = f"""WITH {S.ENTRIES}
 SELECT reply_id, requested_at, {', '.join(f'e.{f} AS {f}' for f in PR.ENTRY_FIELDS)} FROM entries"""
 
 
+def follower_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Profiles returned by more than one lookup entry, with followers at the first and
+    latest sighting: how audiences of the looked-up accounts move between lookups."""
+    return PR.follower_changes(read_table(spark, base, "lookup_replies"))
+
+
+FOLLOWER_CHANGES_SQL = f"""
+WITH e AS (SELECT reply_id, requested_at, generate_subscripts(data, 1) AS pos, unnest(data) AS p
+           FROM lookup_replies WHERE data IS NOT NULL),
+s AS (SELECT {S.digit_id('p.id')} AS id, p.username AS username,
+        {S.json_int('p.public_metrics', 'followers_count')} AS followers, requested_at, reply_id, pos FROM e),
+o AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY requested_at, reply_id, pos) AS rn_first,
+        row_number() OVER (PARTITION BY id ORDER BY requested_at DESC, reply_id DESC, pos DESC) AS rn_last
+      FROM s WHERE id IS NOT NULL)
+SELECT id, max(username) FILTER (WHERE rn_last = 1) AS username, count(*) AS sightings,
+  min(requested_at) AS first_seen, max(requested_at) AS last_seen,
+  max(followers) FILTER (WHERE rn_first = 1) AS first_followers,
+  max(followers) FILTER (WHERE rn_last = 1) AS last_followers,
+  max(followers) FILTER (WHERE rn_last = 1) - max(followers) FILTER (WHERE rn_first = 1) AS follower_change
+FROM o GROUP BY id HAVING count(*) > 1
+"""
+
+
 def lookup_error_keys(spark: SparkSession, base: str) -> DataFrame:
     return PR.error_keys(read_table(spark, base, "lookup_replies"))
 

@@ -135,3 +135,66 @@ def test_pending_within_capacity_matches_brute_force_either_join(spark):
         got = {(r["id"], r["type"], r["rank"])
                for r in pending_within_capacity(jobs, broadcast_limit=limit).collect()}
         assert got == expected
+
+
+def test_follower_changes_matches_brute_force(spark):
+    import datetime as dt
+
+    from postyard.operators.profiles import ENTRY_FIELDS, follower_changes
+    from postyard.sources.tables import read_table
+    from tests.conftest import data_dir
+
+    schema = read_table(spark, data_dir("odd"), "lookup_replies").schema
+    rng = random.Random(3)
+    t0 = dt.datetime(2024, 1, 1)
+    # Made-up lookup replies: ids repeat across and within replies, some replies share a
+    # time, metrics are missing, not JSON, or hold a non-integer count; some ids are bad.
+    metrics = ['{"followers_count":%d}', '{"followers_count":"%d"}', '{"followers_count":%d.5}',
+               '{"following_count":%d}', 'not json %d']
+    replies = []
+    for reply_id in range(40):
+        entries = []
+        for _ in range(rng.randint(0, 6)):
+            pid = rng.choice(["1", "2", "3", "4", "5", "x7", None, "99999999999999999999"])
+            shape = rng.choice(metrics[:1] * 4 + metrics[1:])
+            entry = {f: None for f in ENTRY_FIELDS} | {
+                "id": pid, "username": f"user{rng.randint(0, 3)}",
+                "public_metrics": shape % rng.randint(0, 900) if rng.random() > 0.1 else None}
+            entries.append(entry)
+        when = t0 + dt.timedelta(hours=rng.randint(0, 5))
+        replies.append({"reply_id": reply_id, "requested_at": when,
+                        "data": entries if rng.random() > 0.1 else None, "errors": None})
+    df = spark.createDataFrame(replies, schema).repartition(5)
+
+    sightings: dict = {}
+    for r in replies:
+        for pos, e in enumerate(r["data"] or []):
+            if e["id"] is None or not e["id"].isdigit() or int(e["id"]) >= 2 ** 63:
+                continue
+            m = e["public_metrics"] or ""
+            followers = int(m.split(":")[1].rstrip("}")) if m.startswith('{"followers_count":') \
+                and m.split(":")[1].rstrip("}").isdigit() else None
+            sightings.setdefault(int(e["id"]), []).append(
+                ((r["requested_at"], r["reply_id"], pos), followers, e["username"]))
+    expected = set()
+    for pid, seen in sightings.items():
+        if len(seen) < 2:
+            continue
+        seen.sort(key=lambda s: s[0])
+        first, last = seen[0], seen[-1]
+        change = None if first[1] is None or last[1] is None else last[1] - first[1]
+        expected.add((pid, last[2], len(seen), first[0][0], last[0][0], first[1], last[1], change))
+
+    got = {tuple(r) for r in follower_changes(df).collect()}
+    assert got == expected
+    assert len(expected) >= 4
+
+
+def test_follower_changes_matches_sql_at_larger_scale(spark):
+    from postyard.plans.handles import FOLLOWER_CHANGES_SQL, follower_changes
+    from tests.conftest import data_dir, duck, duck_rows, spark_rows
+
+    base = data_dir("sf0.1")
+    got = spark_rows(follower_changes(spark, base))
+    assert got == duck_rows(duck(base), FOLLOWER_CHANGES_SQL)
+    assert len(got) > 0
