@@ -172,14 +172,14 @@ SELECT j.id, j.uuid, j.created_at, coalesce(t.at, j.updated_at) AS updated_at, c
 FROM jobs j LEFT JOIN s USING (id) LEFT JOIN d USING (id) LEFT JOIN t USING (id)"""
 
 
-def insert_jobs(spark: SparkSession, base: str, clock=None, out_dir: str | None = None) -> DataFrame:
-    """History plus one pending request per existing type (ordered by type), with new
-    ids after the largest one; the clock defaults to one second after the newest run."""
+def insert_requests(spark: SparkSession, base: str, requests: DataFrame, order: list[str],
+                    clock=None, out_dir: str | None = None) -> DataFrame:
+    """The run history plus ``requests`` (status, type, details): ids follow the largest
+    existing id in ``order``, each gets a fresh uuid, and both timestamps are the clock
+    (default: one second after the newest run). Written as a new version of the
+    history, never over the table read."""
     jobs = _jobs(spark, base)
     if clock is None:
         newest = jobs.agg(F.max("created_at")).first()[0]
         clock = None if newest is None else newest + timedelta(seconds=1)
-    requests = (jobs.where(F.col("type").isNotNull()).select("type").distinct()
-                    .select(F.lit("pending").alias("status"), "type",
-                            F.to_json(F.struct("type")).alias("details")))
-    return write_and_read(R.insert_jobs(jobs, requests, ["type"], clock), _history_out(spark, out_dir))
+    return write_and_read(R.insert_jobs(jobs, requests, order, clock), _history_out(spark, out_dir))
