@@ -221,10 +221,8 @@ def run_duration_stats(jobs: DataFrame) -> DataFrame:
 
 def stale_running_jobs(jobs: DataFrame, hours: float = 24.0) -> DataFrame:
     """Running rows not updated for more than ``hours`` before the newest update."""
+    # Read once on the driver; NULL for an empty history, which leaves no row idle.
     reference = jobs.agg(F.max("updated_at")).first()[0]
-    if reference is None:
-        return jobs.select("id", "type", "created_at", "updated_at",
-                           F.lit(None).cast("double").alias("idle_hours")).limit(0)
     idle = seconds_between(F.lit(reference).cast("timestamp"), F.col("updated_at")) / F.lit(3600.0)
     return (jobs.where((F.col("status") == "running") & (idle > F.lit(float(hours))))
                 .select("id", "type", "created_at", "updated_at", idle.alias("idle_hours")))

@@ -65,5 +65,6 @@ def posts_stream(spark: SparkSession, base: str, out_dir: str | None = None,
     query = start_posts_stream(spark, base, table_dir, checkpoint_dir, cursor)
     query.awaitTermination()
     if not files.path_exists(spark, table_dir):
-        return read_table(spark, base, "raw_posts").limit(0).transform(P.clean_posts)
+        schema = P.clean_posts(read_table(spark, base, "raw_posts")).schema
+        return spark.createDataFrame([], schema)
     return read_posts_table(spark, table_dir)
