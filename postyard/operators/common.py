@@ -73,11 +73,18 @@ def asof_previous(left: DataFrame, left_key: str, right: DataFrame, right_key: s
                   .drop("_k", "_side", "_b", "_v", "_prev", "_carry"))
 
 
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """Give a per-row Python step at least one partition per core. Large inputs already
-    arrive in many splits and pass through untouched; a small table stored as one file
-    is spread round-robin so the parser does not run in a single worker."""
+def spread_for_python(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Give a per-row Python step at least one partition per core.
+
+    The decision looks at ``source``, the scanned table the rows come from (default
+    ``df`` itself), whose split count follows from the file listing without running
+    anything; asking a plan with a shuffle for its partitions would run that shuffle
+    once more. A source of fewer splits than cores is small, and ``df`` is spread
+    round-robin (after a shuffle, adaptive execution would otherwise pack a small
+    result into one partition); a larger source already yields many partitions and
+    ``df`` passes through untouched."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    splits = (df if source is None else source).rdd.getNumPartitions()
+    if splits >= cores:
         return df
     return df.repartition(cores)

@@ -38,11 +38,12 @@ def page_tags(pages: DataFrame) -> DataFrame:
 
 def address_tags(addresses: DataFrame, pages: DataFrame) -> DataFrame:
     """Fresh tag of every address from its latest page: ``id, address, html_present,
-    label, name_tag``. Only the latest page of each present address is parsed."""
+    label, name_tag``. Only the latest page of each present address is parsed;
+    ``pages`` is the scanned page table."""
     latest = latest_pages(pages).select("address", "html")
     wanted = latest.join(addresses.select("address").where(F.col("address").isNotNull()).distinct(),
                          "address", "left_semi")
-    parsed = spread_for_python(wanted).select("address", has_page(F.col("html")).alias("html_present"),
+    parsed = spread_for_python(wanted, source=pages).select("address", has_page(F.col("html")).alias("html_present"),
                            label_text(F.col("html")).alias("label"))
     joined = addresses.join(parsed, "address", "left")
     present = F.coalesce(F.col("html_present"), F.lit(False))

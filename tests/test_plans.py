@@ -46,3 +46,15 @@ def test_only_tag_queries_run_python(spark):
 def test_top_authors_limits_rows_before_the_final_sort(spark):
     plan = plan_of(analytics.top_authors_by_term(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_building_the_tag_plan_runs_no_job(spark):
+    base = data_dir("sf0.01")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("tag-plan", "building the tag plan")
+    try:
+        df = tags.tag_coverage_report(spark, base)
+        assert tracker.getJobIdsForGroup("tag-plan") == []
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+    assert "ArrowEvalPython" in plan_of(df)
