@@ -209,12 +209,15 @@ def handle_resolution_summary(spark: SparkSession, base: str) -> DataFrame:
     outcome_of_key = resolved.select(
         "lookup_key", F.when(F.col("status") == "failed", "lookup_failed").otherwise(F.col("status"))
         .alias("_key_outcome"))
-    rows = classified.join(outcome_of_key, "lookup_key", "left")
+    # One row per distinct raw handle (NULL is one group) before the join, so a handle
+    # carried by many source rows reaches the join as a single counted row.
+    per_handle = classified.groupBy("handle", "lookup_key", "reason").agg(
+        F.count(F.lit(1)).alias("_rows"))
+    rows = per_handle.join(outcome_of_key, "lookup_key", "left")
     outcome = F.coalesce(F.col("reason"), F.col("_key_outcome"))
-    # count(DISTINCT) skips NULL, so a NULL handle is counted through a flag.
-    distinct_handles = F.count_distinct("handle") + F.max(F.col("handle").isNull().cast("int"))
     return rows.groupBy(outcome.alias("outcome")).agg(
-        F.count(F.lit(1)).alias("source_rows"), distinct_handles.cast("bigint").alias("distinct_handles"))
+        F.sum("_rows").cast("bigint").alias("source_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_handles"))
 
 
 HANDLE_RESOLUTION_SUMMARY_SQL = f"""WITH {S.CLASSIFIED}, {S.ENTRIES}, {S.FOUND}, {S.FAILED},
