@@ -108,8 +108,11 @@ def read_review_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**review_csv_read_options()).csv(path)
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").json(path)
+def write_json_lines(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.json(path)
 
 
 def write_and_read(df: DataFrame, table_dir: str, **layout) -> DataFrame:

@@ -4,6 +4,8 @@ lose nor repeat rows."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import json
 import os
 import tempfile
 
@@ -133,6 +135,9 @@ def test_dispatch_claims_jobs_once(spark, scratch):
     first_ids = {r["id"] for r in first.collect()}
     assert len(first_ids) == 2 + 10 + 1
     assert sorted(handed["spare"]) == [4, 5]
+    queued = spark.read.json(glob.glob(f"{out}/dispatch/*_queue/default")[0])
+    assert sorted(r["id"] for r in queued.collect()) == sorted(first_ids - {4, 5})
+    assert all(json.loads(r["payload"])["id"] == r["id"] for r in queued.collect())
     claimed = files.read_current(spark, history)
     states = {r["id"]: (r["status"], r["updated_at"]) for r in claimed.collect()}
     assert all(states[i] == ("running", clock) for i in first_ids)
