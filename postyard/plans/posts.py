@@ -182,16 +182,24 @@ GROUP BY sp.run_id
 
 
 def run_post_yield(spark: SparkSession, base: str) -> DataFrame:
-    """Per run: status, pages, empty pages, rows, distinct posts and posts seen first."""
+    """Per run: status, pages, empty pages, rows, distinct posts and posts seen first.
+
+    Repeats of a post on a page are first collapsed into one row per (page, post)
+    with a map-side combine, so rows per page, first landings and the page-to-run
+    join see at most one row per delivery page. Each of the three reads only the
+    raw_posts columns it needs; a post id NULL in the landing is not a post."""
     jobs = read_table(spark, base, "jobs").select(F.col("id").alias("run_id"), "status")
     pages = read_table(spark, base, "search_pages").select("page_id", "run_id")
     raw = read_table(spark, base, "raw_posts").select("page_id", "id", "fetched_at")
 
-    per_page = raw.groupBy("page_id").agg(F.count(F.lit(1)).alias("_rows"))
-    first_landing = P.first_landing(raw)
+    per_post_page = raw.groupBy("page_id", "id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("fetched_at").alias("fetched_at"))
+    per_page = per_post_page.groupBy("page_id").agg(F.sum("_n").alias("_rows"))
+    posts = per_post_page.where(F.col("id").isNotNull())
+    first_landing = P.first_landing(posts.select("id", "page_id", "fetched_at"))
     new_per_page = first_landing.groupBy("page_id").agg(F.count(F.lit(1)).alias("_new"))
-    posts_per_run = (raw.join(pages, "page_id").select("run_id", "id").distinct()
-                        .groupBy("run_id").agg(F.count(F.lit(1)).alias("posts")))
+    posts_per_run = (posts.join(pages, "page_id").select("run_id", "id").distinct()
+                          .groupBy("run_id").agg(F.count(F.lit(1)).alias("posts")))
 
     page_stats = (pages.join(per_page, "page_id", "left").join(new_per_page, "page_id", "left"))
     runs = page_stats.groupBy("run_id").agg(
@@ -206,7 +214,7 @@ def run_post_yield(spark: SparkSession, base: str) -> DataFrame:
 
 RUN_POST_YIELD_SQL = """
 WITH first_landing AS (
-  SELECT id, page_id FROM raw_posts
+  SELECT id, page_id FROM raw_posts WHERE id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at, page_id) = 1),
 pg AS (
   SELECT sp.page_id, sp.run_id,
