@@ -140,3 +140,29 @@ def test_insert_jobs(spark):
     uuids = [r["uuid"] for r in out]
     assert len(set(uuids)) == len(uuids)
     assert all(len(u) == 32 for u in uuids)
+
+
+def test_capacity_above_group_limit_ranks_globally(spark):
+    """With the window group-limit threshold below the largest capacity, the picked
+    runs come from the global-rank path and are the same."""
+    jobs = capacity_jobs(spark)
+    windowed = sorted(tuple(r) for r in R.pending_within_capacity(jobs).collect())
+    spark.conf.set(R.GROUP_LIMIT_CONF, "1")
+    try:
+        ranked = sorted(tuple(r) for r in R.pending_within_capacity(jobs).collect())
+    finally:
+        spark.conf.unset(R.GROUP_LIMIT_CONF)
+    assert ranked == windowed
+
+
+def test_rank_within_matches_row_number(spark):
+    from pyspark.sql import Window
+    from postyard.operators.ranking import rank_within
+    # One hot group with most rows, small groups, a NULL group and gaps in the order.
+    rows = [("hot", i * 3) for i in range(500)] + [(f"g{i % 7}", i) for i in range(40)] \
+        + [(None, 5), (None, 2)]
+    df = spark.createDataFrame(rows, "grp string, k bigint")
+    got = sorted((tuple(r) for r in rank_within(df, "grp", "k", "rank", partitions=6).collect()), key=repr)
+    want = sorted((tuple(r) for r in df.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("grp").orderBy("k"))).collect()), key=repr)
+    assert got == want
