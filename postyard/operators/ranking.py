@@ -37,14 +37,16 @@ def global_rank(df: DataFrame, order: list[str], out: str = "rank",
                  .drop("_pid", "_mono", "_first", "_offset")
 
 
-def rank_within(df: DataFrame, group: str, order: str, out: str = "rank",
+def rank_within(df: DataFrame, group: str, order: str | list[str], out: str = "rank",
                 partitions: int | None = None) -> DataFrame:
-    """Add ``out`` = 1, 2, 3 ... inside each ``group`` following ``order`` ascending,
+    """Add ``out`` = 1, 2, 3 ... inside each ``group`` following ``order`` (one column
+    or several, ascending, NULLs first),
     without a window per group: rows get one global rank over (group, order), and each
     group's first global rank comes from an aggregate with one row per group. A group
     holding most of the rows is spread over as many tasks as its key range covers.
     NULL groups are ranked as one group."""
-    ranked = global_rank(df, [group, order], "_global", partitions)
+    order = [order] if isinstance(order, str) else list(order)
+    ranked = global_rank(df, [group, *order], "_global", partitions)
     starts = ranked.groupBy(group).agg(F.min("_global").alias("_start")).withColumnRenamed(group, "_group")
     joined = ranked.join(starts, ranked[group].eqNullSafe(starts["_group"]))
     return joined.withColumn(out, F.col("_global") - F.col("_start") + 1).drop("_group", "_global", "_start")

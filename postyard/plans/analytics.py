@@ -11,6 +11,8 @@ from postyard.functions.ids import digit_id
 from postyard.functions.text import matched_terms, mentions_any_term
 from postyard.functions.times import parse_iso_utc
 from postyard.operators.posts import distinct_posts
+from postyard.operators.ranking import rank_within
+from postyard.operators.runs import GROUP_LIMIT_CONF
 from postyard.plans import sqlparts as S
 from postyard.sources.tables import read_table
 
@@ -58,14 +60,25 @@ def top_authors_by_term(spark: SparkSession, base: str, k: int = TOP_AUTHORS) ->
 
     Counts are pre-aggregated per (term, author) with a map-side combine, so a hot
     author costs one partial row per task; the rank filter uses a literal bound, so
-    Spark keeps only ``k`` rows per term in each task before the final sort."""
+    Spark keeps only ``k`` rows per term in each task before the final sort. A ``k``
+    above Spark's window group-limit threshold ranks through ``rank_within`` instead."""
     posts = _posts(spark, base, "author_id", "text")
     hits = _post_terms(posts.where(mentions_any_term(F.col("text"))))
     counts = hits.groupBy("term", "author_id").agg(F.count(F.lit(1)).alias("posts"))
-    w = Window.partitionBy("term").orderBy(F.col("posts").desc(),
-                                           digit_id(F.col("author_id")).asc_nulls_last(),
-                                           F.col("author_id").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(k))
+    if k <= int(spark.conf.get(GROUP_LIMIT_CONF, "1000")):
+        w = Window.partitionBy("term").orderBy(F.col("posts").desc(),
+                                               digit_id(F.col("author_id")).asc_nulls_last(),
+                                               F.col("author_id").asc())
+        ranked = counts.withColumn("rank", F.row_number().over(w))
+    else:
+        # Above the group-limit threshold a window would hold every author of a term
+        # in one task; the same order as ascending keys goes through a global rank.
+        keyed = counts.select("*", (-F.col("posts")).alias("_neg_posts"),
+                              digit_id(F.col("author_id")).isNull().alias("_no_digits"),
+                              digit_id(F.col("author_id")).alias("_digits"))
+        ranked = rank_within(keyed, "term", ["_neg_posts", "_no_digits", "_digits", "author_id"], "rank") \
+            .drop("_neg_posts", "_no_digits", "_digits")
+    ranked = ranked.where(F.col("rank") <= F.lit(k))
     return ranked.select("term", F.col("rank").cast("int").alias("rank"),
                          digit_id(F.col("author_id")).alias("author_id"), "posts")
 
