@@ -7,6 +7,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -27,10 +28,21 @@ def has_table(spark: SparkSession, path: str) -> bool:
 
 def append_new_rows(df: DataFrame, path: str, key: str) -> None:
     """Append the rows of ``df`` whose ``key`` is not yet in the table at ``path``, so
-    a rerun over the same input adds nothing. The first append creates the table."""
+    a rerun over the same input adds nothing. The first append creates the table.
+
+    Only stored keys at or above the smallest key of ``df`` can match, so the stored
+    side of the anti-join is filtered to them; the filter reaches the Parquet scan,
+    which skips the row groups of earlier loads (their largest key is below it) when
+    keys grow from load to load. ``df`` should be materialised: its smallest key is
+    read first."""
     spark = df.sparkSession
     if path_exists(spark, path):
+        lowest = df.agg(F.min(key)).first()[0]
+        if lowest is None and df.where(F.col(key).isNull()).isEmpty():
+            return
         existing = spark.read.parquet(path).select(key)
+        if lowest is not None:
+            existing = existing.where(F.col(key) >= F.lit(lowest))
         df = df.join(existing, key, "left_anti")
     df.write.mode("append").parquet(path)
 

@@ -198,3 +198,23 @@ def test_follower_changes_matches_sql_at_larger_scale(spark):
     got = spark_rows(follower_changes(spark, base))
     assert got == duck_rows(duck(base), FOLLOWER_CHANGES_SQL)
     assert len(got) > 0
+
+
+def test_append_new_rows_skips_stored_keys(spark, scratch):
+    """Reruns add nothing; keys below the stored range, a NULL key and an empty
+    batch are handled exactly, and the stored side is read from the smallest new key."""
+    import os
+    from postyard.sinks.files import append_new_rows
+    path = os.path.join(scratch, "append-table")
+    schema = "id bigint, v string"
+
+    def stored():
+        return sorted((tuple(r) for r in spark.read.parquet(path).collect()), key=repr)
+
+    append_new_rows(spark.createDataFrame([(5, "a"), (6, "b")], schema), path, "id")
+    append_new_rows(spark.createDataFrame([(5, "a"), (6, "b")], schema), path, "id")
+    assert stored() == [(5, "a"), (6, "b")]
+    append_new_rows(spark.createDataFrame([(2, "c"), (6, "x"), (9, "d"), (None, "n")], schema), path, "id")
+    assert stored() == sorted([(5, "a"), (6, "b"), (2, "c"), (9, "d"), (None, "n")], key=repr)
+    append_new_rows(spark.createDataFrame([], schema), path, "id")
+    assert len(stored()) == 5
