@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postyard.functions.ids import digit_id, is_digit_id
+from postyard.functions.ids import above_cursor, digit_id, is_digit_id
 from postyard.functions.json import (compact_json, is_json_object, json_or_empty,
                                      json_strip_non_ascii)
 from postyard.functions.text import SEARCH_TERMS, matched_terms, mentions_any_term, strip_non_ascii
@@ -90,18 +90,14 @@ def exclude_retweets(raw: DataFrame) -> DataFrame:
 
 def since_cursor(raw: DataFrame, cursor: int | None) -> DataFrame:
     """Rows with a digit id above ``cursor`` (as numbers); every digit id when None."""
-    numeric = digit_id(F.col("id"))
-    cond = numeric.isNotNull() if cursor is None else (numeric > F.lit(cursor).cast("bigint"))
-    return raw.where(cond)
+    return raw.where(above_cursor(F.col("id"), cursor))
 
 
 def load_condition(cursor: int | None, terms: tuple[str, ...] = SEARCH_TERMS,
                    drop_retweets: bool = True) -> Column:
     """True for a row a load may take: digit id above the cursor (any digit id when
     None), a term mentioned and, by default, not a retweet."""
-    numeric = digit_id(F.col("id"))
-    cond = numeric.isNotNull() if cursor is None else (numeric > F.lit(cursor).cast("bigint"))
-    cond = cond & mentions_any_term(F.col("text"), terms)
+    cond = above_cursor(F.col("id"), cursor) & mentions_any_term(F.col("text"), terms)
     return cond & ~is_retweet(F.col("referenced_tweets")) if drop_retweets else cond
 
 

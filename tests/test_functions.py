@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postyard.functions import json as J
 from postyard.functions.handles import normalize_handle, rejection_reason
 from postyard.functions.html import extract_label
-from postyard.functions.ids import digit_id
+from postyard.functions.ids import above_cursor, digit_id
 from postyard.functions.text import matched_terms, mentions_any_term, strip_non_ascii
 from postyard.functions.times import parse_iso_utc
 
@@ -106,6 +106,25 @@ def test_ids_and_times(spark):
     assert ts[2:] == [None, None, None, None]
 
 
+CURSOR_IDS = ["1535498004117585920", "1535498004117585921", "1535498004117585919",
+              "01535498004117585921", "0999999999999999999", "999999999999999999",
+              "9223372036854775807", "9223372036854775808", "9999999999999999999",
+              "1535498004117585921 ", "15354980041175859210", "2", "0", "", "abc",
+              "1e18", "-1535498004117585921", "1000000000000000000", None]
+
+
+@pytest.mark.parametrize("cursor", [None, 0, 5000, 999_999_999_999_999_999, 10 ** 18,
+                                    1535498004117585920, 2 ** 63 - 1])
+def test_above_cursor_equals_numeric_test(spark, cursor):
+    def numeric(i):
+        ok = i is not None and 1 <= len(i) <= 19 and i.isascii() and i.isdigit() and int(i) < 2 ** 63
+        return ok and (cursor is None or int(i) > cursor)
+    ids = CURSOR_IDS + [f"{n:019d}" for n in (10 ** 17, 5 * 10 ** 17)] + ["0000000000000005001"]
+    df = spark.createDataFrame([(i,) for i in ids], "id string")
+    got = {r["id"] for r in df.where(above_cursor(F.col("id"), cursor)).collect()}
+    assert got == {i for i in ids if numeric(i)}
+
+
 def test_json_typed_fields(spark):
     df = spark.createDataFrame([
         ('{"maxRunning":45,"newest_id":"1545000000000000001"}',),
