@@ -35,11 +35,12 @@ def chain_positions(pages: DataFrame, checkpoint_every: int = 3) -> DataFrame:
     levels = max(1, math.ceil(math.log2(longest + 1)))
 
     jumps = [cut_lineage(successors(pages).select("page_id", F.col("succ").alias("to")))]
-    for _ in range(1, levels):
+    for level in range(1, levels):
         prev = jumps[-1]
         doubled = (prev.alias("a").join(prev.alias("b"), F.col("a.to") == F.col("b.page_id"))
                        .select(F.col("a.page_id").alias("page_id"), F.col("b.to").alias("to")))
-        jumps.append(cut_lineage(doubled))
+        # The largest jump is read once, by the first widening step, so it is not written.
+        jumps.append(doubled if level == levels - 1 else cut_lineage(doubled))
 
     reach = (pages.where(F.col("request_token").isNull())
                   .groupBy("run_id").agg(F.min("page_id").alias("page_id"))
