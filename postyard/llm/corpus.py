@@ -15,4 +15,6 @@ def read_corpus(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and leave every other character alone."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    plain = F.octet_length(text) == F.char_length(text)  # ``lower`` is much faster, and right for ASCII
+    return F.when(plain, F.lower(text)).otherwise(
+        F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
