@@ -1,0 +1,43 @@
+"""Connected components of a graph given as an edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from postyard.session import cut_lineage
+
+
+def _towards_smallest(pairs: DataFrame, larger_only: bool) -> DataFrame:
+    """For each node, hang its neighbours (only the larger ones, or all) on the smallest
+    node among itself and its neighbours. ``pairs`` has (node, other)."""
+    smallest = (pairs.groupBy("node").agg(F.min("other").alias("least"))
+                     .select("node", F.least("node", "least").alias("least")))
+    hung = pairs.join(smallest, "node")
+    if larger_only:
+        return hung.where(F.col("other") > F.col("node")).select(F.col("other").alias("high"), F.col("least").alias("low"))
+    return (hung.select(F.explode(F.array("node", "other")).alias("high"), F.col("least").alias("low")))
+
+
+def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
+    """(node, component) for every node of ``edges`` (a, b), both bigint; the component is
+    its smallest node. Alternates two steps that hang neighbours on ever smaller nodes
+    until every component is a star, which takes about log2 of its diameter rounds. No
+    neighbourhood is gathered in one task: minima are aggregated and joined back."""
+    stars = cut_lineage(edges.where("a != b").select(F.greatest("a", "b").alias("high"),
+                                                     F.least("a", "b").alias("low")).distinct())
+    digest = [F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))]
+    before = stars.agg(*digest).first()
+    for _ in range(max_rounds):
+        both = stars.selectExpr("high node", "low other").unionByName(stars.selectExpr("low node", "high other"))
+        wide = _towards_smallest(both, larger_only=True).distinct()
+        stars = cut_lineage(_towards_smallest(wide.selectExpr("high node", "low other"), larger_only=False)
+                            .where("high != low").distinct())
+        after = stars.agg(*digest).first()
+        if after == before:
+            break
+        before = after
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
+    return stars.selectExpr("high node", "low component").unionByName(
+        stars.selectExpr("low node", "low component").distinct())
