@@ -8,7 +8,7 @@ ones to the tokenizer."""
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -16,9 +16,10 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 
 # Words kept per worker process: about 250 bytes each. Words met later are encoded
 # again each time, which costs time but no memory.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 500_000
 _SEPARATOR = "\x01"
 _WORDS_PER_CALL = 200
+_TEXTS_AT_ONCE = 200
 _loaded: dict[str, "WordTokenizer"] = {}
 
 
@@ -63,9 +64,14 @@ class WordTokenizer:
                 found[word] = ids[start:end].tobytes()
         return found
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+    def encode(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         """Ids of each text, in order; None counts as the empty text."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        texts = list(texts)
+        for start in range(0, len(texts), _TEXTS_AT_ONCE):
+            yield from self._encode_words([(t or "").replace("\n", " ").split(" ")
+                                           for t in texts[start:start + _TEXTS_AT_ONCE]])
+
+    def _encode_words(self, split: list[list[str]]) -> Iterator[np.ndarray]:
         new = list({w for words in split for w in words if w not in self._words})
         extra = self._ids_of(new) if new else {}
         if len(self._words) + len(extra) <= MAX_WORDS:
