@@ -25,7 +25,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postyard.llm.corpus import read_corpus
@@ -34,8 +34,8 @@ from postyard.session import cut_lineage
 
 LENGTH = 400
 RUN_WIDTHS = (16, 1)
-# Rows of hashes or spans that are sent to every task; more are joined with a shuffle.
-MAX_BROADCAST_ROWS = 2_000_000
+# Hashes or runs (at most 40 bytes each) sent to every task; more are joined with a shuffle.
+MAX_BROADCAST_ROWS = 500_000
 _CHUNK = 1 << 21
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = np.ones((2, _CHUNK + 4 * LENGTH), np.uint64)
@@ -103,9 +103,11 @@ def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
 
 
-def _sent(df: DataFrame) -> DataFrame:
-    """``df`` (a stored table), marked for broadcast if it is small."""
-    return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df
+def _sent(df: DataFrame, rows: Column | None = None) -> DataFrame:
+    """``df`` (a stored table), marked for broadcast if it is small. ``rows`` says how many
+    rows each row counts for."""
+    held = df.agg(F.sum(F.lit(1) if rows is None else rows)).first()[0] or 0
+    return F.broadcast(df) if held <= MAX_BROADCAST_ROWS else df
 
 
 def _with_runs(texts: DataFrame, runs: DataFrame, how: str) -> DataFrame:
@@ -113,7 +115,7 @@ def _with_runs(texts: DataFrame, runs: DataFrame, how: str) -> DataFrame:
     gathered = cut_lineage(runs.groupBy(F.col("doc_id").alias("run_id"), F.col("text_key").alias("run_key"))
                                .agg(F.collect_set(F.struct("anchor", "lo", "hi")).alias("runs")))
     same = texts["doc_id"].eqNullSafe(gathered["run_id"]) & (texts["text_key"] == gathered["run_key"])
-    return texts.join(_sent(gathered), same, how).drop("run_id", "run_key")
+    return texts.join(_sent(gathered, F.size("runs")), same, how).drop("run_id", "run_key")
 
 
 def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
