@@ -30,9 +30,18 @@ NAME_TAG_ELEMENT = "span"
 NO_TAG = "none"
 
 
+# Elements without content, which no end tag closes.
+VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+
+
+class _LabelRead(Exception):
+    """The wanted label is complete; the rest of the page need not be parsed."""
+
+
 class _LabelFinder(HTMLParser):
     """Collects, for each attribute, the text of the first element whose attribute
-    equals the label. Comments and script/style content are not markup."""
+    equals the label. Comments and script/style content are not markup. An element that
+    is never closed ends with the element around it."""
 
     def __init__(self, element: str, attributes: tuple[str, ...], label: str):
         super().__init__(convert_charrefs=True)
@@ -40,41 +49,40 @@ class _LabelFinder(HTMLParser):
         self.attributes = attributes
         self.label = label
         self.found: dict[str, list[str]] = {}
-        self.open: list[list] = []  # [attribute, depth, text parts]
+        self.elements: list[str] = []  # open elements, outermost first
+        self.open: list[tuple[int, list[str]]] = []  # depth of a labelled element, its text parts
+
+    def parse_marked_section(self, i, report=1):
+        """``<![...`` is a comment in web pages, whatever follows."""
+        return self.parse_bogus_comment(i)
+
+    def _labelled(self, tag, attrs) -> list[list[str]]:
+        values = dict(attrs) if tag == self.element else {}
+        new = [a for a in self.attributes if a not in self.found and values.get(a) == self.label]
+        self.found.update({a: [] for a in new})
+        return [self.found[a] for a in new]
 
     def handle_starttag(self, tag, attrs):
-        if tag != self.element:
+        if tag in VOID_ELEMENTS:
             return
-        for state in self.open:
-            state[1] += 1
-        values = dict(attrs)
-        for attribute in self.attributes:
-            if attribute not in self.found and values.get(attribute) == self.label:
-                parts: list[str] = []
-                self.found[attribute] = parts
-                self.open.append([attribute, 1, parts])
+        self.elements.append(tag)
+        self.open += [(len(self.elements), parts) for parts in self._labelled(tag, attrs)]
 
     def handle_startendtag(self, tag, attrs):
-        if tag != self.element:
-            return
-        values = dict(attrs)
-        for attribute in self.attributes:
-            if attribute not in self.found and values.get(attribute) == self.label:
-                self.found[attribute] = []
+        self._labelled(tag, attrs)
 
     def handle_endtag(self, tag):
-        if tag != self.element:
+        if tag not in self.elements:
             return
-        for state in self.open:
-            state[1] -= 1
-        self.open = [s for s in self.open if s[1] > 0]
+        while self.elements.pop() != tag:
+            pass
+        self.open = [(depth, parts) for depth, parts in self.open if depth <= len(self.elements)]
+        if not self.open and self.attributes[0] in self.found:
+            raise _LabelRead
 
     def handle_data(self, data):
-        for state in self.open:
-            state[2].append(data)
-
-    def done(self) -> bool:
-        return self.attributes[0] in self.found and not self.open
+        for _, parts in self.open:
+            parts.append(data)
 
 
 def extract_label(html: str | None, element: str = NAME_TAG_ELEMENT,
@@ -90,7 +98,7 @@ def extract_label(html: str | None, element: str = NAME_TAG_ELEMENT,
     try:
         finder.feed(html)
         finder.close()
-    except Exception:
+    except _LabelRead:
         pass
     for attribute in attributes:
         if attribute in finder.found:

@@ -37,8 +37,12 @@ def json_or_empty(col: Column) -> Column:
 
 
 def parse(col: Column) -> Column:
-    """VARIANT of the text, NULL when it is not valid JSON."""
-    return F.try_parse_json(col)
+    """VARIANT of the text, NULL when it is not valid JSON. The parser stops after the
+    first value, so text behind it only shows once the text stands in an array and in an
+    object: nothing but a single value is valid in both."""
+    in_array = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), col, F.lit("}")))
+    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(col))
 
 
 def is_json_object(col: Column) -> Column:

@@ -14,6 +14,7 @@ from postyard.functions.json import (compact_json, is_json_object, json_or_empty
 from postyard.functions.text import SEARCH_TERMS, matched_terms, mentions_any_term, strip_non_ascii
 from postyard.functions.times import parse_iso_utc
 from postyard.operators.common import latest_copy
+from postyard.sources.tables import RAW_POSTS
 
 # The fourteen fields of a loaded post, in table order.
 POST_COLUMNS = ("id", "author_id", "created_at", "text", "source", "lang", "entities",
@@ -72,6 +73,7 @@ def clean_posts(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed, cleaned post rows (no filtering): ``keep`` raw columns first, then the
     fourteen post fields."""
     exprs = clean_columns()
+    raw = add_missing_columns(raw, RAW_POSTS)
     return raw.select(*[F.col(c) for c in keep], *[exprs[c].alias(c) for c in POST_COLUMNS])
 
 

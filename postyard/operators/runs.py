@@ -4,11 +4,12 @@ job id or type; nothing is done one row at a time."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postyard.functions import json as J
 from postyard.functions.times import seconds_between
+from postyard.operators.ranking import rank_within
 
 JOB_COLUMNS = ("id", "uuid", "created_at", "updated_at", "status", "type", "details")
 
@@ -114,39 +115,15 @@ def job_saturation(jobs: DataFrame, default_limit: int = DEFAULT_SATURATION_LIMI
                       .alias("saturated"))
 
 
-# Largest per-group row bound for which Spark limits window groups inside each task.
-GROUP_LIMIT_CONF = "spark.sql.optimizer.windowGroupLimitThreshold"
-
-
-def pending_within_capacity(jobs: DataFrame, broadcast_limit: int = 10_000) -> DataFrame:
+def pending_within_capacity(jobs: DataFrame) -> DataFrame:
     """Per non-NULL type with spare capacity, its lowest-id pending rows, up to capacity.
-
-    The per-type capacities form a table with one row per type. Its row count and
-    largest value are read once. When the largest capacity is within Spark's window
-    group-limit threshold, a literal bound on the rank lets Spark keep only that many
-    rows per type in each task before the shuffle; above it, ranks come from one global
-    range-partitioned rank (``rank_within``). Either way a type holding most pending
-    rows never lands whole in one task. The table is broadcast only when its count is
-    at most ``broadcast_limit``, and joined by a shuffle otherwise."""
+    Ranks come from one range-partitioned rank over all pending rows, so a type that
+    holds most of them never lands whole in one task."""
     caps = (job_capacity(jobs).where(F.col("type").isNotNull() & (F.col("capacity") > 0))
                               .select("type", "capacity"))
-    types, largest = caps.agg(F.count(F.lit(1)), F.max("capacity")).first()
-    if largest is None:
-        return jobs.sparkSession.createDataFrame(
-            [], "id bigint, type string, details string, rank int")
     pending = (jobs.where((F.col("status") == "pending") & F.col("type").isNotNull())
                    .select("id", "type", "details"))
-    spark = jobs.sparkSession
-    if int(largest) <= int(spark.conf.get(GROUP_LIMIT_CONF, "1000")):
-        ranked = pending.withColumn(
-            "rank", F.row_number().over(Window.partitionBy("type").orderBy("id")))
-    else:
-        from postyard.operators.ranking import rank_within
-        ranked = rank_within(pending, "type", "id", "rank")
-    ranked = ranked.where(F.col("rank") <= F.lit(int(largest)))
-    if types <= broadcast_limit:
-        caps = F.broadcast(caps)
-    picked = ranked.join(caps, "type").where(F.col("rank") <= F.col("capacity"))
+    picked = rank_within(pending, "type", "id", "rank").join(caps, "type").where(F.col("rank") <= F.col("capacity"))
     return picked.select("id", "type", "details", F.col("rank").cast("int").alias("rank"))
 
 

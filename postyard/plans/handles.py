@@ -91,11 +91,11 @@ SELECT row_id, address, handle, lookup_key FROM classified WHERE lookup_key IN (
 
 def review_rows_frame(classified: DataFrame, replies: DataFrame) -> DataFrame:
     """Rejected rows with their reason plus accepted rows whose lookup failed."""
-    failed = PR.failed_keys(replies).withColumn("_failed", F.lit(True))
-    marked = classified.join(failed, "lookup_key", "left")
-    reason = F.coalesce(F.col("reason"), F.when(F.col("_failed"), F.lit("lookup_failed")))
-    return (marked.withColumn("reason", reason).where(F.col("reason").isNotNull())
-                  .select("row_id", "address", "handle", "reason"))
+    columns = ["row_id", "address", "handle", "reason"]
+    rejected = classified.where(F.col("reason").isNotNull()).select(*columns)
+    accepted = classified.where(F.col("reason").isNull() & F.col("lookup_key").isNotNull())
+    failed = accepted.join(PR.failed_keys(replies), "lookup_key", "left_semi")
+    return rejected.unionByName(failed.withColumn("reason", F.lit("lookup_failed")).select(*columns))
 
 
 REVIEW_SCHEMA = "row_id bigint, address string, handle string, reason string"

@@ -49,11 +49,12 @@ def extract_name_tags(spark: SparkSession, base: str) -> DataFrame:
 def range_delete(spark: SparkSession, base: str, lo: int | None = None,
                  hi: int | None = None, out_dir: str | None = None) -> DataFrame:
     """Stored tags outside ``lo..hi`` (default: the whole id range, leaving none),
-    written to a new version of ``<out>/name_tags`` (never over the table read)."""
+    written to a new version of ``<out>/name_tags_outside_range``, apart from the
+    table that refreshes maintain."""
     tags = read_table(spark, base, "name_tags")
     lo, hi = _bounds(tags, lo, hi)
     kept = tags if lo is None else T.range_delete(tags, lo, hi)
-    return write_and_read(kept, f"{(out_dir or output_root(spark)).rstrip('/')}/name_tags")
+    return write_and_read(kept, f"{(out_dir or output_root(spark)).rstrip('/')}/name_tags_outside_range")
 
 
 RANGE_DELETE_SQL = """SELECT id, address, name_tag FROM name_tags

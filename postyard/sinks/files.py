@@ -36,7 +36,7 @@ def append_new_rows(df: DataFrame, path: str, key: str) -> None:
     keys grow from load to load. ``df`` should be materialised: its smallest key is
     read first."""
     spark = df.sparkSession
-    if path_exists(spark, path):
+    if has_table(spark, path):
         lowest = df.agg(F.min(key)).first()[0]
         if lowest is None and df.where(F.col(key).isNull()).isEmpty():
             return

@@ -39,10 +39,12 @@ def current_history(spark: SparkSession, jobs: DataFrame, log_dir: str) -> DataF
 
 def job_changes_stream(spark: SparkSession, base: str, out_dir: str | None = None,
                        checkpoint_dir: str | None = None) -> DataFrame:
-    """Stream every landed change onto the landed run history; return the result."""
-    run = new_run_id()
+    """Stream every landed change onto the landed run history; return the result. With
+    ``out_dir``, a later call continues that folder's change log."""
+    run = "current" if out_dir else new_run_id()
     out = (out_dir or output_root(spark)).rstrip("/")
     log_dir = f"{out}/job_changes_log/{run}"
-    checkpoint_dir = checkpoint_dir or f"{checkpoint_root(spark)}/job_changes_stream/{run}"
+    if not checkpoint_dir:
+        checkpoint_dir = f"{out}/checkpoints/job_changes_stream" if out_dir else f"{checkpoint_root(spark)}/job_changes_stream/{run}"
     start_job_changes_stream(spark, base, log_dir, checkpoint_dir).awaitTermination()
     return current_history(spark, read_table(spark, base, "jobs"), log_dir)

@@ -56,12 +56,18 @@ def compact_posts_table(spark: SparkSession, table_dir: str, snapshot_dir: str)
 def posts_stream(spark: SparkSession, base: str, out_dir: str | None = None,
                  checkpoint_dir: str | None = None) -> DataFrame:
     """Run the stream over everything landed under ``base`` (starting cursor: the saved
-    posts cursor) and return the current posts table."""
-    run = new_run_id()
+    posts cursor) and return the current posts table. With ``out_dir``, a later call
+    continues that folder's table from where it stopped, with the cursor it started from."""
+    run = "current" if out_dir else new_run_id()
     out = (out_dir or output_root(spark)).rstrip("/")
     table_dir = f"{out}/posts_stream/{run}"
-    checkpoint_dir = checkpoint_dir or f"{checkpoint_root(spark)}/posts_stream/{run}"
-    cursor = R.saved_cursor(read_table(spark, base, "jobs"))
+    if not checkpoint_dir:
+        checkpoint_dir = f"{out}/checkpoints/posts_stream" if out_dir else f"{checkpoint_root(spark)}/posts_stream/{run}"
+    start_dir = f"{out}/posts_stream_start/{run}"
+    if not files.has_table(spark, start_dir):
+        start = R.saved_cursor(read_table(spark, base, "jobs"))
+        spark.createDataFrame([(start,)], "cursor bigint").write.mode("overwrite").parquet(start_dir)
+    cursor = spark.read.parquet(start_dir).first()[0]
     query = start_posts_stream(spark, base, table_dir, checkpoint_dir, cursor)
     query.awaitTermination()
     if not files.path_exists(spark, table_dir):

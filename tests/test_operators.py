@@ -131,10 +131,8 @@ def test_pending_within_capacity_matches_brute_force_either_join(spark):
         pending = sorted(r[0] for r in rows if r[1] == kind and r[2] == "pending")
         expected |= {(job_id, kind, n + 1) for n, job_id in enumerate(pending[:max(cap, 0)])}
 
-    for limit in (10_000, 0):
-        got = {(r["id"], r["type"], r["rank"])
-               for r in pending_within_capacity(jobs, broadcast_limit=limit).collect()}
-        assert got == expected
+    got = {(r["id"], r["type"], r["rank"]) for r in pending_within_capacity(jobs).collect()}
+    assert got == expected
 
 
 def test_follower_changes_matches_brute_force(spark):

@@ -142,19 +142,6 @@ def test_insert_jobs(spark):
     assert all(len(u) == 32 for u in uuids)
 
 
-def test_capacity_above_group_limit_ranks_globally(spark):
-    """With the window group-limit threshold below the largest capacity, the picked
-    runs come from the global-rank path and are the same."""
-    jobs = capacity_jobs(spark)
-    windowed = sorted(tuple(r) for r in R.pending_within_capacity(jobs).collect())
-    spark.conf.set(R.GROUP_LIMIT_CONF, "1")
-    try:
-        ranked = sorted(tuple(r) for r in R.pending_within_capacity(jobs).collect())
-    finally:
-        spark.conf.unset(R.GROUP_LIMIT_CONF)
-    assert ranked == windowed
-
-
 def test_rank_within_matches_row_number(spark):
     from pyspark.sql import Window
     from postyard.operators.ranking import rank_within
