@@ -111,8 +111,11 @@ def near_duplicate_classes(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     links, tried = None, None
     for number in range(rounds):
         members = bands.join(component, "node")
+        # At first all buckets prefer the same centres, which settles groups of copies with
+        # few pairs. What is left then gets another centre in each bucket.
+        turn = [F.lit(number), F.col("band")] if number else [F.lit(number)]
         centre = members.groupBy("band").agg(
-            F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(number))).alias("centre"),
+            F.min_by(F.struct("node", "component"), F.xxhash64("node", *turn)).alias("centre"),
             F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
         pairs = (members.join(centre, "band").where("component != centre.component")
                         .select(F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct())
@@ -124,9 +127,11 @@ def near_duplicate_classes(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
                  .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("b_set")), "b")
                  .select("a", "b", (common * 100 >= (F.size("a_set") + F.size("b_set") - common) * percent).alias("linked")))
         tried = checked.select("a", "b") if tried is None else tried.unionByName(checked.select("a", "b"))
+        if checked.isEmpty():
+            break
         found = checked.where("linked").select("a", "b")
         if found.isEmpty():
-            break
+            continue
         links = found if links is None else links.unionByName(found)
         joined = connected_components(links)
         component = cut_lineage(bands.select("node").distinct().join(joined, "node", "left")
