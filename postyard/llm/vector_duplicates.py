@@ -1,13 +1,15 @@
 """Near-duplicate vectors: spherical k-means cells and blocked cosine products.
 
 Equal vectors are one node with a count. Cell centres are fitted on a bounded sample and
-every vector belongs to the cell of its nearest centre. Two vectors of cosine c differ by
-at most sqrt(2 - 2c), so a vector can only have links into another cell if it is no
-farther than that from the plane between the two centres; it then visits that cell too.
-No link is missed, whatever the centres.
-
-A cell is cut into blocks, and each pair of blocks is one task that multiplies two bounded
-matrices. From each product only counts leave the task, and one link for each vector to a
+every vector belongs to the cell of its nearest centre. A vector near the plane between its
+own centre and another one visits that cell too, since it may have links there. How near
+follows from the number of dimensions: of two linked vectors, the difference seldom points
+straight at the plane. A link is missed only if it points there by more than SPREAD
+standard deviations, about one in 700 of those that start at the limit; with few
+dimensions, none is.
+
+A cell's own vectors and all that visit it are cut into blocks, and each pair of blocks is
+one group that multiplies two bounded matrices. From each product only counts leave the task, and one link for each vector to a
 representative of its group, never all pairs.
 
 Null, zero and non-finite vectors, and vectors of another length than most, are linked
@@ -15,7 +17,6 @@ with nothing."""
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +33,8 @@ MIN_COSINE = 0.9
 SAMPLE_VECTORS = 20_000
 CELL_VECTORS = 2_000
 MAX_CELLS = 2_048
-BLOCK_VECTORS = 2_000
+BLOCK_RESIDENTS, BLOCK_MEMBERS = 2_000, 8_000
+SPREAD = 3.0
 _ROWS_AT_ONCE = 256
 
 
@@ -56,11 +58,11 @@ def spherical_centres(sample: np.ndarray, cells: int, steps: int = 8) -> np.ndar
 
 def _visited(rows: np.ndarray, centres: np.ndarray, reach: float) -> Iterator[tuple[int, np.ndarray]]:
     """For each unit row its home cell and all cells that a vector within ``reach`` may call home."""
+    between = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
     for start in range(0, len(rows), _ROWS_AT_ONCE):
         near = rows[start:start + _ROWS_AT_ONCE] @ centres.T
         for home, products in zip(near.argmax(axis=1), near):
-            apart = np.linalg.norm(centres - centres[home], axis=1)
-            yield int(home), np.flatnonzero(products[home] - products <= reach * apart + 1e-9)
+            yield int(home), np.flatnonzero(products[home] - products <= reach * between[home] + 1e-6)
 
 
 def linked_vectors(vectors: DataFrame, cosine: float = MIN_COSINE) -> DataFrame:
@@ -86,7 +88,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = MIN_COSINE) -> DataFrame:
     sample = nodes.where(F.pmod("node", F.lit(1_000_000)) < max(1, int(share * 1_000_000))).select("vector").toPandas()
     fitted = unit_rows(list(sample["vector"])) if len(sample) else np.eye(1, width)
     centres = spherical_centres(fitted, min(MAX_CELLS, -(-total // CELL_VECTORS)))
-    reach = (2 - 2 * cosine) ** 0.5
+    reach = min((2 - 2 * cosine) ** 0.5, SPREAD * (1 / cosine ** 2 - 1) ** 0.5 / width ** 0.5)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -96,20 +98,25 @@ def linked_vectors(vectors: DataFrame, cosine: float = MIN_COSINE) -> DataFrame:
     placed = cut_lineage(nodes.mapInPandas(
         place, "node bigint, vector array<double>, copies bigint, home int, cells array<int>"))
     members = placed.select("node", "vector", "copies", "home", F.explode("cells").alias("cell"))
-    sizes = Counter({r.cell: r["count"] for r in members.groupBy("cell").count().collect()})  # at most MAX_CELLS rows
-    blocks = spark.createDataFrame([(c, -(-n // BLOCK_VECTORS)) for c, n in sizes.items()], "cell int, blocks int")
-    own = F.pmod(F.xxhash64("node", F.lit(7)), F.col("blocks")).cast("int")
-    paired = (members.join(F.broadcast(blocks), "cell").withColumn("own", own)
-                     .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                     .withColumn("left", F.least("own", "other")).withColumn("right", F.greatest("own", "other")))
+    at_home = F.col("home") == F.col("cell")
+    sizes = members.groupBy("cell").agg(F.count_if(at_home), F.count(F.lit(1))).collect()  # at most MAX_CELLS rows
+    blocks = spark.createDataFrame([(cell, max(1, -(-own // BLOCK_RESIDENTS)), -(-every // BLOCK_MEMBERS))
+                                    for cell, own, every in sizes], "cell int, across int, down int")
+    part = lambda seed, count: F.pmod(F.xxhash64("node", F.lit(seed)), F.col(count)).cast("int")
+    up_to = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    place_of = lambda resident, i, j: F.struct(F.lit(resident).alias("resident"), i.alias("i"), j.alias("j"))
+    places = F.concat(F.transform(up_to("down"), lambda j: place_of(True, part(7, "across"), j)),
+                      F.transform(up_to("across"), lambda i: place_of(False, i, part(8, "down"))))
+    paired = (members.join(F.broadcast(blocks), "cell")
+                     .withColumn("at", F.explode(F.filter(places, lambda p: ~p["resident"] | at_home)))
+                     .select("cell", "at.*", "node", "vector", "copies"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        """Links between the two blocks of ``group`` (or within its only block)."""
-        group = group.sort_values("node")
-        unit, node, copies = unit_rows(list(group["vector"])), group["node"].to_numpy(), group["copies"].to_numpy()
-        resident, block = (group["home"] == group["cell"]).to_numpy(), group["own"].to_numpy()
-        within = group["left"].iat[0] == group["right"].iat[0]
-        links, top = np.zeros(len(group), np.int64), np.arange(len(group))
+        """Links of a block of a cell's own vectors to a block of all that visit the cell."""
+        own, other = group[group["resident"]], group[~group["resident"]]
+        node, at = np.unique(np.concatenate([own["node"], other["node"]]).astype(np.int64), return_inverse=True)
+        own_at, other_at = at[:len(own)], at[len(own):]
+        links, top = np.zeros(len(node), np.int64), np.arange(len(node))
 
         def root(i: int) -> int:
             while top[i] != i:
@@ -117,25 +124,26 @@ def linked_vectors(vectors: DataFrame, cosine: float = MIN_COSINE) -> DataFrame:
                 i = top[i]
             return i
 
-        for start in range(0, len(group), _ROWS_AT_ONCE):
-            part = slice(start, start + _ROWS_AT_ONCE)
-            linked = unit[part] @ unit.T >= cosine
-            if not within:
-                linked &= block[part, None] != block[None, :]
-            linked[np.arange(len(linked)), np.arange(start, start + len(linked))] = False
-            links[part] = np.where(resident[part], linked @ copies, 0)
-            for i in np.flatnonzero(linked.any(axis=1)):
-                roots = {root(j) for j in {start + i, *np.unique(top[np.flatnonzero(linked[i])]).tolist()}}
-                for j in roots:
-                    top[j] = min(roots)
-        return pd.DataFrame({"node": node, "links": links, "linked_to": node[[root(i) for i in range(len(top))]]})
-
-    found = cut_lineage(paired.groupBy("cell", "left", "right").applyInPandas(
+        if len(own) and len(other):
+            rows, columns, copies = unit_rows(list(own["vector"])), unit_rows(list(other["vector"])), other["copies"].to_numpy()
+            for start in range(0, len(own), _ROWS_AT_ONCE):
+                here = own_at[start:start + _ROWS_AT_ONCE]
+                linked = (rows[start:start + _ROWS_AT_ONCE] @ columns.T >= cosine) & (here[:, None] != other_at)
+                for i in np.flatnonzero(linked.any(axis=1)):
+                    found = np.flatnonzero(linked[i])
+                    links[here[i]] = copies[found].sum()
+                    roots = {root(k) for k in {here[i], *np.unique(top[other_at[found]]).tolist()}}
+                    for k in roots:
+                        top[k] = min(roots)
+        out = pd.DataFrame({"node": node, "links": links, "linked_to": node[[root(i) for i in range(len(node))]]})
+        return out[(out["links"] > 0) | (out["node"] != out["linked_to"])]
+
+    found = cut_lineage(paired.groupBy("cell", "i", "j").applyInPandas(
         compare, "node bigint, links bigint, linked_to bigint"))
     counted = found.groupBy("node").agg(F.sum("links").alias("links"))
     joined = connected_components(found.where("node != linked_to").selectExpr("node a", "linked_to b"))
-    described = nodes.select("node", "copies").join(counted, "node").join(joined, "node", "left").select(
-        "node", (F.col("links") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component"))
+    described = nodes.select("node", "copies").join(counted, "node", "left").join(joined, "node", "left").select(
+        "node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component"))
     linked = rows.select("vec_id", "node").join(described, "node", "left")
     names = linked.where("component is not null").groupBy("component").agg(F.min("vec_id").alias("component_id"))
     return linked.join(names, "component", "left").select(
