@@ -15,8 +15,8 @@ def successors(pages: DataFrame) -> DataFrame:
     page's ``next_token`` (exact match)."""
     src = pages.where(F.col("next_token").isNotNull()).select(
         "page_id", "run_id", F.col("next_token").alias("_token"))
-    dst = pages.where(F.col("request_token").isNotNull()).select(
-        F.col("page_id").alias("_succ"), "run_id", F.col("request_token").alias("_token"))
+    dst = (pages.where(F.col("request_token").isNotNull())
+                .groupBy("run_id", F.col("request_token").alias("_token")).agg(F.min("page_id").alias("_succ")))
     return src.join(dst, ["run_id", "_token"]).groupBy("page_id").agg(F.min("_succ").alias("succ"))
 
 

@@ -34,7 +34,7 @@ def _bucket(key: Column, width: int) -> Column:
 
 
 def asof_previous(left: DataFrame, left_key: str, right: DataFrame, right_key: str,
-                  value: str, out: str, bucket_width: int = 1 << 20) -> DataFrame:
+                  value: str, out: str, bucket_width: int = 1 << 14) -> DataFrame:
     """For every ``left`` row, the ``value`` of the ``right`` row with the greatest key
     strictly below the left key (NULL if none); right rows with NULL value are skipped.
 
@@ -71,20 +71,3 @@ def asof_previous(left: DataFrame, left_key: str, right: DataFrame, right_key: s
     joined = within.join(carry, "_b", "left")
     return (joined.withColumn(out, F.coalesce(F.col("_prev"), F.col("_carry")))
                   .drop("_k", "_side", "_b", "_v", "_prev", "_carry"))
-
-
-def spread_for_python(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Give a per-row Python step at least one partition per core.
-
-    The decision looks at ``source``, the scanned table the rows come from (default
-    ``df`` itself), whose split count follows from the file listing without running
-    anything; asking a plan with a shuffle for its partitions would run that shuffle
-    once more. A source of fewer splits than cores is small, and ``df`` is spread
-    round-robin (after a shuffle, adaptive execution would otherwise pack a small
-    result into one partition); a larger source already yields many partitions and
-    ``df`` passes through untouched."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = (df if source is None else source).rdd.getNumPartitions()
-    if splits >= cores:
-        return df
-    return df.repartition(cores)

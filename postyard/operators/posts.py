@@ -96,30 +96,35 @@ def since_cursor(raw: DataFrame, cursor: int | None) -> DataFrame:
 
 
 def load_condition(cursor: int | None, terms: tuple[str, ...] = SEARCH_TERMS,
-                   drop_retweets: bool = True) -> Column:
+                   retweet_terms: tuple[str, ...] | None = None) -> Column:
     """True for a row a load may take: digit id above the cursor (any digit id when
-    None), a term mentioned and, by default, not a retweet."""
-    cond = above_cursor(F.col("id"), cursor) & mentions_any_term(F.col("text"), terms)
-    return cond & ~is_retweet(F.col("referenced_tweets")) if drop_retweets else cond
+    None) and a term mentioned. A mention of one of ``retweet_terms`` (default: all terms)
+    does not count in a retweet."""
+    others = () if retweet_terms is None else tuple(t for t in terms if t not in retweet_terms)
+    wanted = ~is_retweet(F.col("referenced_tweets"))
+    if others:
+        wanted = wanted | mentions_any_term(F.col("text"), others)
+    return above_cursor(F.col("id"), cursor) & mentions_any_term(F.col("text"), terms) & wanted
 
 
 def select_for_load(raw: DataFrame, cursor: int | None, terms: tuple[str, ...] = SEARCH_TERMS,
-                    drop_retweets: bool = True) -> DataFrame:
+                    retweet_terms: tuple[str, ...] | None = None) -> DataFrame:
     """Rows a load takes: the rows meeting ``load_condition``, then one row per id, the
     copy fetched last."""
-    return latest_copy(raw.where(load_condition(cursor, terms, drop_retweets)))
+    return latest_copy(raw.where(load_condition(cursor, terms, retweet_terms)))
 
 
 ROUTE_QUARANTINE = "quarantine"
 ROUTE_LOAD = "load"
 
 
-def route_for_load(raw: DataFrame, cursor: int | None) -> DataFrame:
+def route_for_load(raw: DataFrame, cursor: int | None,
+                   retweet_terms: tuple[str, ...] | None = None) -> DataFrame:
     """Raw rows with a ``route``: ``quarantine`` when the id is not digits, ``load``
     when the row meets ``load_condition``; every other row is dropped. One scan of the
     landed table then serves both the set-aside rows and the load."""
     route = (F.when(~is_digit_id(F.col("id")), F.lit(ROUTE_QUARANTINE))
-              .when(load_condition(cursor), F.lit(ROUTE_LOAD)))
+              .when(load_condition(cursor, retweet_terms=retweet_terms), F.lit(ROUTE_LOAD)))
     return raw.withColumn("route", route).where(F.col("route").isNotNull())
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postyard.functions.html import has_page, label_text, name_tag
-from postyard.operators.common import pick_per_key, spread_for_python
+from postyard.operators.common import pick_per_key
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
@@ -33,18 +33,15 @@ def attach_pages(addresses: DataFrame, pages: DataFrame) -> DataFrame:
 
 def page_tags(pages: DataFrame) -> DataFrame:
     """Tag of every page row: ``none`` when it has no label, NULL for an empty page."""
-    return spread_for_python(pages).select("address", "fetched_at", name_tag(F.col("html")).alias("name_tag"))
+    return pages.select("address", "fetched_at", name_tag(F.col("html")).alias("name_tag"))
 
 
 def address_tags(addresses: DataFrame, pages: DataFrame) -> DataFrame:
     """Fresh tag of every address from its latest page: ``id, address, html_present,
-    label, name_tag``. Only the latest page of each present address is parsed;
-    ``pages`` is the scanned page table."""
-    latest = latest_pages(pages).select("address", "html")
-    wanted = latest.join(addresses.select("address").where(F.col("address").isNotNull()).distinct(),
-                         "address", "left_semi")
-    parsed = spread_for_python(wanted, source=pages).select("address", has_page(F.col("html")).alias("html_present"),
-                           label_text(F.col("html")).alias("label"))
+    label, name_tag``. Pages are parsed where they are read, so only their labels are
+    shuffled to find the latest of each address."""
+    parsed = latest_pages(pages.select("address", "fetched_at", has_page(F.col("html")).alias("html_present"),
+                                       label_text(F.col("html")).alias("label"))).drop("fetched_at")
     joined = addresses.join(parsed, "address", "left")
     present = F.coalesce(F.col("html_present"), F.lit(False))
     return joined.select("id", "address", present.alias("html_present"), "label",

@@ -1,9 +1,10 @@
 """Analyst reports over landed posts. Each starts from one row per post id (the copy
-fetched last), so repeated deliveries never inflate a count."""
+fetched last), so repeated deliveries never inflate a count. What a report needs of a long
+field is worked out in the scan, so texts and JSON objects are never sorted or shuffled."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postyard.functions import json as J
@@ -26,21 +27,27 @@ QUANTILE_ACCURACY = 10_000
 POSTS_SQL = f"posts AS (SELECT * FROM raw_posts WHERE id IS NOT NULL {S.LATEST_COPY})"
 
 
-def _posts(spark: SparkSession, base: str, *cols: str) -> DataFrame:
+def _posts(spark: SparkSession, base: str, *cols: str | Column) -> DataFrame:
     raw = read_table(spark, base, "raw_posts").select("id", "page_id", "fetched_at", *cols)
     return distinct_posts(raw)
 
 
+def _terms() -> Column:
+    """Terms that a raw post mentions, NULL when there are none."""
+    text = F.col("text")
+    return F.when(mentions_any_term(text), matched_terms(text)).alias("terms")
+
+
 def _post_terms(posts: DataFrame) -> DataFrame:
     """One row per (post, matched term)."""
-    return posts.select("*", F.explode(matched_terms(F.col("text"))).alias("term"))
+    return posts.withColumn("term", F.explode("terms")).drop("terms")
 
 
 def term_volume_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Posts and authors per search term per UTC hour (retweets included)."""
-    posts = _posts(spark, base, "author_id", "created_at", "text")
+    posts = _posts(spark, base, "author_id", "created_at", _terms())
     posts = posts.withColumn("_ts", parse_iso_utc(F.col("created_at"))).where(F.col("_ts").isNotNull())
-    hits = _post_terms(posts.where(mentions_any_term(F.col("text"))))
+    hits = _post_terms(posts)
     return hits.groupBy("term", F.date_trunc("hour", F.col("_ts")).alias("hour")).agg(
         F.count_distinct("id").alias("posts"), F.count_distinct("author_id").alias("authors"))
 
@@ -59,8 +66,7 @@ def top_authors_by_term(spark: SparkSession, base: str, k: int = TOP_AUTHORS) ->
     Counts are pre-aggregated per (term, author) with a map-side combine, so a hot
     author costs one partial row per task; the rank filter uses a literal bound, so
     Spark keeps only ``k`` rows per term in each task before the final sort."""
-    posts = _posts(spark, base, "author_id", "text")
-    hits = _post_terms(posts.where(mentions_any_term(F.col("text"))))
+    hits = _post_terms(_posts(spark, base, "author_id", _terms()))
     counts = hits.groupBy("term", "author_id").agg(F.count(F.lit(1)).alias("posts"))
     w = Window.partitionBy("term").orderBy(F.col("posts").desc(),
                                            digit_id(F.col("author_id")).asc_nulls_last(),
@@ -83,12 +89,11 @@ SELECT term, rank::INTEGER AS rank, {S.digit_id('author_id')} AS author_id, post
 
 def hashtag_daily_counts(spark: SparkSession, base: str) -> DataFrame:
     """Posts per lower-cased hashtag per UTC day, from ``entities.hashtags[].tag``."""
-    posts = _posts(spark, base, "created_at", "entities")
-    posts = posts.withColumn("_ts", parse_iso_utc(F.col("created_at")))
-    posts = posts.where(F.col("_ts").isNotNull() & J.is_json_object(F.col("entities")))
-    tags = F.from_json(F.col("entities"), "struct<hashtags: array<struct<tag: string>>>")
-    exploded = posts.select("id", F.to_date("_ts").alias("day"),
-                            F.explode(tags["hashtags"]["tag"]).alias("tag"))
+    entities = F.from_json(F.col("entities"), "struct<hashtags: array<struct<tag: string>>>")
+    tags = F.when(J.is_json_object(F.col("entities")), entities["hashtags"]["tag"])
+    posts = _posts(spark, base, "created_at", tags.alias("tags"))
+    posts = posts.withColumn("_ts", parse_iso_utc(F.col("created_at"))).where(F.col("_ts").isNotNull())
+    exploded = posts.select("id", F.to_date("_ts").alias("day"), F.explode("tags").alias("tag"))
     return (exploded.where(F.col("tag").isNotNull())
                     .groupBy("day", F.lower(F.col("tag")).alias("tag"))
                     .agg(F.count_distinct("id").alias("posts")))
@@ -118,9 +123,8 @@ def approx_distinct_authors_daily(spark: SparkSession, base: str,
 def like_count_quantiles(spark: SparkSession, base: str,
                          accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Exact post count and sketched p50/p90/p99 of like_count per language."""
-    posts = _posts(spark, base, "lang", "public_metrics")
     likes = J.json_int(J.parse(F.col("public_metrics")), "like_count")
-    with_likes = posts.select("lang", likes.alias("likes")).where(F.col("likes").isNotNull())
+    with_likes = _posts(spark, base, "lang", likes.alias("likes")).where(F.col("likes").isNotNull())
     q = F.percentile_approx("likes", [0.5, 0.9, 0.99], accuracy)
     agg = with_likes.groupBy("lang").agg(F.count(F.lit(1)).alias("posts"), q.alias("_q"))
     return agg.select("lang", "posts", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
@@ -174,11 +178,11 @@ def author_activity(spark: SparkSession, base: str) -> DataFrame:
     """Per author: posts, posts mentioning a term, languages and active period.
     The aggregation combines map-side, so an author with a large share of posts
     costs one partial row per task, not one task holding all of them."""
-    posts = _posts(spark, base, "author_id", "text", "lang", "created_at")
+    posts = _posts(spark, base, "author_id", mentions_any_term(F.col("text")).alias("mentions"), "lang", "created_at")
     ts = parse_iso_utc(F.col("created_at"))
     return posts.groupBy("author_id").agg(
         F.count(F.lit(1)).alias("posts"),
-        F.count_if(mentions_any_term(F.col("text"))).alias("term_posts"),
+        F.count_if("mentions").alias("term_posts"),
         F.count_distinct("lang").alias("langs"),
         F.min(ts).alias("first_at"), F.max(ts).alias("last_at"))
 

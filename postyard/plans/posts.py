@@ -110,10 +110,12 @@ def duplicate_post_report(spark: SparkSession, base: str) -> DataFrame:
     per_page = raw.groupBy("id", "page_id").agg(
         F.count(F.lit(1)).alias("_n"), F.min("fetched_at").alias("_first"),
         F.max("fetched_at").alias("_last"))
-    with_run = per_page.join(pages, "page_id", "left")
-    out = with_run.groupBy("id").agg(
-        F.sum("_n").alias("copies"), F.count_distinct("page_id").alias("pages"),
-        F.count_distinct("run_id").alias("runs"),
+    # Then per (id, run), so that pages and runs are plain counts of rows.
+    per_run = per_page.join(pages, "page_id", "left").groupBy("id", "run_id").agg(
+        F.sum("_n").alias("_n"), F.count("page_id").alias("_pages"),
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    out = per_run.groupBy("id").agg(
+        F.sum("_n").alias("copies"), F.sum("_pages").alias("pages"), F.count("run_id").alias("runs"),
         F.min("_first").alias("first_fetched_at"), F.max("_last").alias("last_fetched_at"))
     return out.where(F.col("copies") > 1)
 

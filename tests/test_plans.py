@@ -3,6 +3,10 @@ one stage, and only the HTML parser evaluates Python."""
 
 from __future__ import annotations
 
+import re
+
+import pytest
+
 from postyard.plans import analytics, jobs, posts, tags
 from tests.conftest import data_dir
 
@@ -58,3 +62,18 @@ def test_building_the_tag_plan_runs_no_job(spark):
     finally:
         spark.sparkContext.setJobGroup("", "")
     assert "ArrowEvalPython" in plan_of(df)
+
+
+MOVED = re.compile(r"\) (?:Exchange|Sort|\w*Aggregate)\b[^\n]*\nInput \[\d+\]: \[([^\]]*)\]")
+
+
+@pytest.mark.parametrize("query", [
+    analytics.term_volume_hourly, analytics.top_authors_by_term, analytics.hashtag_daily_counts,
+    analytics.like_count_quantiles, analytics.author_activity, tags.tag_changes, tags.tag_coverage_report,
+    tags.addresses_by_tag])
+def test_long_fields_are_neither_sorted_nor_shuffled(spark, query):
+    df = query(spark, data_dir("sf0.001"))
+    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    moved = {name.split("#")[0].strip() for names in MOVED.findall(plan) for name in names.split(",")}
+    assert "id" in moved or "address" in moved
+    assert not moved & {"text", "entities", "public_metrics", "html"}
