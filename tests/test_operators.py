@@ -6,6 +6,7 @@ import random
 
 from postyard.operators.chains import chain_positions
 from postyard.operators.common import asof_previous
+from postyard.operators.posts import load_condition
 from postyard.operators.ranking import global_rank
 
 
@@ -216,3 +217,14 @@ def test_append_new_rows_skips_stored_keys(spark, scratch):
     assert stored() == sorted([(5, "a"), (6, "b"), (2, "c"), (9, "d"), (None, "n")], key=repr)
     append_new_rows(spark.createDataFrame([], schema), path, "id")
     assert len(stored()) == 5
+
+
+def test_retweets_can_be_left_out_for_some_terms_only(spark):
+    rows = [("1", "an nft", "retweeted"), ("2", "nft on solana", "retweeted"), ("3", "an nft", "quoted"),
+            ("4", "solana", "retweeted"), ("5", "nothing", "quoted")]
+    raw = spark.createDataFrame([(i, text, [(kind,)]) for i, text, kind in rows],
+                                "id string, text string, referenced_tweets array<struct<type: string>>")
+    taken = lambda **options: [r.id for r in raw.where(load_condition(None, **options)).orderBy("id").collect()]
+    assert taken() == ["3"]
+    assert taken(retweet_terms=("nft",)) == ["2", "3", "4"]
+    assert taken(retweet_terms=()) == ["1", "2", "3", "4"]
