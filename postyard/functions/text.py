@@ -20,6 +20,11 @@ def strip_non_ascii(col: Column) -> Column:
     return F.regexp_replace(col, r"[^\x00-\x7F]", "")
 
 
+def ascii_lower(col: Column) -> Column:
+    """Lower-case A to Z and leave every other character alone."""
+    return F.translate(col, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def _term_regex(term: str) -> str:
     # A term starting with a non-word character (".eth") carries its own left edge.
     left = "" if not term[0].isalnum() else f"(?<![{WORD_CLASS}])"

@@ -59,3 +59,26 @@ def chain_positions(pages: DataFrame, checkpoint_every: int = 3) -> DataFrame:
     broken = (F.col("_unreached") > 0) | F.col("_last_token").isNotNull()
     return (placed.join(per_run.select("run_id", broken.alias("broken")), "run_id")
                   .select("page_id", "run_id", F.col("position").cast("int").alias("position"), "broken"))
+
+
+def thread_roots(posts: DataFrame) -> DataFrame:
+    """``id, root_id, steps`` of every row of ``posts`` (id, parent) with a parent: the first
+    ancestor that has no parent itself, or no row, and the steps to it.
+
+    Each round doubles the distance a post looks ahead, so a thread of a thousand levels
+    takes about ten joins. A round that ends no post's search shows that no longer thread
+    exists; what is left then runs in loops and is dropped."""
+    known = cut_lineage(posts.where(F.col("parent").isNotNull()).select(
+        "id", F.col("parent").alias("root_id"), F.lit(1).cast("bigint").alias("steps"), F.lit(False).alias("ended")))
+    ended = 0
+    while True:
+        ahead = known.select(F.col("id").alias("root_id"), F.col("root_id").alias("_next"),
+                             F.col("steps").alias("_more"), F.col("ended").alias("_ended"))
+        moved = known.where(~F.col("ended")).join(ahead, "root_id", "left").select(
+            "id", F.coalesce("_next", "root_id").alias("root_id"),
+            (F.col("steps") + F.coalesce("_more", F.lit(0))).alias("steps"),
+            F.coalesce("_ended", F.lit(True)).alias("ended"))
+        known = cut_lineage(known.where("ended").unionByName(moved))
+        before, ended = ended, known.where("ended").count()
+        if ended == before:
+            return known.where("ended").drop("ended")

@@ -50,3 +50,17 @@ def rank_within(df: DataFrame, group: str, order: str | list[str], out: str = "r
     starts = ranked.groupBy(group).agg(F.min("_global").alias("_start")).withColumnRenamed(group, "_group")
     joined = ranked.join(starts, ranked[group].eqNullSafe(starts["_group"]))
     return joined.withColumn(out, F.col("_global") - F.col("_start") + 1).drop("_group", "_global", "_start")
+
+
+def greatest_before(df: DataFrame, order: list[str], value: str, out: str) -> DataFrame:
+    """Add ``out``, the greatest ``value`` of all rows before this one in ``order`` (NULL when
+    there is none). As in ``global_rank``, each task looks at its own range of rows, and what
+    it inherits comes from a table with one row per task."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = cut_lineage(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))
+    earlier = Window.unboundedPreceding, -1
+    tops = placed.groupBy("_pid").agg(F.max(value).alias("_top")).select(
+        "_pid", F.max("_top").over(Window.orderBy("_pid").rowsBetween(*earlier)).alias("_inherited"))
+    within = F.max(value).over(Window.partitionBy("_pid").orderBy(*order).rowsBetween(*earlier))
+    return (placed.withColumn(out, within).join(F.broadcast(tops), "_pid")
+                  .withColumn(out, F.greatest(out, "_inherited")).drop("_pid", "_inherited"))

@@ -255,6 +255,7 @@ def apply_job_updates(jobs: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def merge_folded(jobs: DataFrame, folded: DataFrame) -> DataFrame:
+    """``jobs`` with folded changes applied; columns beyond those of a run stay as they are."""
     merged = jobs.join(folded.select("id", "_status", "_details", "_touched_at"), "id", "left")
     return merged.select(
         "id", "uuid", "created_at",
@@ -262,7 +263,8 @@ def merge_folded(jobs: DataFrame, folded: DataFrame) -> DataFrame:
         F.coalesce(F.col("_status"), F.col("status")).alias("status"),
         "type",
         F.when(F.col("_details").isNotNull(), F.col("_details")).otherwise(F.col("details"))
-         .alias("details"))
+         .alias("details"),
+        *[c for c in jobs.columns if c not in JOB_COLUMNS])
 
 
 def new_job_uuid(job_id: Column, clock: Column) -> Column:
@@ -284,4 +286,4 @@ def insert_jobs(jobs: DataFrame, requests: DataFrame, order: list[str], clock) -
         new_job_uuid(F.lit(base).cast("bigint") + F.col("rank"), clock_col).alias("uuid"),
         clock_col.alias("created_at"), clock_col.alias("updated_at"),
         "status", "type", "details")
-    return jobs.select(*JOB_COLUMNS).unionByName(new)
+    return jobs.unionByName(new, allowMissingColumns=True)

@@ -28,12 +28,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file_path"))
 
 
-def posts_from_pages(lines: DataFrame) -> DataFrame:
+def posts_from_pages(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per post of every search-result page; a page without ``data`` gives no
-    rows. ``newest_id`` and ``next_token`` of the page ride along."""
+    rows. ``newest_id`` and ``next_token`` of the page ride along, and so do the columns
+    ``keep`` of ``lines``."""
     page = F.from_json(F.col("value"), SEARCH_PAGE, {"mode": "FAILFAST"})
-    parsed = lines.select(page.alias("p"))
-    return parsed.select(F.col("p.meta.newest_id").alias("page_newest_id"),
+    parsed = lines.select(*keep, page.alias("p"))
+    return parsed.select(*keep, F.col("p.meta.newest_id").alias("page_newest_id"),
                          F.col("p.meta.next_token").alias("page_next_token"),
                          F.inline(F.coalesce(F.col("p.data"), F.array().cast(f"array<{POST_ENTRY}>"))))
 

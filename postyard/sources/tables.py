@@ -42,6 +42,8 @@ ADDRESS_PAGES = "address string, fetched_at timestamp, status_code int, html str
 
 NAME_TAGS = "id bigint, address string, name_tag string"
 
+OWNER_CLAIMS = "claim_id bigint, address string, handle string, claimed_at timestamp"
+
 SCHEMAS = {
     "raw_posts": RAW_POSTS,
     "search_pages": SEARCH_PAGES,
@@ -52,6 +54,7 @@ SCHEMAS = {
     "addresses": ADDRESSES,
     "address_pages": ADDRESS_PAGES,
     "name_tags": NAME_TAGS,
+    "owner_claims": OWNER_CLAIMS,
 }
 
 

@@ -14,7 +14,7 @@ import pytest
 from postyard.session import build_session
 
 TABLES = ("raw_posts", "search_pages", "jobs", "job_changes", "handle_sources", "lookup_replies",
-          "addresses", "address_pages", "name_tags")
+          "addresses", "address_pages", "name_tags", "owner_claims")
 
 
 def data_dir(scale: str) -> str:
