@@ -9,7 +9,7 @@ from postyard.functions.ids import digit_id
 from postyard.operators import handles as H
 from postyard.operators import profiles as PR
 from postyard.plans import sqlparts as S
-from postyard.session import new_run_id, output_root
+from postyard.session import output_root
 from postyard.sinks import files
 from postyard.sources.tables import read_table
 
@@ -105,8 +105,7 @@ def review_rows(spark: SparkSession, base: str, out_dir: str | None = None) -> D
     """Rows needing review, written as the review CSV (header, row_id, raw handles
     exact) and returned as read back from it."""
     rows = review_rows_frame(_classified(spark, base), read_table(spark, base, "lookup_replies"))
-    path = f"{(out_dir or output_root(spark)).rstrip('/')}/review/{new_run_id()}"
-    files.write_review_csv(rows, path)
+    path = files.write_review_csv(rows, f"{(out_dir or output_root(spark)).rstrip('/')}/review/handles")
     return files.read_review_csv(spark, path, REVIEW_SCHEMA)
 
 

@@ -109,11 +109,14 @@ def review_csv_read_options() -> dict[str, str]:
             "encoding": "UTF-8"}
 
 
-def write_review_csv(df: DataFrame, path: str) -> None:
-    """Overwrite the review file (a CSV folder) with a header; every value is quoted,
-    so spaces, newlines and commas in raw handles survive a read back, an empty
-    handle reads back empty and a NULL one reads back NULL."""
-    df.write.mode("overwrite").options(**review_csv_write_options()).csv(path)
+def write_review_csv(df: DataFrame, table_dir: str) -> str:
+    """Write the review file (a CSV folder with a header) as a new version that replaces
+    the one before, and return its folder. Every value is quoted, so spaces, newlines and
+    commas in raw handles survive a read back, an empty handle reads back empty and a NULL
+    one reads back NULL."""
+    target = new_version_path(table_dir)
+    df.write.mode("errorifexists").options(**review_csv_write_options()).csv(target)
+    return target
 
 
 def read_review_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

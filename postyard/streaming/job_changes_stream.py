@@ -1,7 +1,7 @@
 """Apply run-history changes as they arrive.
 
 Each micro-batch of changes is written, de-duplicated, to the change log folder
-``batch=<id>`` (a replayed batch replaces its own folder). The current history folds
+``batch=<id>`` (a replayed batch is added again). The current history folds
 the whole log onto the stored runs by ``seq``, so a change arriving after a
 higher-seq change of the same job overrides nothing and repeats change nothing."""
 
@@ -17,7 +17,7 @@ from postyard.sources.tables import JOB_CHANGES, read_stream, read_table
 
 def _log_batch(log_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.dropDuplicates().write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
+        batch.dropDuplicates().write.mode("append").parquet(f"{log_dir}/batch={batch_id}")
     return write
 
 

@@ -2,9 +2,9 @@
 
 Each micro-batch keeps the rows a load would take (digit id above the starting cursor,
 a search term mentioned, not a retweet), reduces them to one row per id, cleans them
-and writes them to the table folder ``batch=<id>``. Writing a batch id's folder again
-replaces it, so a batch replayed after a crash leaves no repeats, and the checkpoint
-makes a restart resume where the last committed batch ended.
+and appends them to the table folder ``batch=<id>``. The checkpoint makes a restart resume
+where the last committed batch ended; a batch replayed after a crash is added again, and
+readers see each post once.
 
 The table is an upsert log read through ``read_posts_table``: per post id the copy
 fetched last (then on the greatest page) wins, whatever order batches arrived in.
@@ -25,7 +25,7 @@ from postyard.sources.tables import read_stream, read_table
 def _upsert_batch(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         cleaned = P.clean_posts(latest_copy(batch), keep=("fetched_at", "page_id"))
-        cleaned.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+        cleaned.write.mode("append").parquet(f"{table_dir}/batch={batch_id}")
     return write
 
 
@@ -66,7 +66,7 @@ def posts_stream(spark: SparkSession, base: str, out_dir: str | None = None,
     start_dir = f"{out}/posts_stream_start/{run}"
     if not files.has_table(spark, start_dir):
         start = R.saved_cursor(read_table(spark, base, "jobs"))
-        spark.createDataFrame([(start,)], "cursor bigint").write.mode("overwrite").parquet(start_dir)
+        spark.createDataFrame([(start,)], "cursor bigint").write.mode("append").parquet(start_dir)
     cursor = spark.read.parquet(start_dir).first()[0]
     query = start_posts_stream(spark, base, table_dir, checkpoint_dir, cursor)
     query.awaitTermination()

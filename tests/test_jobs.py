@@ -76,7 +76,7 @@ def test_profiles_load_and_review_file(spark, scratch):
         if name.endswith(".parquet"):
             ids += [r["id"] for r in spark.read.parquet(os.path.join(version, name)).select("id").collect()]
     assert ids == sorted(ids, key=lambda i: (i is not None, i))
-    review = files.read_review_csv(spark, f"{out}/review/handles",
+    review = files.read_review_csv(spark, files.current_version(spark, f"{out}/review/handles"),
                                    "row_id bigint, address string, handle string, reason string")
     from postyard.operators.handles import classify_handles
     expected = handles.review_rows_frame(classify_handles(read_table(spark, base, "handle_sources")),
