@@ -9,7 +9,8 @@ similarity 0.8 share none with a chance below one in ten million.
 A bucket gives star-shaped candidate pairs only: its members against one centre. Each
 candidate is confirmed on the full shingle sets. Members that were not linked to their
 centre can still be linked to each other, so buckets whose members lie in more than one
-component are run again with other centres.
+component are run again with other centres. After a few rounds, what is still apart in a
+bucket is compared in full, block by block, so that no link within a bucket is missed.
 
 Empty and null texts have no shingles and are linked with nothing. Repeated rows share a
 node. A null id never names a component unless all its members have null ids."""
@@ -32,6 +33,8 @@ SHINGLE_WORDS = 4
 MIN_SIMILARITY = 80  # percent
 BANDS, ROWS = 32, 4
 ROUNDS = 4
+# What one side of a full comparison holds, on average at most.
+BLOCK_NODES, BLOCK_SHINGLES = 1_000, 500_000
 
 
 def signature(shingles: np.ndarray, slots: int = BANDS * ROWS) -> np.ndarray:
@@ -93,6 +96,72 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
         shingle, "node bigint, shingles array<bigint>")
 
 
+def _links_between(rows: list[np.ndarray], columns: list[np.ndarray], apart: np.ndarray,
+                   percent: int) -> Iterator[tuple[int, int]]:
+    """(row, column) of all sets of at least ``percent`` similarity where ``apart`` holds."""
+    ends = np.cumsum([len(c) for c in columns])
+    values, places = np.unique(np.concatenate(columns), return_inverse=True)
+    sizes = np.diff(ends, prepend=0)
+    for i, row in enumerate(rows):
+        if not apart[i].any():
+            continue
+        at = np.minimum(np.searchsorted(values, row), len(values) - 1)
+        held = np.zeros(len(values), np.int64)
+        held[at[values[at] == row]] = 1
+        common = np.add.reduceat(held[places], ends - sizes)
+        for j in np.flatnonzero(apart[i] & (common * 100 >= (len(row) + sizes - common) * percent)):
+            yield i, int(j)
+
+
+def _links_left(bands: DataFrame, component: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all members of a bucket that are linked but lie in different
+    components. Members of a bucket's largest component need no comparison with each other,
+    so only the others are compared with all, in pairs of bounded blocks."""
+    members = bands.join(component, "node").join(sets.select("node", F.size("shingles").alias("size")), "node")
+    parts = members.groupBy("band", "component").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"), F.bit_xor(F.xxhash64("node")).alias("digest"),
+        F.bit_xor(F.xxhash64("node", F.lit(1))).alias("digest2"))
+    blocks = lambda n, size: F.ceil(F.greatest(n / BLOCK_NODES, size / BLOCK_SHINGLES)).cast("int")
+    # A bucket of two was settled by its first centre, and equal buckets need one comparison.
+    mixed_bands = (parts.groupBy("band").agg(
+        F.max(F.struct("n", "size", "component")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"),
+        F.bit_xor("digest").alias("digest"), F.bit_xor("digest2").alias("digest2"))
+        .where("n > 2 and n > main.n").groupBy("n", "digest", "digest2").agg(
+            F.min("band").alias("band"), F.first("main").alias("main"), F.first("size").alias("size"))
+        .select("band", F.col("main.component").alias("main"), blocks(F.col("n"), F.col("size")).alias("down"),
+                blocks(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("across")))
+    part = lambda seed, count: F.pmod(F.xxhash64("node", F.lit(seed)), F.col(count)).cast("int")
+    up_to = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    place = lambda row, i, j: F.struct(F.lit(row).alias("row"), i.alias("i"), j.alias("j"))
+    places = F.concat(F.transform(up_to("down"), lambda j: place(True, part(7, "across"), j)),
+                      F.transform(up_to("across"), lambda i: place(False, i, part(8, "down"))))
+    placed = (members.drop("size").join(mixed_bands, "band")
+                     .withColumn("at", F.explode(F.filter(places, lambda p: ~p["row"] | (F.col("component") != F.col("main")))))
+                     .select("band", "at.*", "node", "component").join(sets, "node"))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        rows, columns = group[group["row"]], group[~group["row"]]
+        top = {c: c for c in group["component"]}
+
+        def root(c: int) -> int:
+            while top[c] != c:
+                top[c] = top[top[c]]
+                c = top[c]
+            return c
+
+        links = []
+        if len(rows) and len(columns):
+            apart = rows["component"].to_numpy()[:, None] != columns["component"].to_numpy()
+            for i, j in _links_between(list(rows["shingles"]), list(columns["shingles"]), apart, percent):
+                a, b = root(rows["component"].iat[i]), root(columns["component"].iat[j])
+                if a != b:
+                    top[a] = b
+                    links.append((rows["node"].iat[i], columns["node"].iat[j]))
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return placed.groupBy("band", "i", "j").applyInPandas(compare, "a bigint, b bigint")
+
+
 def near_duplicate_classes(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_SIMILARITY,
                            rounds: int = ROUNDS) -> DataFrame:
     """doc_id, text_key, n_shingles and component_id (the smallest doc_id that links of at
@@ -109,6 +178,11 @@ def near_duplicate_classes(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
 
     component = bands.select("node", F.col("node").alias("component")).distinct()
     links, tried = None, None
+
+    def components_of(links: DataFrame) -> DataFrame:
+        return cut_lineage(bands.select("node").distinct().join(connected_components(links), "node", "left")
+                                .select("node", F.coalesce("component", "node").alias("component")))
+
     for number in range(rounds):
         members = bands.join(component, "node")
         # At first all buckets prefer the same centres, which settles groups of copies with
@@ -133,9 +207,10 @@ def near_duplicate_classes(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
         if found.isEmpty():
             continue
         links = found if links is None else links.unionByName(found)
-        joined = connected_components(links)
-        component = cut_lineage(bands.select("node").distinct().join(joined, "node", "left")
-                                .select("node", F.coalesce("component", "node").alias("component")))
+        component = components_of(links)
+    left = cut_lineage(_links_left(bands, component, sets, percent))
+    if not left.isEmpty():
+        component = components_of(left if links is None else links.unionByName(left))
 
     rows = described.drop("bands").join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -70,6 +70,23 @@ def test_classes_equal_all_pairs(spark, rows):
     assert left == {i for i, top in roots(sets, links).items() if i == top}
 
 
+def test_copies_linked_only_through_their_base_are_one_class(spark):
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(303)]
+    texts = [" ".join(base)]
+    for n in range(1000):
+        copy = list(base)
+        for k, place in enumerate(rng.sample(range(5, 295, 5), 6)):
+            copy[place] = f"x{n}_{k}"
+        texts.append(" ".join(copy))
+    sets = [shingles(t) for t in texts]
+    alike = lambda a, b: len(a & b) / len(a | b)
+    assert all(alike(sets[0], s) >= 0.8 for s in sets)
+    assert sum(alike(a, b) >= 0.8 for a, b in zip(sets[1:], sets[2:])) < 50
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.component_id for r in near_duplicate_classes(docs).collect()} == {0}
+
+
 def test_nulls_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b c d e"), (5, "a b c d e"), (5, "a b c d e"), (None, None)],
                                  "doc_id bigint, text string")
