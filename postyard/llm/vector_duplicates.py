@@ -1,12 +1,11 @@
 """Near-duplicate vectors: spherical k-means cells and blocked cosine products.
 
 Equal vectors are one node with a count. Cell centres are fitted on a bounded sample and
-every vector belongs to the cell of its nearest centre. A vector near the plane between its
-own centre and another one visits that cell too, since it may have links there. How near
-follows from the number of dimensions: of two linked vectors, the difference seldom points
-straight at the plane. A link is missed only if it points there by more than SPREAD
-standard deviations, about one in 700 of those that start at the limit; with few
-dimensions, none is.
+every vector belongs to the cell of its nearest centre. If two vectors of cosine c lie on
+different sides of the plane between two centres, neither is farther than sqrt(1 - c^2)
+from it. A vector that near to the plane visits the other cell too, since it may have links
+there. Of two cells, only one is visited by the other's vectors, and the links found count
+for both sides. No link is missed, whatever the centres.
 
 A cell's own vectors and all that visit it are cut into blocks, and each pair of blocks is
 one group that multiplies two bounded matrices. From each product only counts leave the task, and one link for each vector to a
@@ -34,7 +33,6 @@ SAMPLE_VECTORS = 20_000
 CELL_VECTORS = 2_000
 MAX_CELLS = 2_048
 BLOCK_RESIDENTS, BLOCK_MEMBERS = 2_000, 8_000
-SPREAD = 3.0
 _ROWS_AT_ONCE = 256
 
 
@@ -57,19 +55,25 @@ def spherical_centres(sample: np.ndarray, cells: int, steps: int = 8) -> np.ndar
 
 
 def _visited(rows: np.ndarray, centres: np.ndarray, reach: float) -> Iterator[tuple[int, np.ndarray]]:
-    """For each unit row its home cell and all cells that a vector within ``reach`` may call home."""
+    """For each unit row its home cell and the cells to compare it in: its home, and those
+    less than ``reach`` away that receive the visits between the two."""
+    cell = np.arange(len(centres))
     between = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
     for start in range(0, len(rows), _ROWS_AT_ONCE):
         near = rows[start:start + _ROWS_AT_ONCE] @ centres.T
         for home, products in zip(near.argmax(axis=1), near):
-            yield int(home), np.flatnonzero(products[home] - products <= reach * between[home] + 1e-6)
+            receives = np.where((cell + home) % 2 == 0, cell <= home, cell > home)
+            yield int(home), np.flatnonzero(receives & (products[home] - products <= reach * between[home] + 1e-6))
 
 
 def linked_vectors(vectors: DataFrame, cosine: float = MIN_COSINE) -> DataFrame:
     """vec_id, n_links (other rows of at least ``cosine``) and component_id (smallest
     vec_id that links reach) of every row of ``vectors`` (vec_id, embedding)."""
     spark = vectors.sparkSession
-    numbers = F.col("embedding").cast("array<double>")
+    # Single precision stays so until vectors are multiplied, which halves what is moved.
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    kind = kind if kind == "array<float>" else "array<double>"
+    numbers = F.col("embedding").cast(kind)
     usable = (F.size(numbers) > 0) & F.exists(numbers, lambda x: x != 0) & F.forall(
         numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = cut_lineage(vectors.select("vec_id", F.when(F.coalesce(usable, F.lit(False)), numbers).alias("vector"))
@@ -88,7 +92,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = MIN_COSINE) -> DataFrame:
     sample = nodes.where(F.pmod("node", F.lit(1_000_000)) < max(1, int(share * 1_000_000))).select("vector").toPandas()
     fitted = unit_rows(list(sample["vector"])) if len(sample) else np.eye(1, width)
     centres = spherical_centres(fitted, min(MAX_CELLS, -(-total // CELL_VECTORS)))
-    reach = min((2 - 2 * cosine) ** 0.5, SPREAD * (1 / cosine ** 2 - 1) ** 0.5 / width ** 0.5)
+    reach = (1 - max(cosine, 0.0) ** 2) ** 0.5
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -96,7 +100,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = MIN_COSINE) -> DataFrame:
             yield batch.assign(home=[h for h, _ in cells], cells=[c for _, c in cells])
 
     placed = cut_lineage(nodes.mapInPandas(
-        place, "node bigint, vector array<double>, copies bigint, home int, cells array<int>"))
+        place, f"node bigint, vector {kind}, copies bigint, home int, cells array<int>"))
     members = placed.select("node", "vector", "copies", "home", F.explode("cells").alias("cell"))
     at_home = F.col("home") == F.col("cell")
     sizes = members.groupBy("cell").agg(F.count_if(at_home), F.count(F.lit(1))).collect()  # at most MAX_CELLS rows
@@ -109,7 +113,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = MIN_COSINE) -> DataFrame:
                       F.transform(up_to("across"), lambda i: place_of(False, i, part(8, "down"))))
     paired = (members.join(F.broadcast(blocks), "cell")
                      .withColumn("at", F.explode(F.filter(places, lambda p: ~p["resident"] | at_home)))
-                     .select("cell", "at.*", "node", "vector", "copies"))
+                     .select("cell", "at.*", "node", "vector", "copies", (~at_home).alias("visits")))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         """Links of a block of a cell's own vectors to a block of all that visit the cell."""
@@ -126,9 +130,11 @@ def linked_vectors(vectors: DataFrame, cosine: float = MIN_COSINE) -> DataFrame:
 
         if len(own) and len(other):
             rows, columns, copies = unit_rows(list(own["vector"])), unit_rows(list(other["vector"])), other["copies"].to_numpy()
+            own_copies, visits = own["copies"].to_numpy(), np.flatnonzero(other["visits"])
             for start in range(0, len(own), _ROWS_AT_ONCE):
                 here = own_at[start:start + _ROWS_AT_ONCE]
                 linked = (rows[start:start + _ROWS_AT_ONCE] @ columns.T >= cosine) & (here[:, None] != other_at)
+                links[other_at[visits]] += own_copies[start:start + _ROWS_AT_ONCE] @ linked[:, visits]
                 for i in np.flatnonzero(linked.any(axis=1)):
                     found = np.flatnonzero(linked[i])
                     links[here[i]] = copies[found].sum()
