@@ -11,12 +11,13 @@ A cell's own vectors and all that visit it are cut into blocks, and each pair of
 one group that multiplies two bounded matrices. From each product only counts leave the task, and one link for each vector to a
 representative of its group, never all pairs.
 
-Null, zero and non-finite vectors, and vectors of another length than most, are linked
-with nothing."""
+Vectors are compared with those of the same length. Null, zero and non-finite vectors are
+linked with nothing."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -66,28 +67,9 @@ def _visited(rows: np.ndarray, centres: np.ndarray, reach: float) -> Iterator[tu
             yield int(home), np.flatnonzero(receives & (products[home] - products <= reach * between[home] + 1e-6))
 
 
-def linked_vectors(vectors: DataFrame, cosine: float = MIN_COSINE) -> DataFrame:
-    """vec_id, n_links (other rows of at least ``cosine``) and component_id (smallest
-    vec_id that links reach) of every row of ``vectors`` (vec_id, embedding)."""
-    spark = vectors.sparkSession
-    # Single precision stays so until vectors are multiplied, which halves what is moved.
-    kind = vectors.schema["embedding"].dataType.simpleString()
-    kind = kind if kind == "array<float>" else "array<double>"
-    numbers = F.col("embedding").cast(kind)
-    usable = (F.size(numbers) > 0) & F.exists(numbers, lambda x: x != 0) & F.forall(
-        numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = cut_lineage(vectors.select("vec_id", F.when(F.coalesce(usable, F.lit(False)), numbers).alias("vector"))
-                              .withColumn("node", F.when(F.col("vector").isNotNull(), F.xxhash64("vector"))))
-    lengths = rows.where("vector is not null").groupBy(F.size("vector").alias("n")).count().orderBy(
-        F.desc("count"), "n").first()
-    width = lengths.n if lengths else 0
-    nodes = cut_lineage(rows.where(F.size("vector") == width).groupBy("node").agg(
-        F.first("vector").alias("vector"), F.count(F.lit(1)).alias("copies")))
-    total = nodes.count()
-    alone = rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
-    if total == 0:
-        return alone
-
+def _links(nodes: DataFrame, width: int, total: int, kind: str, cosine: float) -> DataFrame:
+    """(node, links, linked_to) per block for the ``total`` vectors of ``nodes``, all of one length."""
+    spark = nodes.sparkSession
     share = min(1.0, SAMPLE_VECTORS / total)
     sample = nodes.where(F.pmod("node", F.lit(1_000_000)) < max(1, int(share * 1_000_000))).select("vector").toPandas()
     fitted = unit_rows(list(sample["vector"])) if len(sample) else np.eye(1, width)
@@ -144,8 +126,30 @@ def linked_vectors(vectors: DataFrame, cosine: float = MIN_COSINE) -> DataFrame:
         out = pd.DataFrame({"node": node, "links": links, "linked_to": node[[root(i) for i in range(len(node))]]})
         return out[(out["links"] > 0) | (out["node"] != out["linked_to"])]
 
-    found = cut_lineage(paired.groupBy("cell", "i", "j").applyInPandas(
+    return cut_lineage(paired.groupBy("cell", "i", "j").applyInPandas(
         compare, "node bigint, links bigint, linked_to bigint"))
+
+
+def linked_vectors(vectors: DataFrame, cosine: float = MIN_COSINE) -> DataFrame:
+    """vec_id, n_links (other rows of at least ``cosine``) and component_id (smallest
+    vec_id that links reach) of every row of ``vectors`` (vec_id, embedding)."""
+    # Single precision stays so until vectors are multiplied, which halves what is moved.
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    kind = kind if kind == "array<float>" else "array<double>"
+    numbers = F.col("embedding").cast(kind)
+    usable = (F.size(numbers) > 0) & F.exists(numbers, lambda x: x != 0) & F.forall(
+        numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = cut_lineage(vectors.select("vec_id", F.when(F.coalesce(usable, F.lit(False)), numbers).alias("vector"))
+                              .withColumn("node", F.when(F.col("vector").isNotNull(), F.xxhash64("vector"))))
+    nodes = cut_lineage(rows.where("vector is not null").groupBy("node").agg(
+        F.first("vector").alias("vector"), F.count(F.lit(1)).alias("copies")))
+    lengths = nodes.groupBy(F.size("vector").alias("width")).agg(F.count(F.lit(1)).alias("total")).orderBy("width").collect()
+    alone = rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
+    if not lengths:
+        return alone
+
+    found = reduce(DataFrame.unionByName, [
+        _links(nodes.where(F.size("vector") == n.width), n.width, n.total, kind, cosine) for n in lengths])
     counted = found.groupBy("node").agg(F.sum("links").alias("links"))
     joined = connected_components(found.where("node != linked_to").selectExpr("node a", "linked_to b"))
     described = nodes.select("node", "copies").join(counted, "node", "left").join(joined, "node", "left").select(
