@@ -162,10 +162,9 @@ def _links_left(bands: DataFrame, component: DataFrame, sets: DataFrame, percent
     return placed.groupBy("band", "i", "j").applyInPandas(compare, "a bigint, b bigint")
 
 
-def near_duplicate_classes(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_SIMILARITY,
-                           rounds: int = ROUNDS) -> DataFrame:
-    """doc_id, text_key, n_shingles and component_id (the smallest doc_id that links of at
-    least ``percent`` similarity reach) of every row of ``docs`` (doc_id, text)."""
+def _joined_rows(docs: DataFrame, words: int, percent: int, rounds: int) -> DataFrame:
+    """doc_id, text_key, n_shingles and component (a node, or null without shingles) of
+    every row of ``docs``."""
     described = cut_lineage(_described(docs, words))
     nodes = described.where("node is not null").groupBy("node").agg(
         F.min("text_key").alias("text_key"), F.first("bands").alias("bands"))
@@ -212,20 +211,39 @@ def near_duplicate_classes(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     if not left.isEmpty():
         component = components_of(left if links is None else links.unionByName(left))
 
-    rows = described.drop("bands").join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return described.drop("bands").join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def near_duplicate_classes(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_SIMILARITY,
+                           rounds: int = ROUNDS) -> DataFrame:
+    """doc_id, text_key, n_shingles and component_id (the smallest doc_id that links of at
+    least ``percent`` similarity reach) of every row of ``docs`` (doc_id, text)."""
+    rows = _joined_rows(docs, words, percent, rounds)
     names = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return rows.join(names, "component", "left").select(
         "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each near-duplicate class: that of the smallest id.
-    Rows that repeat the kept id all stay."""
-    classes = near_duplicate_classes(docs, words, percent)
-    dropped = classes.where("doc_id != component_id or (doc_id is null and component_id is not null)")
-    dropped = dropped.select(F.col("doc_id").alias("dropped_id"), "text_key").distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"])
-                     & (F.xxhash64(docs["text"]) == dropped["text_key"]), "left_anti")
+    """``docs`` with one row of each near-duplicate class: that of the smallest id, or of
+    the smallest text hash where ids repeat or are all null. Texts without words all stay."""
+    copies = cut_lineage(_joined_rows(docs, words, percent, ROUNDS).where("component is not null")
+                         .groupBy("component", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("copies")))
+    chosen = copies.groupBy("component").agg(
+        F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")).alias("chosen"))
+    listed = cut_lineage(copies.join(chosen, "component").select(
+        F.col("doc_id").alias("listed_id"), "text_key", "copies",
+        F.expr("doc_id <=> chosen.doc_id and text_key = chosen.text_key").alias("kept")).where("copies > 1 or not kept"))
+
+    def matched(keys: DataFrame, how: str) -> DataFrame:
+        return docs.join(keys, docs["doc_id"].eqNullSafe(keys["listed_id"])
+                         & (F.xxhash64(docs["text"]) == keys["text_key"]), how)
+
+    repeated = listed.where("kept")
+    single = matched(listed, "left_anti")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(matched(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def document_classes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -93,3 +93,12 @@ def test_nulls_and_empty_tables(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in near_duplicate_classes(docs).collect()) == [
         (0, 0), (0, 5), (5, 5), (5, 5)]
     assert near_duplicate_classes(docs.where("false")).count() == 0
+
+
+def test_one_row_of_each_class_is_kept(spark):
+    one, two, three = "a b c d e", "f g h i j", "k l m n o"
+    rows = [(5, one), (5, one), (6, one), (None, one), (None, two), (None, two), (5, three), (5, three.upper()),
+            (8, ""), (8, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = [(r.doc_id, r.text and r.text.lower()) for r in drop_near_duplicates(docs).collect()]
+    assert sorted(left, key=repr) == sorted([(5, one), (None, two), (5, three), (8, ""), (8, ""), (None, None)], key=repr)
