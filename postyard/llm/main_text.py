@@ -2,9 +2,11 @@
 
 Pages of one host share a layout. Each page's containers are described by generalised
 paths (tags with their first class, digits replaced), and every page votes with the share
-of its readable text that lies inside each path. The winning path of a host is the deepest
-one that holds nearly all of its pages' text; each page is then read again and only text
-inside that path is kept. A page without the path falls back to its own best path.
+of its readable text that lies inside each path. Among the paths that hold nearly all of
+its pages' text, a host's winning path is its article or main element. Without one, it is
+the deepest path that loses neither the title nor a heading or paragraph beside the long
+text. Each page is then read again and only text inside that path is kept. A page that has
+less than half of its text there falls back to its own best path.
 
 Menus, headers, footers, sidebars, notices, adverts, forms and comments are left out
 wherever they stand, recognised by tag, role or class. Text inside a block is unescaped and
@@ -42,23 +44,26 @@ BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre th hr caption
                                 "summary option legend".split())
 LEFT_OUT = frozenset("nav aside footer form menu dialog button select".split())
 ARTICLE = frozenset(["article", "main"])
+ARTICLE_PATH = r"/(article|main)(\.[^/]*)?$"
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 LEFT_OUT_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|promo\w*|nav\w*|menu\w*|breadcrumbs?|header|masthead|footer|"
     r"sidebar|side|aside|widget|cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|login|search|share|"
     r"sharing|social|related|recommended|comments?|commentlist|disqus|respond|replies|pagination|pager)(?:$|[\s_-])", re.I)
 
 
-def blocks_of(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
-    """(paths of the open containers, text) of every readable block, in page order."""
+def blocks_of(page: str | None) -> Iterator[tuple[tuple[str, ...], str, str]]:
+    """(paths of the open containers, text, tag) of every readable block, in page order. The
+    tag is that of the heading, paragraph or the like, and empty for loose text."""
     open_tags: list[tuple[str, str, bool]] = []  # tag, generalised path, left out
     pieces: list[str] = []
-    at, page = 0, page or ""
+    at, page, kind = 0, page or "", ""
 
-    def block() -> Iterator[tuple[tuple[str, ...], str]]:
+    def block() -> Iterator[tuple[tuple[str, ...], str, str]]:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            yield tuple(path for _, path, _ in open_tags), text
+            yield tuple(path for _, path, _ in open_tags), text, kind
 
     for match in MARKUP.finditer(page):
         if not (open_tags and open_tags[-1][2]):
@@ -70,6 +75,7 @@ def blocks_of(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
         if tag not in BLOCKS:
             continue
         yield from block()
+        kind = "" if match[2] or tag in CONTAINERS else tag
         if tag not in CONTAINERS:
             continue
         if match[2]:
@@ -92,11 +98,11 @@ def blocks_of(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
     yield from block()
 
 
-def path_shares(page: str | None) -> dict[str, float]:
+def path_shares(blocks: list[tuple[tuple[str, ...], str, str]]) -> dict[str, float]:
     """For each container path, the share of the page's readable text inside it."""
     held: Counter[str] = Counter()
     total = 0
-    for paths, text in blocks_of(page):
+    for paths, text, _ in blocks:
         total += len(text)
         for path in set(paths):
             held[path] += len(text)
@@ -107,6 +113,16 @@ def _deepest(path: str) -> tuple[int, str]:
     return path.count("/"), path
 
 
+def whole_path(blocks: list[tuple[tuple[str, ...], str, str]], shares: dict[str, float]) -> str | None:
+    """The deepest path with nearly all text that loses neither the title (the first of the
+    highest headings) nor a heading or paragraph that stands directly in such a path."""
+    large = {path for path, share in shares.items() if share >= CONSENSUS}
+    title = min((b for b in blocks if b[2] in HEADINGS), key=lambda b: b[2], default=None)
+    needed = [b[0] for b in blocks if b is title or b[2] in (*HEADINGS, "p") and b[0] and b[0][-1] in large]
+    around = [max(large.intersection(paths), key=_deepest) for paths in needed if large.intersection(paths)]
+    return min(around, key=_deepest, default=max(large, key=_deepest, default=None))
+
+
 def _host() -> Column:
     return F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]+)", 1)), F.lit(""))
 
@@ -117,28 +133,37 @@ def host_paths(pages: DataFrame, consensus: float = CONSENSUS) -> DataFrame:
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             votes: Counter[tuple[str, str]] = Counter()
+            whole: Counter[tuple[str, str]] = Counter()
             for host, page in zip(batch["host"], batch["html"]):
-                shares = path_shares(page)
+                blocks = list(blocks_of(page))
+                shares = path_shares(blocks)
+                whole[host, whole_path(blocks, shares)] += 1
                 for path, share in shares.items():
                     votes[host, path] += share
                 votes[host, ""] += bool(shares)
-            yield pd.DataFrame([(*key, v) for key, v in votes.items()], columns=["host", "path", "votes"])
+            yield pd.DataFrame([(*key, v, whole[key]) for key, v in votes.items()],
+                               columns=["host", "path", "votes", "whole"])
 
-    votes = (pages.select(_host().alias("host"), "html").mapInPandas(vote, "host string, path string, votes double")
-                  .groupBy("host", "path").agg(F.sum("votes").alias("votes")))
+    votes = (pages.select(_host().alias("host"), "html").mapInPandas(vote, "host string, path string, votes double, whole bigint")
+                  .groupBy("host", "path").agg(F.sum("votes").alias("votes"), F.sum("whole").alias("whole")))
     pages_of = votes.where("path = ''").select("host", F.col("votes").alias("pages"))
     depth = F.struct(F.size(F.split("path", "/")), "path")
+    article = F.when(F.col("path").rlike(ARTICLE_PATH), depth)
+    # Going deeper would lose text on more pages than may disagree.
+    needed = F.when(F.col("whole") > (1 - consensus) * F.col("pages"), depth)
     return (votes.join(pages_of, "host").where((F.col("path") != "") & (F.col("votes") >= consensus * F.col("pages")))
-                 .groupBy("host").agg(F.max_by("path", depth).alias("path")))
+                 .groupBy("host").agg(F.coalesce(
+                     F.min_by("path", article), F.min_by("path", needed), F.max_by("path", depth)).alias("path")))
 
 
 def main_text(page: str | None, path: str | None) -> str:
     """Blocks of ``page`` inside ``path``, or inside the page's own best path."""
     blocks = list(blocks_of(page))
-    if not any(path in paths for paths, _ in blocks):
-        best = [p for p, share in path_shares(page).items() if share >= CONSENSUS]
-        path = max(best, key=_deepest, default=None)
-    return "\n".join(text for paths, text in blocks if path is None or path in paths)
+    shares = path_shares(blocks)
+    if shares.get(path, 0) < 0.5:
+        articles = [p for p, share in shares.items() if share >= CONSENSUS and re.search(ARTICLE_PATH, p)]
+        path = min(articles, key=_deepest, default=whole_path(blocks, shares))
+    return "\n".join(text for paths, text, _ in blocks if path is None or path in paths)
 
 
 def extract_main_text(pages: DataFrame, consensus: float = CONSENSUS) -> DataFrame:

@@ -51,3 +51,17 @@ def test_pages_give_the_text_of_their_article_element(spark):
         letters = re.sub(r"<[^>]*>|&\w+;|[\s&<>\"']", "", article)
         row = found[page.page_id]
         assert re.sub(r"[\s&<>\"']", "", row.text) == letters and row.n_chars == len(row.text)
+
+
+def test_titles_and_leads_beside_the_long_text_are_kept(spark):
+    body = "long text " * 60
+    layouts = ["<article><h1>Title</h1><p>Lead</p><div class=body>{}</div></article>",
+               "<div class=post><h1>Title</h1><p>Lead</p><div class=body>{}</div></div><div class=x>Legal</div>",
+               "<div class=post><div class=top><h1>Title</h1><p>Lead</p></div><div class=body>{}</div></div>"]
+    rows = [(10 * k + n, f"https://{k}.example/{n}", "<body>" + layout.format(body))
+            for k, layout in enumerate(layouts) for n in range(6)]
+    rows.append((99, "https://0.example/x", f"<body><article>Short</article><div class=story><p>{body}</div>"))
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = {r.page_id: r.text for r in extract_main_text(pages).collect()}
+    assert body.strip() in found.pop(99)
+    assert set(found.values()) == {"Title\nLead\n" + body.strip()}
