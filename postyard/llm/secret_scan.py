@@ -3,7 +3,8 @@
 Three patterns find what announces itself: assignments to secret names, cloud access
 keys, and long hexadecimal strings. For the rest, two character Markov models are compared: one of random
 strings, one of ordinary words. A long token that is far likelier under the first is
-reported as ``random``, unless it overlaps a span that a pattern found.
+reported as ``random``, unless patterns found all of it. What patterns leave of a token is
+also judged by itself.
 
 The models are trained on labelled samples drawn from the corpus itself: words of a
 bounded number of documents are the ordinary strings, and digests of the same words,
@@ -103,14 +104,40 @@ def log_likelihood_ratio(token: Column, ratios: list[float]) -> Column:
         lambda a: a["sum"])
 
 
+def _covered(span: Column, found: Column) -> Column:
+    """Whether the spans ``found``, ordered by start, together hold all of ``span``."""
+    return F.aggregate(found, span["start"], lambda end, f: F.when(
+        f["start"] <= end, F.greatest(end, f["end"])).otherwise(end)) >= span["end"]
+
+
+def _blanked(text: Column, found: Column) -> Column:
+    """``text`` with spaces in place of the spans ``found``, ordered by start."""
+    def step(done: Column, span: Column) -> Column:
+        start = F.greatest(done["end"], span["start"])
+        end = F.greatest(done["end"], span["end"])
+        return F.struct(end.alias("end"), F.concat(
+            done["text"], F.substring(text, done["end"] + 1, start - done["end"]),
+            F.repeat(F.lit(" "), F.greatest(end - start, F.lit(0)))).alias("text"))
+
+    return F.aggregate(found, F.struct(F.lit(0).alias("end"), F.lit("").alias("text")), step,
+                       lambda done: F.concat(done["text"], F.substring(text, done["end"] + 1, F.char_length(text))))
+
+
 def random_spans(text: Column, found: Column, ratios: list[float]) -> Column:
-    """Tokens that look random and overlap none of the spans ``found``."""
+    """Tokens that look random and that the spans ``found`` do not hold whole, and random
+    looking rests of other tokens outside these spans."""
     def is_random(token: Column) -> Column:
         score = log_likelihood_ratio(token, ratios)
         return (score >= MIN_LOG_RATIO) & (score >= MIN_MEAN_LOG_RATIO * F.char_length(token))
 
-    return F.filter(_spans(text, TOKEN, "random", is_random), lambda s: ~F.exists(
-        found, lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"])))
+    spans_of = lambda t: _spans(t, TOKEN, "random", is_random)
+    tokens = F.filter(spans_of(text), lambda s: ~_covered(s, found))
+    blanked = F.when(F.size(found) > 0, F.array(_blanked(text, found))).otherwise(F.array().cast("array<string>"))
+    rests = F.flatten(F.transform(blanked, spans_of))
+    # Each list is bound to a name once, so that it is not worked out anew for every span.
+    return F.flatten(F.transform(F.array(F.struct(tokens.alias("tokens"), rests.alias("rests"))), lambda both: F.concat(
+        both["tokens"], F.filter(both["rests"], lambda r: ~F.exists(
+            both["tokens"], lambda t: (t["start"] <= r["start"]) & (r["end"] <= t["end"]))))))
 
 
 def find_secrets(docs: DataFrame, ratios: list[float] | None = None) -> DataFrame:
