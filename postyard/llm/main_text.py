@@ -9,7 +9,9 @@ text. Each page is then read again and only text inside that path is kept. A pag
 less than half of its text there falls back to its own best path.
 
 Menus, headers, footers, sidebars, notices, adverts, forms and comments are left out
-wherever they stand, recognised by tag, role or class. Text inside a block is unescaped and
+wherever they stand, recognised by tag, role or class. A class or role does not count on a
+container around the article or main element or most of the page's text, nor on a page that
+would be left without text. Text inside a block is unescaped and
 its white space collapsed; blocks are joined by line breaks.
 
 Null and empty pages give an empty text; pages with a null address share one host."""
@@ -52,18 +54,21 @@ LEFT_OUT_NAMES = re.compile(
     r"sharing|social|related|recommended|comments?|commentlist|disqus|respond|replies|pagination|pager)(?:$|[\s_-])", re.I)
 
 
-def blocks_of(page: str | None) -> Iterator[tuple[tuple[str, ...], str, str]]:
+def blocks_of(page: str | None) -> list[tuple[tuple[str, ...], str, str]]:
     """(paths of the open containers, text, tag) of every readable block, in page order. The
     tag is that of the heading, paragraph or the like, and empty for loose text."""
-    open_tags: list[tuple[str, str, bool]] = []  # tag, generalised path, left out
+    # Tag, generalised path, left out by tag, and numbers of the containers around whose names say to leave them out.
+    open_tags: list[tuple[str, str, bool, tuple[int, ...]]] = []
+    found: list[tuple[tuple[str, ...], str, str, tuple[int, ...]]] = []
+    around: dict[str, tuple[int, ...]] = {}  # such containers around the first article and main element
     pieces: list[str] = []
     at, page, kind = 0, page or "", ""
 
-    def block() -> Iterator[tuple[tuple[str, ...], str, str]]:
+    def block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            yield tuple(path for _, path, _ in open_tags), text, kind
+            found.append((tuple(t[1] for t in open_tags), text, kind, open_tags[-1][3] if open_tags else ()))
 
     for match in MARKUP.finditer(page):
         if not (open_tags and open_tags[-1][2]):
@@ -74,7 +79,7 @@ def blocks_of(page: str | None) -> Iterator[tuple[tuple[str, ...], str, str]]:
             pieces.append(" ")
         if tag not in BLOCKS:
             continue
-        yield from block()
+        block()
         kind = "" if match[2] or tag in CONTAINERS else tag
         if tag not in CONTAINERS:
             continue
@@ -86,16 +91,28 @@ def blocks_of(page: str | None) -> Iterator[tuple[tuple[str, ...], str, str]]:
         elif not match[4].endswith("/"):
             named = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(match[4])}
             first = (named.get("class") or "").split()[:1]
-            parent = open_tags[-1] if open_tags else ("", "", False)
+            parent = open_tags[-1] if open_tags else ("", "", False, ())
             step = re.sub(r"\d+", "0", ".".join([tag, *first]))
-            outside = not any(t in ARTICLE for t, _, _ in open_tags)
-            skipped = (parent[2] or tag in LEFT_OUT or tag == "header" and outside
-                       or tag not in ARTICLE and tag != "body" and any(
-                           LEFT_OUT_NAMES.search(named.get(k) or "") for k in ("class", "id", "role")))
-            open_tags.append((tag, f"{parent[1]}/{step}", skipped))
+            outside = not any(t in ARTICLE for t, *_ in open_tags)
+            skipped = parent[2] or tag in LEFT_OUT or tag == "header" and outside
+            named_out = any(LEFT_OUT_NAMES.search(named.get(k) or "") for k in ("class", "id", "role"))
+            names = parent[3]
+            if tag in ARTICLE:
+                if not skipped and not named_out:  # a comment can be an article element too
+                    around.setdefault(tag, names)
+            elif tag != "body" and named_out:
+                names = (*names, match.start())
+            open_tags.append((tag, f"{parent[1]}/{step}", skipped, names))
     if not (open_tags and open_tags[-1][2]):
         pieces.append(page[at:])
-    yield from block()
+    block()
+
+    held: Counter[int] = Counter()
+    for _, text, _, names in found:
+        held.update(dict.fromkeys(names, len(text)))
+    total = sum(len(b[1]) for b in found)
+    kept = {n for names in around.values() for n in names} | {n for n, size in held.items() if 2 * size > total}
+    return [b[:3] for b in found if kept.issuperset(b[3])] or [b[:3] for b in found]
 
 
 def path_shares(blocks: list[tuple[tuple[str, ...], str, str]]) -> dict[str, float]:
@@ -135,7 +152,7 @@ def host_paths(pages: DataFrame, consensus: float = CONSENSUS) -> DataFrame:
             votes: Counter[tuple[str, str]] = Counter()
             whole: Counter[tuple[str, str]] = Counter()
             for host, page in zip(batch["host"], batch["html"]):
-                blocks = list(blocks_of(page))
+                blocks = blocks_of(page)
                 shares = path_shares(blocks)
                 whole[host, whole_path(blocks, shares)] += 1
                 for path, share in shares.items():
@@ -158,7 +175,7 @@ def host_paths(pages: DataFrame, consensus: float = CONSENSUS) -> DataFrame:
 
 def main_text(page: str | None, path: str | None) -> str:
     """Blocks of ``page`` inside ``path``, or inside the page's own best path."""
-    blocks = list(blocks_of(page))
+    blocks = blocks_of(page)
     shares = path_shares(blocks)
     if shares.get(path, 0) < 0.5:
         articles = [p for p, share in shares.items() if share >= CONSENSUS and re.search(ARTICLE_PATH, p)]

@@ -65,3 +65,12 @@ def test_titles_and_leads_beside_the_long_text_are_kept(spark):
     found = {r.page_id: r.text for r in extract_main_text(pages).collect()}
     assert body.strip() in found.pop(99)
     assert set(found.values()) == {"Title\nLead\n" + body.strip()}
+
+
+def test_wrappers_named_after_a_sidebar_or_comments_keep_their_text():
+    text, side = "long text " * 60, "<div class=sidebar>More</div><div class=comments><article class=comment>Me too</article></div>"
+    for name in ("content has-sidebar", "no-sidebar", "content-sidebar-wrap", "with-comments"):
+        for inner in ("<article><p>{}</article>", "<main><p>{}</main>", "<p>{}</p>"):
+            page = f"<body><div class='{name}'>{inner.format(text)}{side}</div>"
+            assert main_text(page, None) == text.strip(), page
+    assert main_text("<div class=menu>a</div><div class=share>b</div>", None) == "a\nb"
