@@ -67,7 +67,7 @@ def labelled_samples(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Da
     """(sample, is_random): words of about ``documents`` documents, picked by a hash of
     their text, and digests of these words in hexadecimal and base-64 letters."""
     share = min(1.0, documents / max(docs.count(), 1))
-    picked = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    picked = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < max(1, int(share * 1_000_000)))
     word = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit("[A-Za-z]{4,}"), F.lit(0))))
     words = picked.select(word.alias("word")).distinct()
     digest = F.sha2("word", 256)
