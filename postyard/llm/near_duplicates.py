@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postyard.llm.components import connected_components
-from postyard.llm.corpus import read_corpus
+from postyard.llm.corpus import id_columns, ids_in, read_corpus, slices
 from postyard.llm.shingles import mixed, shingle_set
 from postyard.session import cut_lineage
 
@@ -70,16 +70,16 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
     """doc_id, text_key, n_shingles, node (a hash of the set) and its bands per document."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingle_set(t, words) for t in batch["text"]]
+        for rows in slices(batches):
+            sets = [shingle_set(t, words) for t in rows["text"]]
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"].astype("Int64"), "text_key": batch["text_key"],
+                "doc_id": ids_in(rows), "text_key": rows["text_key"].array,
                 "n_shingles": [len(s) for s in sets],
                 "node": pd.array([int(mixed(s.sum(keepdims=True)).view(np.int64)[0]) if len(s) else None
                                   for s in sets], "Int64"),
                 "bands": [band_keys(s) if len(s) else [] for s in sets]})
 
-    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInPandas(
+    return docs.select(*id_columns(), "text", F.xxhash64("text").alias("text_key")).mapInPandas(
         describe, "doc_id bigint, text_key bigint, n_shingles bigint, node bigint, bands array<bigint>")
 
 

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postyard.llm.corpus import read_corpus
+from postyard.llm.corpus import id_columns, ids_in, read_corpus, slices
 from postyard.llm.tokens import WordTokenizer, vocabulary_path
 from postyard.session import cut_lineage
 
@@ -38,16 +38,16 @@ def tokenized_partitions(docs: DataFrame, tokenizer_path: str, end_id: int) -> D
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = WordTokenizer.load(tokenizer_path)
         end, at = np.array([end_id], tokenizer.dtype), 0
-        for batch in batches:
-            ids = [np.append(x, end) for x in tokenizer.encode(batch["text"])]
+        for rows in slices(batches):
+            ids = [np.append(x, end) for x in tokenizer.encode(rows["text"])]
             sizes = np.array([len(x) for x in ids], dtype=np.int64)
             yield pd.DataFrame({
                 "part": TaskContext.get().partitionId(), "at": at + np.cumsum(sizes) - sizes,
-                "n_ids": sizes, "width": end.itemsize, "doc_id": batch["doc_id"].astype("Int64"),
+                "n_ids": sizes, "width": end.itemsize, "doc_id": ids_in(rows),
                 "ids": [x.tobytes() for x in ids]})
             at += int(sizes.sum())
 
-    return docs.select("doc_id", "text").mapInPandas(
+    return docs.select(*id_columns(), "text").mapInPandas(
         encode, "part int, at bigint, n_ids bigint, width int, doc_id bigint, ids binary")
 
 
@@ -64,24 +64,25 @@ def pack(docs: DataFrame, tokenizer_path: str, sequence_length: int = SEQUENCE_L
     starts = spark.createDataFrame([(p, b) for (p, _), b in zip(totals, before)], "part int, before bigint")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for rows in slices(batches):
             pieces = []
-            for row in batch.itertuples():
+            for row in rows.itertuples():
                 ids = np.frombuffer(row.ids, f"<u{row.width}").astype("<u4")
                 first = row.before + row.at
                 start = 0
                 while start < len(ids):
                     sequence, offset = divmod(first + start, sequence_length)
                     part = ids[start:start + sequence_length - offset]
-                    pieces.append((row.doc_id, start, len(part), zlib.crc32(part), len(ids), sequence, offset,
+                    pieces.append((row.doc_id, row.no_id, start, len(part), zlib.crc32(part), len(ids), sequence, offset,
                                    *([part.astype(np.int32)] if with_ids else [])))
                     start += len(part)
-            out = pd.DataFrame(pieces, columns=names)
-            yield out.assign(doc_id=out["doc_id"].astype("Int64"))
+            out = pd.DataFrame(pieces, columns=["doc_id", "no_id", *names[1:]])
+            yield out.assign(doc_id=ids_in(out))[names]
 
     schema = PIECE_SCHEMA + (", ids array<int>" if with_ids else "")
     names = [c.split()[0] for c in schema.split(", ")]
-    return stored.join(F.broadcast(starts), "part").mapInPandas(cut, schema)
+    placed = stored.join(F.broadcast(starts), "part")
+    return placed.select(*id_columns(), "at", "before", "width", "ids").mapInPandas(cut, schema)
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postyard.llm.corpus import read_corpus
+from postyard.llm.corpus import id_columns, ids_in, read_corpus
 from postyard.llm.shingles import mixed
 from postyard.session import cut_lineage
 
@@ -126,7 +126,7 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         values = np.concatenate([np.zeros((0, 5), np.int64), *found])
         at = np.repeat(np.arange(len(rows)), [len(f) for f in found])
         out = pd.DataFrame(values, columns=["anchor", "lo", "hi", "inner", "outer"])
-        out.insert(0, "doc_id", rows["doc_id"].astype("Int64").array[at])
+        out.insert(0, "doc_id", ids_in(rows)[at])
         out.insert(1, "text_key", rows["text_key"].array[at])
         return out
 
@@ -144,7 +144,7 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield table(rows, found)
         return cut
 
-    repeated, runs = [], texts.mapInPandas(first, RUNS)
+    repeated, runs = [], texts.select(*id_columns(), "text", "text_key").mapInPandas(first, RUNS)
     for width in (*RUN_WIDTHS, None):
         runs = cut_lineage(runs)
         shared = cut_lineage(runs.groupBy("inner").agg(
@@ -159,7 +159,8 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         if width:
             # One run stands for all that are equal to it.
             open_runs = classes.where("differ").select("run.*")
-            runs = _with_runs(texts, open_runs, "inner").mapInPandas(shorter(width), RUNS)
+            runs = (_with_runs(texts, open_runs, "inner").select(*id_columns(), "text", "text_key", "runs")
+                    .mapInPandas(shorter(width), RUNS))
     return reduce(DataFrame.unionByName, repeated)
 
 
@@ -170,7 +171,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             out = []
-            for doc_id, text, runs in zip(rows["doc_id"], rows["text"], rows["runs"]):
+            for text, runs in zip(rows["text"], rows["runs"]):
                 data = _bytes(text)
                 change = np.zeros(len(data) + 1, np.int32)
                 for run in runs if runs is not None else ():
@@ -179,12 +180,12 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 removed = np.cumsum(change[:-1]) > 0
                 kept = data[~removed].tobytes()
                 spans = int(np.count_nonzero(np.diff(np.append(False, removed).astype(np.int8)) == 1))
-                out.append((doc_id, len(data), len(data) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept))
-            table = pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
-            yield table.assign(doc_id=table["doc_id"].astype("Int64"))
+                out.append((len(data), len(data) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept))
+            table = pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+            yield table.assign(doc_id=ids_in(rows))
 
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    return _with_runs(texts, repeated_runs(docs, length), "left").mapInPandas(
+    return _with_runs(texts, repeated_runs(docs, length), "left").select(*id_columns(), "text", "runs").mapInPandas(
         cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
 
 

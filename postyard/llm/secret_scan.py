@@ -1,14 +1,15 @@
 """Secret scans: credentials found by pattern, and random strings found by likelihood.
 
 Three patterns find what announces itself: assignments to secret names, cloud access
-keys, and long hexadecimal strings. For the rest, two character Markov models are compared: one of random
-strings, one of ordinary words. A long token that is far likelier under the first is
-reported as ``random``, unless patterns found all of it. What patterns leave of a token is
+keys, and long hexadecimal strings. For the rest, character Markov models of random
+strings and of ordinary words are compared, once for base-64 letters and once for
+upper-case hexadecimal ones. A long token that is far likelier random in either alphabet
+is reported as ``random``, unless patterns found all of it. What patterns leave of a token is
 also judged by itself.
 
 The models are trained on labelled samples drawn from the corpus itself: words of a
-bounded number of documents are the ordinary strings, and digests of the same words,
-written in the usual alphabets, are the random ones. All work is done with column
+bounded number of documents are the ordinary strings (next to plain numbers, which are
+easily taken for hexadecimal), and digests of the same words are the random ones. All work is done with column
 expressions.
 
 Null and empty texts have no spans; with no words to learn from, no token is random.
@@ -29,7 +30,8 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 
-ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+ALPHABETS = ("base64", "hex")
+LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # Documents, in expectation, whose words train the models.
 TRAINING_DOCUMENTS = 200
 # A token is random when it is e^15 times likelier so, and by this much per character.
@@ -64,43 +66,44 @@ def pattern_spans(text: Column) -> Column:
 
 
 def labelled_samples(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """(sample, is_random): words of about ``documents`` documents, picked by a hash of
-    their text, and digests of these words in hexadecimal and base-64 letters."""
+    """(sample, letters, is_random): words of about ``documents`` documents, picked by a hash
+    of their text, and digests of these words, for each of the ALPHABETS."""
     share = min(1.0, documents / max(docs.count(), 1))
     picked = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < max(1, int(share * 1_000_000)))
     word = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit("[A-Za-z]{4,}"), F.lit(0))))
-    words = picked.select(word.alias("word")).distinct()
-    digest = F.sha2("word", 256)
-    randoms = F.array(*[F.substring(x, 1, 24) for x in (digest, F.upper(digest), F.base64(F.unhex(digest)))])
-    return (words.select(F.col("word").alias("sample"), F.lit(False).alias("is_random"))
-                 .unionByName(words.select(F.explode(randoms).alias("sample"), F.lit(True).alias("is_random"))))
+    digest, number = F.sha2("word", 256), F.abs(F.xxhash64("word")).cast("string")
+    sample = lambda text, letters, is_random: F.struct(
+        text.alias("sample"), F.lit(letters).alias("letters"), F.lit(is_random).alias("is_random"))
+    return picked.select(word.alias("word")).distinct().select(F.inline(F.array(
+        sample(F.col("word"), "base64", False), sample(F.rtrim(F.base64(F.unhex(digest)), F.lit("=")), "base64", True),
+        sample(F.col("word"), "hex", False), sample(number, "hex", False), sample(F.upper(digest), "hex", True))))
 
 
-def log_ratios(samples: DataFrame) -> list[float]:
-    """For each pair of letters of ALPHABET (row by row), the log of how much likelier the
-    second follows the first in random samples than in ordinary ones."""
+def log_ratios(samples: DataFrame) -> list[list[float]]:
+    """For each of ALPHABETS and each pair of letters (row by row), the log of how much
+    likelier the second follows the first in random samples than in ordinary ones."""
     pair = F.explode(F.transform(F.sequence(F.lit(1), F.char_length("sample") - 1),
                                  lambda i: F.substring(F.col("sample"), i, F.lit(2))))
-    counts = (samples.where(F.char_length("sample") > 1).select("is_random", pair.alias("pair"))
-                     .groupBy("is_random", "pair").count().collect())  # at most 2 x alphabet^2 rows
-    size = len(ALPHABET)
-    seen = {kind: [[1.0] * size for _ in ALPHABET] for kind in (False, True)}
+    counts = (samples.where(F.char_length("sample") > 1).select("letters", "is_random", pair.alias("pair"))
+                     .groupBy("letters", "is_random", "pair").count().collect())  # at most 4 x letters^2 rows
+    size = len(LETTERS)
+    seen = {(a, kind): [[1.0] * size for _ in LETTERS] for a in ALPHABETS for kind in (False, True)}
     for row in counts:
-        first, second = ALPHABET.find(row.pair[0]), ALPHABET.find(row.pair[1])
+        first, second = LETTERS.find(row.pair[0]), LETTERS.find(row.pair[1])
         if first >= 0 and second >= 0:
-            seen[row.is_random][first][second] += row["count"]
-    chance = lambda kind, a, b: seen[kind][a][b] / sum(seen[kind][a])
-    return [math.log(chance(True, a, b) / chance(False, a, b)) for a in range(size) for b in range(size)]
+            seen[row.letters, row.is_random][first][second] += row["count"]
+    chance = {key: [n / sum(row) for row in rows for n in row] for key, rows in seen.items()}
+    return [[math.log(r / o) for r, o in zip(chance[a, True], chance[a, False])] for a in ALPHABETS]
 
 
 def log_likelihood_ratio(token: Column, ratios: list[float]) -> Column:
     """Sum of the log ratios over the letter pairs of ``token``."""
     table = F.split(F.lit(",".join(f"{r:.3f}" for r in ratios)), ",").cast("array<double>")
-    letters = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
+    letters = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(LETTERS), c) - 1)
     return F.aggregate(
         letters, F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("sum")),
         lambda a, c: F.struct(c.alias("last"), (a["sum"] + F.when(a["last"] < 0, 0.0).otherwise(
-            F.get(table, a["last"] * len(ALPHABET) + c))).alias("sum")),
+            F.get(table, a["last"] * len(LETTERS) + c))).alias("sum")),
         lambda a: a["sum"])
 
 
@@ -123,11 +126,11 @@ def _blanked(text: Column, found: Column) -> Column:
                        lambda done: F.concat(done["text"], F.substring(text, done["end"] + 1, F.char_length(text))))
 
 
-def random_spans(text: Column, found: Column, ratios: list[float]) -> Column:
+def random_spans(text: Column, found: Column, ratios: list[list[float]]) -> Column:
     """Tokens that look random and that the spans ``found`` do not hold whole, and random
     looking rests of other tokens outside these spans."""
     def is_random(token: Column) -> Column:
-        score = log_likelihood_ratio(token, ratios)
+        score = F.greatest(*[log_likelihood_ratio(token, table) for table in ratios])
         return (score >= MIN_LOG_RATIO) & (score >= MIN_MEAN_LOG_RATIO * F.char_length(token))
 
     spans_of = lambda t: _spans(t, TOKEN, "random", is_random)
@@ -140,7 +143,7 @@ def random_spans(text: Column, found: Column, ratios: list[float]) -> Column:
             both["tokens"], lambda t: (t["start"] <= r["start"]) & (r["end"] <= t["end"]))))))
 
 
-def find_secrets(docs: DataFrame, ratios: list[float] | None = None) -> DataFrame:
+def find_secrets(docs: DataFrame, ratios: list[list[float]] | None = None) -> DataFrame:
     """``docs`` with ``pattern_spans`` and ``secret_spans`` (all kinds), each an array of
     (start, rank, end), where rank is the place in KINDS."""
     ratios = log_ratios(labelled_samples(docs)) if ratios is None else ratios

@@ -11,7 +11,7 @@ independently; a shard's position in the whole sequence follows from the id coun
 shards before it, which are read back from the block headers.
 
 Null texts count as empty and hold just the end id. Null ids come first; documents of
-equal id are kept side by side, ordered by text."""
+equal id are kept side by side, ordered by a hash of their text."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postyard.llm.corpus import read_corpus
+from postyard.llm.corpus import id_columns, ids_in, read_corpus, slices
 from postyard.llm.tokens import WordTokenizer, vocabulary_path
 from postyard.session import new_run_id, output_root
 
@@ -76,10 +76,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
                 "last_doc": max(known, default=None), "shard_start": start, "n_ids": held, "bits": bits,
                 "doc_ids": names, "offsets": offsets, "packed": pack_bits(np.concatenate(parts), bits)}])
 
-        for batch in batches:
-            ids_of = tokenizer.encode(batch["text"])
-            for name, ids in zip(batch["doc_id"], ids_of):
-                names.append(None if pd.isna(name) else int(name))
+        for rows in slices(batches):
+            for name, ids in zip(ids_in(rows), tokenizer.encode(rows["text"])):
+                names.append(None if name is pd.NA else int(name))
                 parts.append(np.append(ids, end))
                 held += len(parts[-1])
                 if held >= block_ids:
@@ -88,8 +87,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         if parts:
             yield closed()
 
-    (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-         .mapInPandas(blocks, BLOCK_SCHEMA).write.parquet(folder))
+    # The hash deals rows that share an id, or have none, to several tasks.
+    order = ["doc_id", F.xxhash64("text"), "text"]
+    (docs.select("doc_id", "text").repartitionByRange(*order[:2]).sortWithinPartitions(*order)
+         .select(*id_columns(), "text").mapInPandas(blocks, BLOCK_SCHEMA).write.parquet(folder))
 
 
 def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
@@ -102,7 +103,8 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
             for row in batch.itertuples():
                 ids = unpack_bits(row.packed, row.bits, 0, row.n_ids)
                 spans = list(zip(row.offsets[:-1], row.offsets[1:]))
-                out = {"shard": row.shard, "doc_id": pd.array(row.doc_ids, "Int64"),
+                out = {"shard": row.shard, "doc_id": pd.arrays.IntegerArray(
+                           np.array(row.doc_ids, np.int64), np.array(row.no_ids, bool)),
                        "start": row.shard_start + np.asarray(row.offsets[:-1]),
                        "n_tokens": np.diff(row.offsets),
                        "ids_crc32": [zlib.crc32(ids[a:b]) for a, b in spans]}
@@ -116,7 +118,9 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     before = np.cumsum([0, *(n for _, n in sizes)]).tolist()
     starts = spark.createDataFrame([(s, b) for (s, _), b in zip(sizes, before)], "shard int, before bigint")
     columns = "shard int, doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
-    rows = blocks.mapInPandas(documents, columns + (", ids array<int>" if with_ids else ""))
+    named = blocks.withColumns({"doc_ids": F.transform("doc_ids", lambda i: F.coalesce(i, F.lit(0))),
+                                "no_ids": F.transform("doc_ids", F.isnull)})
+    rows = named.mapInPandas(documents, columns + (", ids array<int>" if with_ids else ""))
     return (rows.join(F.broadcast(starts), "shard")
                 .withColumn("start", F.col("start") + F.col("before")).drop("shard", "before"))
 

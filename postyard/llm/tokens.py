@@ -2,24 +2,29 @@
 
 The vocabularies used here drop white space and never merge across it, so a text's ids
 are the ids of its space-separated words in a row. Words repeat far more often than
-texts, so each Python worker keeps the ids of the words it has met and sends only new
-ones to the tokenizer."""
+texts, so each Python worker keeps the ids of the words it has met. A new word is split
+as the vocabulary splits it, and only parts never met before go to the tokenizer."""
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import regex
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
-# Words kept per worker process: about 250 bytes each. Words met later are encoded
-# again each time, which costs time but no memory.
+# Words and parts kept per worker process: about 250 bytes each. Words met later are
+# encoded again each time, which costs time but no memory.
 MAX_WORDS = 500_000
 _SEPARATOR = "\x01"
 _WORDS_PER_CALL = 200
 _TEXTS_AT_ONCE = 200
+# Letters, digits and signs of Latin-1 and Cyrillic: composing changes none of them, and
+# lower-casing gives one letter for one. Words of other characters are not split.
+_PLAIN = regex.compile(r"[!-~\u00A1-\u00FF\u0400-\u0482]+")
 _loaded: dict[str, "WordTokenizer"] = {}
 
 
@@ -35,6 +40,10 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        rules = json.loads(self._tokenizer.to_str())
+        split = rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self._parts_of = regex.compile(split).findall
+        self._names = [token["content"] for token in rules["added_tokens"]]
         self.vocabulary_size = self._tokenizer.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
         self._separator = self._encode([_SEPARATOR])[0]
@@ -71,13 +80,21 @@ class WordTokenizer:
             yield from self._encode_words([(t or "").replace("\n", " ").split(" ")
                                            for t in texts[start:start + _TEXTS_AT_ONCE]])
 
+    def _split(self, word: str) -> list[str]:
+        """Parts whose ids in a row are the ids of ``word``."""
+        if _PLAIN.fullmatch(word) and not any(name in word for name in self._names):
+            return self._parts_of(word.lower())
+        return [word]
+
     def _encode_words(self, split: list[list[str]]) -> Iterator[np.ndarray]:
-        new = list({w for words in split for w in words if w not in self._words})
-        extra = self._ids_of(new) if new else {}
-        if len(self._words) + len(extra) <= MAX_WORDS:
-            self._words.update(extra)
-            extra = {}
         known = self._words
+        new = {w: self._split(w) for w in {w for words in split for w in words if w not in known}}
+        extra = self._ids_of(list({p for parts in new.values() for p in parts if p not in known}))
+        for word, parts in new.items():
+            extra[word] = b"".join([known[p] if p in known else extra[p] for p in parts])
+        if len(known) + len(extra) <= MAX_WORDS:
+            known.update(extra)
+            extra = {}
         for words in split:
             ids = b"".join([known[w] if w in known else extra[w] for w in words] if extra
                            else [known[w] for w in words])
