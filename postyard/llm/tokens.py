@@ -1,9 +1,9 @@
 """Token ids of whole texts, with a vocabulary file of the ``tokenizers`` library.
 
-The vocabularies used here drop white space and never merge across it, so a text's ids
-are the ids of its space-separated words in a row. Words repeat far more often than
-texts, so each Python worker keeps the ids of the words it has met. A new word is split
-as the vocabulary splits it, and only parts never met before go to the tokenizer."""
+The vocabularies used here split texts by a pattern, drop white space and never merge
+across the parts, so a text's ids are the ids of its words in a row, and a word's those of
+its parts. Words repeat far more often than texts, and parts more than words: each Python
+worker keeps the ids of both, and sends only parts never met before to the tokenizer."""
 
 from __future__ import annotations
 
@@ -16,15 +16,16 @@ import regex
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
-# Words and parts kept per worker process: about 250 bytes each. Words met later are
-# encoded again each time, which costs time but no memory.
-MAX_WORDS = 500_000
+# Words and parts kept per worker process: about 250 bytes each. Those met later are worked
+# out again each time, which costs time but no memory.
+MAX_WORDS, MAX_PARTS = 200_000, 300_000
 _SEPARATOR = "\x01"
-_WORDS_PER_CALL = 200
+_PARTS_PER_CALL = 200
 _TEXTS_AT_ONCE = 200
-# Letters, digits and signs of Latin-1 and Cyrillic: composing changes none of them, and
-# lower-casing gives one letter for one. Words of other characters are not split.
-_PLAIN = regex.compile(r"[!-~\u00A1-\u00FF\u0400-\u0482]+")
+# Characters that composing leaves as they are and that lower-casing turns into one other
+# at most: Latin-1, Cyrillic, Chinese, punctuation and pictures. Words with other
+# characters are left for the tokenizer to split.
+_PLAIN = regex.compile(r"[ -~\u00A1-\u00FF\u0400-\u0482\u2010-\u2027\u3001-\u3020\u4E00-\u9FFF\U0001F300-\U0001F6FF]*+")
 _loaded: dict[str, "WordTokenizer"] = {}
 
 
@@ -33,6 +34,14 @@ def vocabulary_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)
 
 
+def _with(kept: dict[str, bytes], new: dict[str, bytes], most: int) -> dict[str, bytes]:
+    """``kept`` and ``new`` together; ``kept`` itself grows only to ``most`` entries."""
+    if len(kept) + len(new) > most:
+        return kept | new
+    kept.update(new)
+    return kept
+
+
 class WordTokenizer:
     """Encodes texts word by word through a cache."""
 
@@ -48,6 +57,7 @@ class WordTokenizer:
         self.dtype = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
         self._separator = self._encode([_SEPARATOR])[0]
         self._words: dict[str, bytes] = {}
+        self._parts: dict[str, bytes] = {}
 
     @classmethod
     def load(cls, path: str) -> "WordTokenizer":
@@ -61,41 +71,33 @@ class WordTokenizer:
         return [np.array(e.ids, dtype=self.dtype)
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _ids_of(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of each word; many words share a call, told apart by a separator word."""
-        alone = [w for w in words if _SEPARATOR in w]
-        found = {w: ids.tobytes() for w, ids in zip(alone, self._encode(alone))}
-        rest = [w for w in words if _SEPARATOR not in w]
-        groups = [rest[i:i + _WORDS_PER_CALL] for i in range(0, len(rest), _WORDS_PER_CALL)]
+    def _ids_of(self, parts: list[str]) -> dict[str, bytes]:
+        """Ids of each part; many parts share a call, told apart by a separator."""
+        alone = [p for p in parts if _SEPARATOR in p]
+        found = {p: ids.tobytes() for p, ids in zip(alone, self._encode(alone))}
+        rest = [p for p in parts if _SEPARATOR not in p]
+        groups = [rest[i:i + _PARTS_PER_CALL] for i in range(0, len(rest), _PARTS_PER_CALL)]
         for group, ids in zip(groups, self._encode([f" {_SEPARATOR} ".join(g) for g in groups])):
             cuts = np.flatnonzero(ids == self._separator[0])
-            for word, start, end in zip(group, [0, *(cuts + 1)], [*cuts, len(ids)]):
-                found[word] = ids[start:end].tobytes()
+            for part, start, end in zip(group, [0, *(cuts + 1)], [*cuts, len(ids)]):
+                found[part] = ids[start:end].tobytes()
         return found
 
+    def _split(self, words: list[str]) -> list[list[str]]:
+        """For each word, parts whose ids in a row are the ids of the word."""
+        together = " ".join(words)
+        if _PLAIN.fullmatch(together) and not any(name in together for name in self._names):
+            return [self._parts_of(word.lower()) for word in words]
+        return [words] if len(words) == 1 else [self._split([word])[0] for word in words]
+
     def encode(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         """Ids of each text, in order; None counts as the empty text."""
         texts = list(texts)
         for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            yield from self._encode_words([(t or "").replace("\n", " ").split(" ")
-                                           for t in texts[start:start + _TEXTS_AT_ONCE]])
-
-    def _split(self, word: str) -> list[str]:
-        """Parts whose ids in a row are the ids of ``word``."""
-        if _PLAIN.fullmatch(word) and not any(name in word for name in self._names):
-            return self._parts_of(word.lower())
-        return [word]
-
-    def _encode_words(self, split: list[list[str]]) -> Iterator[np.ndarray]:
-        known = self._words
-        new = {w: self._split(w) for w in {w for words in split for w in words if w not in known}}
-        extra = self._ids_of(list({p for parts in new.values() for p in parts if p not in known}))
-        for word, parts in new.items():
-            extra[word] = b"".join([known[p] if p in known else extra[p] for p in parts])
-        if len(known) + len(extra) <= MAX_WORDS:
-            known.update(extra)
-            extra = {}
-        for words in split:
-            ids = b"".join([known[w] if w in known else extra[w] for w in words] if extra
-                           else [known[w] for w in words])
-            yield np.frombuffer(ids, dtype=self.dtype)
+            split = [(t or "").replace("\n", " ").split(" ") for t in texts[start:start + _TEXTS_AT_ONCE]]
+            new = list(set().union(*split).difference(self._words))
+            parts = self._split(new)
+            of_part = _with(self._parts, self._ids_of(list(set().union(*parts).difference(self._parts))), MAX_PARTS)
+            of_word = _with(self._words, {w: b"".join(map(of_part.__getitem__, p)) for w, p in zip(new, parts)}, MAX_WORDS)
+            for words in split:
+                yield np.frombuffer(b"".join(map(of_word.__getitem__, words)), dtype=self.dtype)
