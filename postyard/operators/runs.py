@@ -4,12 +4,14 @@ job id or type; nothing is done one row at a time."""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postyard.functions import json as J
 from postyard.functions.times import seconds_between
-from postyard.operators.ranking import rank_within
+from postyard.operators.ranking import global_rank, rank_within
 
 JOB_COLUMNS = ("id", "uuid", "created_at", "updated_at", "status", "type", "details")
 
@@ -115,16 +117,39 @@ def job_saturation(jobs: DataFrame, default_limit: int = DEFAULT_SATURATION_LIMI
                       .alias("saturated"))
 
 
-def pending_within_capacity(jobs: DataFrame) -> DataFrame:
-    """Per non-NULL type with spare capacity, its lowest-id pending rows, up to capacity.
-    Ranks come from one range-partitioned rank over all pending rows, so a type that
-    holds most of them never lands whole in one task."""
+def startable(jobs: DataFrame) -> DataFrame:
+    """Per non-NULL type with spare capacity, its lowest-id pending rows, up to capacity,
+    with their ``rank``. Ranks come from one range-partitioned rank over all pending rows,
+    so a type that holds most of them never lands whole in one task."""
     caps = (job_capacity(jobs).where(F.col("type").isNotNull() & (F.col("capacity") > 0))
                               .select("type", "capacity"))
-    pending = (jobs.where((F.col("status") == "pending") & F.col("type").isNotNull())
-                   .select("id", "type", "details"))
-    picked = rank_within(pending, "type", "id", "rank").join(caps, "type").where(F.col("rank") <= F.col("capacity"))
-    return picked.select("id", "type", "details", F.col("rank").cast("int").alias("rank"))
+    pending = jobs.where((F.col("status") == "pending") & F.col("type").isNotNull())
+    return rank_within(pending, "type", "id", "rank").join(caps, "type").where(
+        F.col("rank") <= F.col("capacity")).drop("capacity")
+
+
+def pending_within_capacity(jobs: DataFrame) -> DataFrame:
+    """The pending runs that may start now, with their place in the queue of their type."""
+    return startable(jobs.select("id", "type", "status", "details")).select(
+        "id", "type", "details", F.col("rank").cast("int").alias("rank"))
+
+
+def claims(jobs: DataFrame, clock) -> DataFrame:
+    """The runs that may start now, as running since ``clock``."""
+    return taken(startable(jobs), "running", clock)
+
+
+def taken(jobs: DataFrame, status: str, clock) -> DataFrame:
+    """``jobs`` with ``status``, set by this library at ``clock``."""
+    at = F.lit(clock).cast("timestamp")
+    return jobs.withColumns({"status": F.lit(status), "updated_at": at, "set_at": at})
+
+
+def stuck_runs(jobs: DataFrame, hours: float = 24.0) -> DataFrame:
+    """Running rows last updated more than ``hours`` before the newest update."""
+    newest = jobs.agg(F.max("updated_at")).first()[0]
+    idle = seconds_between(F.lit(newest).cast("timestamp"), F.col("updated_at"))
+    return jobs.where((F.col("status") == "running") & (idle > F.lit(hours * 3600)))
 
 
 def _json_string(text: Column) -> Column:
@@ -133,29 +158,36 @@ def _json_string(text: Column) -> Column:
     return quoted.substr(F.lit(2), F.length(quoted) - 2)
 
 
-def payload_with_id(details: Column, job_id: Column) -> Column:
-    """The payload as a compact JSON object with key ``id`` set to ``job_id``: an
-    existing ``id`` keeps its position, otherwise it is appended; other keys keep
-    their order and nested values their text. ``{"id":<id>}`` when the payload is
-    NULL or not a JSON object."""
+def with_member(details: Column, key: str, value: Column) -> Column:
+    """The payload as a compact JSON object with ``key`` set to ``value`` (JSON text): an
+    existing key keeps its place, otherwise it comes last. Other keys keep their order and
+    their values the way they are written, so long numbers stay exact. A payload that is
+    NULL or no JSON object counts as an empty one."""
     as_text = F.from_json(details, "map<string,string>")
-    as_variant = F.from_json(details, "map<string,variant>")
-    id_text = job_id.cast("string")
+    kinds = F.from_json(details, "map<string,variant>")
 
     def member(k: Column) -> Column:
-        kind = F.schema_of_variant(F.element_at(as_variant, k))
-        raw = F.when(kind.startswith("OBJECT<") | kind.startswith("ARRAY<"),
-                     F.element_at(as_text, k)).otherwise(F.to_json(F.element_at(as_variant, k)))
-        value = F.when(k == F.lit("id"), id_text).otherwise(raw)
-        return F.concat(_json_string(k), F.lit(":"), value)
+        text, kind = F.element_at(as_text, k), F.schema_of_variant(F.element_at(kinds, k))
+        old = F.when(text.isNull(), "null").when(kind == "STRING", _json_string(text)).otherwise(J.compact_json(text))
+        return F.concat(_json_string(k), F.lit(":"), F.when(k == F.lit(key), value).otherwise(old))
 
     keys = F.map_keys(as_text)
+    new = F.concat(F.lit(f"{json.dumps(key)}:"), value)
     members = F.transform(keys, member)
-    members = F.when(F.array_contains(keys, "id"), members).otherwise(
-        F.array_append(members, F.concat(F.lit('"id":'), id_text)))
+    members = F.when(F.array_contains(keys, key), members).otherwise(F.array_append(members, new))
     body = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
     return F.when(J.is_json_object(details) & as_text.isNotNull(), body).otherwise(
-        F.concat(F.lit('{"id":'), id_text, F.lit("}")))
+        F.concat(F.lit("{"), new, F.lit("}")))
+
+
+def payload_with_id(details: Column, job_id: Column) -> Column:
+    """What a runner gets: the payload with ``id`` set to the run's id."""
+    return with_member(details, "id", job_id.cast("string"))
+
+
+def payload_with_error(payload: Column, message: Column) -> Column:
+    """The payload of a failed run: ``error`` says why."""
+    return with_member(payload, "error", _json_string(message))
 
 
 def latest_success(jobs: DataFrame) -> DataFrame:
@@ -237,6 +269,13 @@ def fold_changes(changes: DataFrame) -> DataFrame:
         F.max(F.when(has_status | has_details, F.col("seq"))).alias("_touched_seq"))
 
 
+def changes_since(jobs: DataFrame, changes: DataFrame) -> DataFrame:
+    """``changes`` without those reported before a run was last set by this library."""
+    known = jobs.where(F.col("set_at").isNotNull()).select("id", "set_at")
+    return changes.join(known, "id", "left").where(
+        F.col("set_at").isNull() | (F.col("changed_at") > F.col("set_at"))).drop("set_at")
+
+
 def apply_status_updates(jobs: DataFrame, changes: DataFrame) -> DataFrame:
     """Last non-NULL status per job wins; ``updated_at`` takes its time; the payload stays."""
     folded = fold_changes(changes).select("id", "_status", "_status_at")
@@ -245,7 +284,7 @@ def apply_status_updates(jobs: DataFrame, changes: DataFrame) -> DataFrame:
         "id", "uuid", "created_at",
         F.coalesce(F.col("_status_at"), F.col("updated_at")).alias("updated_at"),
         F.coalesce(F.col("_status"), F.col("status")).alias("status"),
-        "type", "details")
+        "type", "details", *[c for c in jobs.columns if c not in JOB_COLUMNS])
 
 
 def apply_job_updates(jobs: DataFrame, changes: DataFrame) -> DataFrame:
@@ -273,17 +312,17 @@ def new_job_uuid(job_id: Column, clock: Column) -> Column:
     return F.md5(F.concat_ws(":", F.lit("job"), job_id.cast("string"), clock.cast("string")))
 
 
-def insert_jobs(jobs: DataFrame, requests: DataFrame, order: list[str], clock) -> DataFrame:
-    """Append ``requests`` (status, type, details) with ids following the largest
-    existing id in ``order``; uuid and timestamps filled in. Returns the whole history."""
-    from postyard.operators.ranking import global_rank
-
+def new_jobs(jobs: DataFrame, requests: DataFrame, order: list[str], clock) -> DataFrame:
+    """``requests`` (status, type, details) as runs whose ids follow the largest one of
+    ``jobs`` in ``order``; uuid and timestamps are filled in."""
     base = jobs.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     ranked = global_rank(requests, order, "rank")
     clock_col = F.lit(clock).cast("timestamp")
-    new = ranked.select(
-        (F.lit(base).cast("bigint") + F.col("rank")).alias("id"),
-        new_job_uuid(F.lit(base).cast("bigint") + F.col("rank"), clock_col).alias("uuid"),
-        clock_col.alias("created_at"), clock_col.alias("updated_at"),
-        "status", "type", "details")
-    return jobs.unionByName(new, allowMissingColumns=True)
+    job_id = F.lit(base).cast("bigint") + F.col("rank")
+    return ranked.select(job_id.alias("id"), new_job_uuid(job_id, clock_col).alias("uuid"),
+                         clock_col.alias("created_at"), clock_col.alias("updated_at"), "status", "type", "details")
+
+
+def insert_jobs(jobs: DataFrame, requests: DataFrame, order: list[str], clock) -> DataFrame:
+    """``jobs`` with the new runs that ``requests`` ask for."""
+    return jobs.unionByName(new_jobs(jobs, requests, order, clock), allowMissingColumns=True)

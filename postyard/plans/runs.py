@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from postyard.operators import runs as R
 from postyard.plans import sqlparts as S
 from postyard.session import output_root
-from postyard.sinks.files import write_and_read
+from postyard.sinks.runlog import RunHistory, run_history
 from postyard.sources.tables import read_table
 
 JOB_COLS = "id, uuid, created_at, updated_at, status, type, details"
@@ -141,14 +142,22 @@ STALE_RUNNING_JOBS_SQL = """SELECT id, type, created_at, updated_at, idle_hours
 WHERE status = 'running' AND idle_hours > 24"""
 
 
-def _history_out(spark: SparkSession, out_dir: str | None) -> str:
-    return f"{(out_dir or output_root(spark)).rstrip('/')}/run_history"
+def _history(spark: SparkSession, base: str, out_dir: str | None) -> RunHistory:
+    return run_history(spark, base, (out_dir or output_root(spark)).rstrip("/"), shared=bool(out_dir))
+
+
+def _updated(spark: SparkSession, base: str, out_dir: str | None,
+             apply: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """The run history after its change log, recorded whole. Changes reported before a run
+    was claimed or closed by a job of this library are out of date."""
+    changes = read_table(spark, base, "job_changes")
+    updated = _history(spark, base, out_dir).record(lambda jobs: apply(jobs, R.changes_since(jobs, changes)), whole=True)
+    return updated.select(*R.JOB_COLUMNS)
 
 
 def apply_status_updates(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """The run history after its status change log, written as a new version."""
-    updated = R.apply_status_updates(_jobs(spark, base), read_table(spark, base, "job_changes"))
-    return write_and_read(updated, _history_out(spark, out_dir))
+    """The run history after the status changes of its change log."""
+    return _updated(spark, base, out_dir, R.apply_status_updates)
 
 
 APPLY_STATUS_UPDATES_SQL = """WITH w AS (SELECT id, arg_max(status, seq) AS st, arg_max(changed_at, seq) AS at
@@ -158,10 +167,8 @@ SELECT j.id, j.uuid, j.created_at, coalesce(w.at, j.updated_at) AS updated_at, c
 
 
 def apply_job_updates(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """The run history merged with its status and payload change log, written as a new
-    version."""
-    merged = R.apply_job_updates(_jobs(spark, base), read_table(spark, base, "job_changes"))
-    return write_and_read(merged, _history_out(spark, out_dir))
+    """The run history after the status and payload changes of its change log."""
+    return _updated(spark, base, out_dir, R.apply_job_updates)
 
 
 APPLY_JOB_UPDATES_SQL = """WITH s AS (SELECT id, arg_max(status, seq) AS st FROM job_changes WHERE status IS NOT NULL GROUP BY id),
@@ -176,10 +183,10 @@ def insert_requests(spark: SparkSession, base: str, requests: DataFrame, order:
                     clock=None, out_dir: str | None = None) -> DataFrame:
     """The run history plus ``requests`` (status, type, details): ids follow the largest
     existing id in ``order``, each gets a fresh uuid, and both timestamps are the clock
-    (default: one second after the newest run). Written as a new version of the
-    history, never over the table read."""
-    jobs = _jobs(spark, base)
+    (default: one second after the newest run). Only the new rows are written."""
+    history = _history(spark, base, out_dir)
     if clock is None:
-        newest = jobs.agg(F.max("created_at")).first()[0]
+        newest = history.current().agg(F.max("created_at")).first()[0]
         clock = None if newest is None else newest + timedelta(seconds=1)
-    return write_and_read(R.insert_jobs(jobs, requests, order, clock), _history_out(spark, out_dir))
+    history.record(lambda jobs: R.new_jobs(jobs, requests, order, clock))
+    return history.current().select(*R.JOB_COLUMNS)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Folders in ``path`` whose names start with ``prefix``, sorted by name."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+    return [f"{path.rstrip('/')}/{name}" for name in names if name.startswith(prefix)]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.create(p).close()
+
+
+def publish(spark: SparkSession, draft: str, target: str) -> bool:
+    """Give the folder ``draft`` the name ``target``; False when that name is taken."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    source, goal = hadoop.Path(draft), hadoop.Path(target)
+    context = hadoop.FileContext.getFileContext(source.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(source, goal, spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
+    except Py4JJavaError as error:
+        if path_exists(spark, target) and path_exists(spark, draft):
+            return False
+        raise error
+    return True
+
+
 def has_table(spark: SparkSession, path: str) -> bool:
     """A committed Parquet table lives at ``path`` (Spark wrote its success marker)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
@@ -54,13 +83,8 @@ def new_version_path(table_dir: str) -> str:
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """Newest committed version folder of a versioned table, None when there is none."""
-    if not path_exists(spark, table_dir):
-        return None
-    fs, p = _fs(spark, table_dir)
-    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-    for name in reversed(names):
-        candidate = f"{table_dir.rstrip('/')}/{name}"
-        if name.startswith("v") and has_table(spark, candidate):
+    for candidate in reversed(folders(spark, table_dir, "v")):
+        if has_table(spark, candidate):
             return candidate
     return None
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postyard.plans import handles, jobs, tags
 from postyard.sinks import files
+from postyard.sinks.runlog import run_history
 from postyard.sources.tables import read_table
 from postyard.streaming import job_changes_stream as jcs
 from postyard.streaming import posts_stream as ps
@@ -123,14 +124,13 @@ def test_dispatch_claims_jobs_once(spark, scratch):
     base = fresh(scratch, "dispatch-input")
     capacity_jobs(spark).write.parquet(f"{base}/jobs.parquet")
     out = fresh(scratch, "dispatch")
-    history = f"{out}/history"
     clock = dt.datetime(2030, 1, 1)
     handed = {}
 
     def runner(payloads, queue):
         handed.setdefault(queue.rsplit("/", 1)[-1], []).extend(r["id"] for r in payloads.collect())
 
-    first = jobs.dispatch_pending_jobs(spark, base, clock=clock, history_dir=history, out_dir=out,
+    first = jobs.dispatch_pending_jobs(spark, base, clock=clock, out_dir=out,
                                        runners={"spare": runner})
     first_ids = {r["id"] for r in first.collect()}
     assert len(first_ids) == 2 + 10 + 1
@@ -138,10 +138,10 @@ def test_dispatch_claims_jobs_once(spark, scratch):
     queued = spark.read.json(glob.glob(f"{out}/dispatch/*_queue/default")[0])
     assert sorted(r["id"] for r in queued.collect()) == sorted(first_ids - {4, 5})
     assert all(json.loads(r["payload"])["id"] == r["id"] for r in queued.collect())
-    claimed = files.read_current(spark, history)
+    claimed = run_history(spark, base, out, shared=True).current()
     states = {r["id"]: (r["status"], r["updated_at"]) for r in claimed.collect()}
     assert all(states[i] == ("running", clock) for i in first_ids)
-    second = jobs.dispatch_pending_jobs(spark, base, clock=clock, history_dir=history, out_dir=out)
+    second = jobs.dispatch_pending_jobs(spark, base, clock=clock, out_dir=out)
     assert not ({r["id"] for r in second.collect()} & first_ids)
 
 
