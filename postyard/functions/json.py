@@ -62,6 +62,13 @@ def json_int(variant: Column, key: str, sql_type: str = "bigint") -> Column:
                   F.try_variant_get(variant, f"$.{key}", sql_type))
 
 
+def json_whole(variant: Column, key: str) -> Column:
+    """Value at ``key`` when it is a JSON integer of up to 38 digits, as DECIMAL(38,0)."""
+    kind = F.schema_of_variant(_field(variant, key))
+    beyond_bigint = kind.rlike(r"^DECIMAL\((19|[23][0-9]),0\)$")
+    return F.when(kind.isin(*_INTEGER_TYPES) | beyond_bigint, F.try_variant_get(variant, f"$.{key}", "decimal(38,0)"))
+
+
 def json_text(variant: Column, key: str) -> Column:
     """Value at ``key`` when it is a JSON string, else NULL."""
     value = _field(variant, key)

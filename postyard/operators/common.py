@@ -34,9 +34,10 @@ def _bucket(key: Column, width: int) -> Column:
 
 
 def asof_previous(left: DataFrame, left_key: str, right: DataFrame, right_key: str,
-                  value: str, out: str, bucket_width: int = 1 << 14) -> DataFrame:
+                  value: str, out: str, bucket_width: int = 1 << 14, inclusive: bool = False) -> DataFrame:
     """For every ``left`` row, the ``value`` of the ``right`` row with the greatest key
-    strictly below the left key (NULL if none); right rows with NULL value are skipped.
+    strictly below the left key, or at most equal to it if ``inclusive`` (NULL if none);
+    right rows with NULL value are skipped.
 
     Exact and distributed: keys are cut into buckets of ``bucket_width``. Inside a
     bucket a window carries the last value forward; what a bucket inherits from earlier
@@ -57,15 +58,16 @@ def asof_previous(left: DataFrame, left_key: str, right: DataFrame, right_key: s
                  Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)))
                     .select("_b", "_carry"))
 
-    # Left rows sort before right rows with an equal key, so the frame ending just
-    # before a left row only holds right rows with strictly smaller keys.
-    events = (l.withColumn("_side", F.lit(0))
+    # Left rows sort before right rows with an equal key (behind them if inclusive), so the
+    # frame ending just before a left row holds the right rows that count.
+    side = 2 if inclusive else 0
+    events = (l.withColumn("_side", F.lit(side))
                .unionByName(r.withColumn("_side", F.lit(1)), allowMissingColumns=True)
                .withColumn("_b", _bucket(F.col("_k"), bucket_width)))
     w = (Window.partitionBy("_b").orderBy("_k", "_side")
                .rowsBetween(Window.unboundedPreceding, -1))
     within = (events.withColumn("_prev", F.last("_v", ignorenulls=True).over(w))
-                    .where(F.col("_side") == 0))
+                    .where(F.col("_side") == side))
     # The carry table has one row per non-empty bucket; it is left to AQE, which
     # broadcasts it once it has measured it as small.
     joined = within.join(carry, "_b", "left")

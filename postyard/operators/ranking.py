@@ -64,3 +64,18 @@ def greatest_before(df: DataFrame, order: list[str], value: str, out: str) -> Da
     within = F.max(value).over(Window.partitionBy("_pid").orderBy(*order).rowsBetween(*earlier))
     return (placed.withColumn(out, within).join(F.broadcast(tops), "_pid")
                   .withColumn(out, F.greatest(out, "_inherited")).drop("_pid", "_inherited"))
+
+
+def running_total(df: DataFrame, group: str, order: str, value: str, out: str) -> DataFrame:
+    """Add ``out``, the sum of ``value`` over the rows of the same ``group`` (NULL is one) up to
+    this one in ``order``. Each task adds up its own range of rows, so a group that holds most
+    of them is shared by many; what a range inherits comes from a row per task and group."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = cut_lineage(df.repartitionByRange(n, group, order).withColumn("_pid", F.spark_partition_id()))
+    earlier = Window.partitionBy("_group").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy("_pid", F.col(group).alias("_group")).agg(F.sum(value).alias("_sum")).select(
+        F.col("_pid").alias("_part"), "_group", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_inherited"))
+    within = F.sum(value).over(Window.partitionBy("_pid", group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    return (placed.withColumn(out, within)
+                  .join(sums, (F.col("_pid") == F.col("_part")) & F.col(group).eqNullSafe(F.col("_group")))
+                  .withColumn(out, F.col(out) + F.col("_inherited")).drop("_pid", "_part", "_group", "_inherited"))

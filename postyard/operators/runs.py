@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postyard.functions import json as J
 from postyard.functions.times import seconds_between
-from postyard.operators.ranking import global_rank, rank_within
+from postyard.operators.ranking import global_rank, rank_within, running_total
 
 JOB_COLUMNS = ("id", "uuid", "created_at", "updated_at", "status", "type", "details")
 
@@ -240,6 +240,24 @@ def run_duration_stats(jobs: DataFrame) -> DataFrame:
                      F.avg(secs).alias("avg_s"), F.max(secs).alias("max_s")))
 
 
+def concurrent_runs(jobs: DataFrame) -> DataFrame:
+    """Per type, the most runs ever open at once and the first moment at which they were.
+
+    Finished runs were open from their creation up to their last update, running ones are open
+    still. Starts and ends at one moment are added up first, so a run that ends as another
+    starts does not overlap it, and then summed up in order of time."""
+    still_open = F.col("status") == "running"
+    closed = F.col("status").isin("success", "failed") & (F.col("updated_at") > F.col("created_at"))
+    started = F.struct(F.col("created_at").alias("at"), F.lit(1).alias("change"))
+    ended = F.struct(F.col("updated_at").alias("at"), F.lit(-1).alias("change"))
+    changes = jobs.where(still_open | closed).select(
+        "type", F.inline(F.when(still_open, F.array(started)).otherwise(F.array(started, ended))))
+    moments = changes.groupBy("type", "at").agg(F.sum("change").alias("change"))
+    opened = running_total(moments, "type", "at", "change", "open")
+    return opened.groupBy("type").agg(F.max("open").alias("max_open"),
+                                      F.min_by("at", F.struct(-F.col("open"), "at")).alias("first_at"))
+
+
 def stale_running_jobs(jobs: DataFrame, hours: float = 24.0) -> DataFrame:
     """Running rows not updated for more than ``hours`` before the newest update."""
     # Read once on the driver; NULL for an empty history, which leaves no row idle.

@@ -193,3 +193,77 @@ SELECT author_id, count(*) AS posts, count(*) FILTER (WHERE {S.any_term()}) AS t
   count(DISTINCT lang) AS langs, min({S.iso_utc('created_at')}) AS first_at, max({S.iso_utc('created_at')}) AS last_at
 FROM posts GROUP BY author_id
 """
+
+
+# Hours before an hour that say what is usual for a term.
+BURST_WINDOW = 168
+
+
+def term_bursts(spark: SparkSession, base: str) -> DataFrame:
+    """Hours in which a term was posted more often than the mean of the 168 hours before plus
+    three standard deviations. A term's first 168 hours have nothing to compare with.
+
+    Silent hours add nothing to a sum, so none need filling in: the windows run over the hours
+    that have posts, and sums are divided by 168. The test is written in whole numbers."""
+    posts = _posts(spark, base, _hour(), _terms())
+    hourly = _post_terms(posts.where("hour is not null")).groupBy("term", "hour").agg(F.count(F.lit(1)).alias("posts"))
+    seconds = F.unix_seconds("hour")
+    before = Window.partitionBy("term").orderBy(seconds).rangeBetween(-BURST_WINDOW * 3600, -3600)
+    exact = F.col("posts").cast("decimal(18,0)")
+    seen = hourly.withColumns({
+        "total": F.coalesce(F.sum("posts").over(before), F.lit(0)),
+        "squares": F.coalesce(F.sum(exact * exact).over(before), F.lit(0)),
+        "since": F.min(seconds).over(Window.partitionBy("term"))})
+    above = (F.col("posts") * BURST_WINDOW - F.col("total")).cast("decimal(18,0)")
+    total = F.col("total").cast("decimal(18,0)")
+    burst = (above > 0) & (above * above > (F.col("squares") * BURST_WINDOW - total * total) * 9)
+    return seen.where(burst & (seconds >= F.col("since") + BURST_WINDOW * 3600)).select(
+        "term", "hour", "posts", (F.col("total") / BURST_WINDOW).alias("week_avg"))
+
+
+def _hour() -> Column:
+    return F.date_trunc("hour", parse_iso_utc(F.col("created_at"))).alias("hour")
+
+
+TERM_BURSTS_SQL = f"""
+WITH {POSTS_SQL},
+hits AS (SELECT date_trunc('hour', {S.iso_utc('created_at')}) AS hour, unnest({S.matched_terms()}) AS term FROM posts),
+hourly AS (SELECT term, hour, count(*) AS n FROM hits WHERE hour IS NOT NULL GROUP BY ALL),
+filled AS (SELECT term, hour, coalesce(n, 0) AS n FROM (SELECT term, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour
+  FROM hourly GROUP BY term) LEFT JOIN hourly USING (term, hour)),
+seen AS (SELECT *, avg(n) OVER week AS week_avg, stddev_pop(n) OVER week AS spread, row_number() OVER (PARTITION BY term ORDER BY hour) AS i
+  FROM filled WINDOW week AS (PARTITION BY term ORDER BY hour ROWS BETWEEN 168 PRECEDING AND 1 PRECEDING))
+SELECT term, hour, n AS posts, week_avg FROM seen WHERE i > 168 AND n > week_avg + 3 * spread
+"""
+
+# A pause of this length ends an author's session.
+SESSION_GAP_MINUTES = 30
+
+
+def author_sessions(spark: SparkSession, base: str, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Each author's posts in sessions: a post less than ``gap_minutes`` after the one before
+    belongs to the same session.
+
+    Posts within one stretch of ``gap_minutes`` always share a session, so they are counted per
+    stretch first, before any shuffle. Sessions are then joined up from these counts, of which
+    an author has at most 48 a day, however many posts there are."""
+    posts = _posts(spark, base, "author_id", parse_iso_utc(F.col("created_at")).alias("at")).where("at is not null")
+    gap = gap_minutes * 60 * 1_000_000
+    stretches = posts.groupBy("author_id", F.floor(F.unix_micros("at") / gap).alias("stretch")).agg(
+        F.min("at").alias("started_at"), F.max("at").alias("ended_at"), F.count(F.lit(1)).alias("posts"))
+    in_order = Window.partitionBy("author_id").orderBy("stretch")
+    pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
+    numbered = stretches.withColumn("starts", F.coalesce((pause >= gap).cast("int"), F.lit(1))).withColumn(
+        "session", F.sum("starts").over(in_order))
+    return numbered.groupBy("author_id", "session").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("posts").alias("posts")).drop("session")
+
+
+AUTHOR_SESSIONS_SQL = f"""
+WITH {POSTS_SQL},
+timed AS (SELECT id, author_id, {S.iso_utc('created_at')} AS ts FROM posts WHERE {S.iso_utc('created_at')} IS NOT NULL),
+marked AS (SELECT *, coalesce(ts - lag(ts) OVER own >= INTERVAL 30 MINUTE, true)::INTEGER AS starts FROM timed
+  WINDOW own AS (PARTITION BY author_id ORDER BY ts, id)),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY author_id ORDER BY ts, id) AS session FROM marked)
+SELECT author_id, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS posts FROM numbered GROUP BY author_id, session
+"""

@@ -10,9 +10,10 @@ from postyard.functions.ids import digit_id
 from postyard.functions.text import ascii_lower
 from postyard.operators import profiles as PR
 from postyard.operators.common import pick_per_key
+from postyard.operators.components import connected_components
 from postyard.operators.handles import classify_handles
 from postyard.plans import sqlparts as S
-from postyard.session import new_run_id, output_root
+from postyard.session import cut_lineage, new_run_id, output_root
 from postyard.sinks import files
 from postyard.sources.tables import read_table
 
@@ -72,3 +73,37 @@ SELECT p.id AS profile_id, (row_number() OVER w)::INTEGER AS version, p.username
   p.public_metrics, requested_at AS valid_from, lead(requested_at) OVER w AS valid_to
 FROM v WINDOW w AS (PARTITION BY p.id ORDER BY requested_at, reply_id, pos)
 """
+
+
+def owner_clusters(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Addresses that lead to the same owner: all that a chain of shared accounts joins, each
+    cluster named after its smallest address, written as a new version of
+    ``<out>/owner_clusters``. An account is an accepted handle in lower case; addresses are
+    compared whatever their letter case."""
+    given = [read_table(spark, base, name).select("address", "handle") for name in ("owner_claims", "handle_sources")]
+    claims = classify_handles(given[0].unionByName(given[1])).where("address is not null and lookup_key is not null")
+    # Addresses sort before accounts, so the smallest member of a cluster is an address.
+    links = claims.select(F.concat(F.lit("0"), ascii_lower(F.col("address"))).alias("a"),
+                          F.concat(F.lit("1"), "lookup_key").alias("b")).distinct()
+    members = cut_lineage(connected_components(links))
+    is_address = F.col("node").startswith("0")
+    sizes = members.groupBy("component").agg(F.count_if(is_address).alias("addresses"), F.count_if(~is_address).alias("accounts"))
+    rows = members.where(is_address).join(sizes, "component").select(
+        F.substring("node", 2, 2 ** 31 - 1).alias("address"), F.substring("component", 2, 2 ** 31 - 1).alias("cluster"),
+        "addresses", "accounts")
+    return files.write_and_read(rows, f"{(out_dir or output_root(spark)).rstrip('/')}/owner_clusters")
+
+
+_CLAIMS = "(SELECT address, handle FROM owner_claims UNION ALL SELECT address, handle FROM handle_sources)"
+
+OWNER_CLUSTERS_SQL = f"""
+WITH RECURSIVE {S.CLASSIFIED.replace('handle_sources', _CLAIMS)},
+claims AS (SELECT DISTINCT lower(address) AS address, lookup_key AS account FROM classified
+  WHERE address IS NOT NULL AND lookup_key IS NOT NULL),
+reach AS (SELECT address AS start, address FROM claims
+  UNION SELECT r.start, b.address FROM reach r JOIN claims a USING (address) JOIN claims b USING (account)),
+clusters AS (SELECT start AS address, min(address COLLATE "binary") AS cluster FROM reach GROUP BY start)
+SELECT k.address, cluster, n.addresses, n.accounts FROM clusters k JOIN
+  (SELECT cluster, count(DISTINCT address) AS addresses, count(DISTINCT account) AS accounts
+   FROM clusters JOIN claims USING (address) GROUP BY cluster) n USING (cluster)
+"""

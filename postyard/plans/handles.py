@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postyard.functions.ids import digit_id
 from postyard.operators import handles as H
 from postyard.operators import profiles as PR
+from postyard.operators.spelling import closest_names
 from postyard.plans import sqlparts as S
 from postyard.session import output_root
 from postyard.sinks import files
@@ -225,3 +226,21 @@ o AS (SELECT handle, coalesce(reason, CASE WHEN lookup_key IN (SELECT lookup_key
   FROM classified)
 SELECT outcome, count(*) AS source_rows, (count(DISTINCT handle) + max(CASE WHEN handle IS NULL THEN 1 ELSE 0 END))::BIGINT AS distinct_handles
 FROM o GROUP BY outcome"""
+
+
+def handle_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """For each name that no lookup found, the known usernames closest to it, if any is within
+    two edits. Names are compared in lower case."""
+    replies = read_table(spark, base, "lookup_replies")
+    known = PR.reply_entries(replies).select(F.lower("username").alias("name")).where("name != ''").distinct()
+    missing = PR.failed_keys(replies).select(F.col("lookup_key").alias("name")).where("name != ''")
+    return closest_names(missing, known)
+
+
+HANDLE_SUGGESTIONS_SQL = f"""
+WITH {S.ENTRIES}, {S.FAILED},
+known AS (SELECT DISTINCT lower(e.username) AS suggestion FROM entries WHERE e.username != ''),
+pairs AS (SELECT lookup_key AS name, suggestion, levenshtein(lookup_key, suggestion)::INTEGER AS distance
+  FROM failed, known WHERE lookup_key != '' AND abs(length(lookup_key) - length(suggestion)) <= 2)
+SELECT * FROM pairs WHERE distance <= 2 QUALIFY distance = min(distance) OVER (PARTITION BY name)
+"""

@@ -1,11 +1,14 @@
-"""How posts refer to each other: reach of single posts and whole reply threads."""
+"""How posts and accounts refer to each other: reach of single posts, whole reply threads and
+the place of each account in the reply graph."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postyard.functions.ids import digit_id
 from postyard.functions.times import parse_iso_utc
+from postyard.operators import graphs
 from postyard.operators.chains import thread_roots
 from postyard.operators.posts import distinct_posts
 from postyard.plans import sqlparts as S
@@ -83,3 +86,22 @@ SELECT root_id, bool_or(steps = 0 AND p.id IS NOT NULL) AS root_landed, count(p.
   count(DISTINCT author_id) AS authors, max(steps) AS max_depth, max(ts) AS last_at
 FROM walk LEFT JOIN p ON p.id = walk.id GROUP BY root_id
 """
+
+
+def _replies(spark: SparkSession, base: str) -> DataFrame:
+    """Each pair of different accounts of which one (replier) answered the other (author)."""
+    posts = _posts(spark, base, digit_id(F.col("in_reply_to_user_id")).alias("author"))
+    return posts.select(digit_id(F.col("author_id")).alias("replier"), "author").where("replier != author").distinct()
+
+
+def author_influence(spark: SparkSession, base: str) -> DataFrame:
+    """Per account in the reply graph: how many accounts answered it, and its influence, to
+    which answers from influential accounts add more."""
+    return graphs.influence(_replies(spark, base)).withColumnRenamed("account", "author_id")
+
+
+def reply_cores(spark: SparkSession, base: str) -> DataFrame:
+    """Per account in the reply graph, how tightly knit its closest circle is: the largest k
+    for which it belongs to a group whose members each exchanged replies with k others of it."""
+    pairs = _replies(spark, base).select(F.least("replier", "author").alias("a"), F.greatest("replier", "author").alias("b"))
+    return graphs.core_numbers(pairs.distinct()).withColumnRenamed("account", "author_id")

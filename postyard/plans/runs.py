@@ -142,6 +142,19 @@ STALE_RUNNING_JOBS_SQL = """SELECT id, type, created_at, updated_at, idle_hours
 WHERE status = 'running' AND idle_hours > 24"""
 
 
+def concurrent_runs(spark: SparkSession, base: str) -> DataFrame:
+    return R.concurrent_runs(_jobs(spark, base))
+
+
+CONCURRENT_RUNS_SQL = """
+WITH spans AS (SELECT type, created_at AS a, CASE WHEN status != 'running' THEN updated_at END AS b FROM jobs
+  WHERE status = 'running' OR (status IN ('success', 'failed') AND updated_at > created_at)),
+moments AS (SELECT DISTINCT type, a AS ts FROM spans),
+counted AS (SELECT m.type, ts, count(*) AS n FROM moments m JOIN spans s
+  ON s.type IS NOT DISTINCT FROM m.type AND a <= ts AND (b IS NULL OR b > ts) GROUP BY ALL)
+SELECT type, max(n) AS max_open, arg_min(ts, (-n, ts)) AS first_at FROM counted GROUP BY type"""
+
+
 def _history(spark: SparkSession, base: str, out_dir: str | None) -> RunHistory:
     return run_history(spark, base, (out_dir or output_root(spark)).rstrip("/"), shared=bool(out_dir))
 

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postyard.functions import json as J
 from postyard.operators import tags as T
+from postyard.operators.ranges import with_covering_ranges
+from postyard.operators.runs import TAGS_JOB_TYPE
+from postyard.plans import sqlparts as S
 from postyard.session import output_root
 from postyard.sinks.files import write_and_read
 from postyard.sources.tables import read_table
@@ -88,3 +92,27 @@ def tag_changes(spark: SparkSession, base: str) -> DataFrame:
     return (both.where(differ)
                 .select("id", F.coalesce(F.col("_new_address"), F.col("_old_address")).alias("address"),
                         "old_tag", "new_tag", change.alias("change")))
+
+
+def tag_refresh_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """For each registered address: how many successful name tag runs had its id in their
+    ``start``-``end`` range, and which of them was updated last."""
+    details = J.parse(F.col("details"))
+    done = read_table(spark, base, "jobs").where((F.col("type") == TAGS_JOB_TYPE) & (F.col("status") == "success"))
+    ends = done.select("id", "updated_at", J.json_whole(details, "start").alias("start"), J.json_whole(details, "end").alias("end"))
+    smallest, largest = F.lit(-2 ** 63), F.lit(2 ** 63 - 1)  # ids lie between these
+    ranges = ends.where((F.col("start") <= largest) & (F.col("end") >= smallest)).select(
+        F.greatest("start", smallest).cast("bigint").alias("first"), F.least("end", largest).cast("bigint").alias("last"),
+        F.struct("updated_at", "id").alias("value"))
+    found = with_covering_ranges(read_table(spark, base, "addresses"), "id", ranges)
+    return found.select("id", "address", F.col("covers").alias("runs"), F.col("top.id").alias("last_run_id"),
+                        F.col("top.updated_at").alias("refreshed_at"))
+
+
+TAG_REFRESH_COVERAGE_SQL = f"""
+WITH runs AS (SELECT id AS run, updated_at, {S.json_int('details', 'start')} AS first, {S.json_int('details', 'end')} AS last
+  FROM jobs WHERE type = 'getTags' AND status = 'success')
+SELECT a.id, any_value(a.address) AS address, count(run) AS runs,
+  arg_max(run, (updated_at, run)) AS last_run_id, max(updated_at) AS refreshed_at
+FROM addresses a LEFT JOIN runs ON a.id BETWEEN first AND last GROUP BY a.id
+"""

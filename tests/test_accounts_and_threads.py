@@ -6,14 +6,13 @@ import datetime as dt
 import tempfile
 
 import pytest
-from pyspark.sql.types import StructType
 
 from postyard.operators.chains import thread_roots
 from postyard.operators.ranking import greatest_before
 from postyard.plans.catch_up import load_responses, posts_catch_up
 from postyard.plans.directory import profile_history
 from postyard.plans.jobs import job_queue_cycle
-from postyard.sources.tables import SCHEMAS
+from tests.conftest import land
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -27,13 +26,6 @@ def out(scratch):
     return tempfile.mkdtemp(prefix="accounts-", dir=scratch)
 
 
-def land(spark, base: str, name: str, rows: list[dict]) -> None:
-    """Add rows to a landed table; fields that are not given are NULL."""
-    columns = StructType.fromDDL(SCHEMAS[name]).fieldNames()
-    spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], SCHEMAS[name]).write.mode("append") \
-        .parquet(f"{base}/{name}.parquet")
-
-
 def test_threads_of_any_depth_and_loops(spark):
     chain = [(f"c{i}", f"c{i - 1}") for i in range(1, 41)]
     loop = [("x", "y"), ("y", "z"), ("z", "x"), ("tail", "x"), ("self", "self")]
