@@ -92,10 +92,14 @@ SELECT row_id, address, handle, lookup_key FROM classified WHERE lookup_key IN (
 
 def review_rows_frame(classified: DataFrame, replies: DataFrame) -> DataFrame:
     """Rejected rows with their reason plus accepted rows whose lookup failed."""
+    return rows_to_review(classified, PR.failed_keys(replies))
+
+
+def rows_to_review(classified: DataFrame, failed_keys: DataFrame) -> DataFrame:
     columns = ["row_id", "address", "handle", "reason"]
     rejected = classified.where(F.col("reason").isNotNull()).select(*columns)
     accepted = classified.where(F.col("reason").isNull() & F.col("lookup_key").isNotNull())
-    failed = accepted.join(PR.failed_keys(replies), "lookup_key", "left_semi")
+    failed = accepted.join(failed_keys, "lookup_key", "left_semi")
     return rejected.unionByName(failed.withColumn("reason", F.lit("lookup_failed")).select(*columns))
 
 

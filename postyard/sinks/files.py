@@ -9,6 +9,7 @@ import uuid
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -116,35 +117,36 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return None if version is None else spark.read.parquet(version)
 
 
-# Marker written for NULL in review files; raw handles are free text, so NULL must be
-# told apart from an empty string.
-CSV_NULL = "\\N"
+# Column of review files that names the text fields of a row that are NULL. Handles are free
+# text, so no marker inside a field could be told apart from a handle that looks like it.
+NULL_FIELDS = "null_fields"
 
+REVIEW_CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+                      "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
 
-def review_csv_write_options() -> dict[str, str]:
-    return {"header": "true", "nullValue": CSV_NULL, "quoteAll": "true", "escape": '"',
-            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-            "encoding": "UTF-8"}
 
-
-def review_csv_read_options() -> dict[str, str]:
-    return {"header": "true", "nullValue": CSV_NULL, "escape": '"', "multiLine": "true",
-            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-            "encoding": "UTF-8"}
+def _texts(schema: StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
 
 
 def write_review_csv(df: DataFrame, table_dir: str) -> str:
     """Write the review file (a CSV folder with a header) as a new version that replaces
     the one before, and return its folder. Every value is quoted, so spaces, newlines and
-    commas in raw handles survive a read back, an empty handle reads back empty and a NULL
-    one reads back NULL."""
+    commas in raw handles survive a read back; ``null_fields`` tells NULL from empty."""
     target = new_version_path(table_dir)
-    df.write.mode("errorifexists").options(**review_csv_write_options()).csv(target)
+    texts = _texts(df.schema)
+    missing = F.concat_ws(" ", *[F.when(F.col(c).isNull(), F.lit(c)) for c in texts])
+    rows = df.withColumn(NULL_FIELDS, missing).withColumns({c: F.coalesce(c, F.lit("")) for c in texts})
+    rows.write.mode("errorifexists").options(**REVIEW_CSV_OPTIONS, quoteAll="true").csv(target)
     return target
 
 
 def read_review_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).options(**review_csv_read_options()).csv(path)
+    """The rows of a review file as they were written; ``schema`` is theirs."""
+    rows = spark.read.schema(f"{schema}, {NULL_FIELDS} string").options(**REVIEW_CSV_OPTIONS, multiLine="true").csv(path)
+    missing = F.split(F.coalesce(NULL_FIELDS, F.lit("")), " ")
+    return rows.withColumns({c: F.when(~F.array_contains(missing, c), F.coalesce(c, F.lit("")))
+                             for c in _texts(rows.schema) if c != NULL_FIELDS}).drop(NULL_FIELDS)
 
 
 def write_json_lines(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -86,6 +86,14 @@ def test_profiles_load_and_review_file(spark, scratch):
     assert spark_rows(handles.review_rows(spark, base, out_dir=out)) == spark_rows(expected)
 
 
+def test_review_file_keeps_every_text_as_it_is(spark, scratch):
+    texts = [None, "", "\\N", "null", "NULL", '""', '"', "a,b", " a ", "line\nbreak", "back\\slash\\", "\\", "null_fields", "#x"]
+    rows = [(i, a, h, "empty") for i, (a, h) in enumerate((a, h) for a in texts for h in texts)]
+    schema = "row_id bigint, address string, handle string, reason string"
+    path = files.write_review_csv(spark.createDataFrame(rows, schema), fresh(scratch, "review"))
+    assert sorted(map(tuple, files.read_review_csv(spark, path, schema).collect())) == rows
+
+
 def test_tag_table_write_layout(spark, scratch):
     base = data_dir("sf0.01")
     out = fresh(scratch, "tags")
