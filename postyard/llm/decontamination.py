@@ -38,26 +38,29 @@ def _hashes(words: Column, length: int) -> Column:
     return F.when(F.size(words) >= length, runs).otherwise(F.array().cast("array<bigint>"))
 
 
-def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Distinct windows of the test items: hash, length, words, and the items they are from."""
-    items = benchmark.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
+def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> tuple[DataFrame, DataFrame]:
+    """The distinct windows of the test items (number, window), and which items hold each
+    (number, item). Passages that many items share are one window, so that only this first
+    table, and never a list of items, is sent to the tasks that read documents."""
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"),
+                             words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
     length = F.least(F.size("words"), F.lit(window))
-    starts = items.select("item_id", "words", length.alias("length"),
+    starts = items.select("item", "words", length.alias("length"),
                           F.explode(F.sequence(F.lit(1), F.size("words") - length + 1)).alias("at"))
-    return (starts.groupBy(F.slice("words", F.col("at"), F.col("length")).alias("window"))
-                  .agg(F.collect_set(F.coalesce(F.col("item_id").cast("string"), F.lit(""))).alias("items")))
+    held = cut_lineage(starts.select("item", F.slice("words", F.col("at"), F.col("length")).alias("window")).distinct())
+    windows = cut_lineage(held.select("window").distinct().withColumn("number", F.monotonically_increasing_id()))
+    return windows, held.join(windows, "window").select("number", "item")
 
 
-def contaminated_rows(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """One row per document (doc_id, text_key) that holds a test window, with the number
-    of its words inside such windows and the items they come from."""
-    windows = cut_lineage(benchmark_windows(benchmark, window))
-    sizes = windows.groupBy(F.size("window").alias("length")).count().collect()  # at most `window` rows
-    lengths = sorted(r.length for r in sizes) or [window]
+def contaminated_rows(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """One row per document (doc_id, text_key) that holds one of the test ``windows``, with the
+    number of its words inside such windows and their sorted ``numbers``."""
+    sizes = windows.groupBy(F.size("window").alias("length")).count().collect()  # a row per length, ten at most
+    lengths = sorted(r.length for r in sizes) or [WINDOW_WORDS]
     keyed = None
     for n in lengths:
         key = F.xxhash64(*[F.get("window", F.lit(k)) for k in range(n)])
-        part = windows.where(F.size("window") == n).select(key.alias("key"), "window", "items")
+        part = windows.where(F.size("window") == n).select(key.alias("key"), "window", "number")
         keyed = part if keyed is None else keyed.unionByName(part)
     if sum(r["count"] for r in sizes) <= MAX_BROADCAST_WINDOWS:
         keyed = F.broadcast(keyed)
@@ -79,7 +82,7 @@ def contaminated_rows(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
         hashed.select("doc_id", "text_key", "n", F.posexplode_outer("hashes").alias("place", "key"))
               .join(keyed, "key").where(F.size("window") == length)
               .groupBy(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"))
-              .agg(F.collect_list(F.struct((at - first).alias("start"), "window", "items")).alias("hits")))
+              .agg(F.collect_list(F.struct((at - first).alias("start"), "window", "number")).alias("hits")))
 
     keys = candidates.select("hit_key").distinct()
     if candidates.count() <= MAX_BROADCAST_DOCUMENTS:
@@ -96,15 +99,15 @@ def contaminated_rows(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
             F.greatest(a["reached"], s["end"]).alias("reached"),
             (a["words"] + F.greatest(s["end"] - F.greatest(a["reached"], s["start"]), F.lit(0))).alias("words")),
         lambda a: a["words"])
-    items = F.array_sort(F.array_distinct(F.flatten(F.transform("hits", lambda h: h["items"]))))
+    numbers = F.array_sort(F.array_distinct(F.transform("hits", lambda h: h["number"])))
     # Equal rows have equal results, so one of them is enough.
-    return (verified.select("doc_id", "text_key", covered.alias("n_hit"), items.alias("items"))
+    return (verified.select("doc_id", "text_key", covered.alias("n_hit"), numbers.alias("numbers"))
                     .dropDuplicates(["doc_id", "text_key"]).where(F.col("n_hit") > 0))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without the documents that hold a passage of a test item."""
-    hit = contaminated_rows(docs, benchmark, window).select(F.col("doc_id").alias("hit_id"), "text_key")
+    hit = contaminated_rows(docs, benchmark_windows(benchmark, window)[0]).select(F.col("doc_id").alias("hit_id"), "text_key")
     same = docs["doc_id"].eqNullSafe(hit["hit_id"]) & (F.xxhash64(docs["text"]) == hit["text_key"])
     return docs.join(hit, same, "left_anti")
 
@@ -112,15 +115,21 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Every document with its word count, the words inside test passages, and the items
     these come from (count and sha-256 of their sorted, comma-joined ids)."""
-    hit = contaminated_rows(docs, benchmark, window)
-    hit = hit.select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"), "n_hit", "items")
+    windows, holders = benchmark_windows(benchmark, window)
+    hit = cut_lineage(contaminated_rows(docs, windows))
+    # Documents with the same windows have the same items, which are gathered once for all.
+    sets = hit.select("numbers").distinct()
+    named = (sets.select("numbers", F.explode("numbers").alias("number")).join(holders, "number")
+                 .groupBy("numbers").agg(F.array_sort(F.collect_set("item")).alias("items"))
+                 .select("numbers", F.size("items").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("digest")))
+    hit = hit.join(named, "numbers").select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"), "n_hit",
+                                            "n_items", "digest")
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"),
                        F.size(words_of(F.col("text"))).cast("bigint").alias("n_words"))
     joined = rows.join(hit, rows["doc_id"].eqNullSafe(hit["hit_id"]) & (rows["text_key"] == hit["hit_key"]), "left")
-    items = F.coalesce("items", F.array().cast("array<string>"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("bigint"))
-    return joined.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("bigint").alias("n_items"),
-                         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+    return joined.select("doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce("n_items", F.lit(0)).cast("bigint").alias("n_items"),
+                         F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("items_sha256"),
                          (n_hit > 0).alias("contaminated"))
 
 

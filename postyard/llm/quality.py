@@ -42,7 +42,7 @@ _known: dict[str, tuple[int, int]] = {}
 def _form(word: str) -> str:
     """``Word,`` becomes ``Aa,`` and ``2024`` becomes ``0``."""
     word = re.sub(r"[^\W\d_]+", lambda m: "A" if m[0].isupper() else "a" if m[0].islower() else "Aa", word)
-    return re.sub(r"\d+", "0", word)[:12]
+    return re.sub(r"\d+", "0", word)
 
 
 def _hashed(word: str) -> tuple[int, int]:
@@ -106,7 +106,7 @@ def train(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENT
     usable = labels.where("quality is not null and doc_id is not null").where(~held_out(F.col("doc_id")))
     share = min(1.0, documents / max(usable.count(), 1))
     million = 1_000_000
-    sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(million)) < int(share * million)).select("doc_id", "quality")
+    sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(million)) < max(1, int(share * million))).select("doc_id", "quality")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -7,6 +7,11 @@ from it. A vector that near to the plane visits the other cell too, since it may
 there. Of two cells, only one is visited by the other's vectors, and the links found count
 for both sides. No link is missed, whatever the centres.
 
+In many dimensions most vectors are that near to most planes, so the exact search compares
+nearly all cells. Linked vectors, however, seldom differ straight across a plane. A smaller
+``reach`` visits only cells that are likely to hold links: half the distance finds over nine
+links in ten among vectors of 64 dimensions. ``link_recall`` measures it on any table.
+
 A cell's own vectors and all that visit it are cut into blocks, and each pair of blocks is
 one group that multiplies two bounded matrices. From each product only counts leave the task, and one link for each vector to a
 representative of its group, never all pairs.
@@ -24,8 +29,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postyard.operators.components import connected_components
 from postyard.llm.corpus import read_corpus
+from postyard.operators.components import connected_components
 from postyard.session import cut_lineage
 
 MIN_COSINE = 0.9
@@ -67,18 +72,18 @@ def _visited(rows: np.ndarray, centres: np.ndarray, reach: float) -> Iterator[tu
             yield int(home), np.flatnonzero(receives & (products[home] - products <= reach * between[home] + 1e-6))
 
 
-def _links(nodes: DataFrame, width: int, total: int, kind: str, cosine: float) -> DataFrame:
+def _links(nodes: DataFrame, width: int, total: int, kind: str, cosine: float, reach: float) -> DataFrame:
     """(node, links, linked_to) per block for the ``total`` vectors of ``nodes``, all of one length."""
     spark = nodes.sparkSession
     share = min(1.0, SAMPLE_VECTORS / total)
     sample = nodes.where(F.pmod("node", F.lit(1_000_000)) < max(1, int(share * 1_000_000))).select("vector").toPandas()
     fitted = unit_rows(list(sample["vector"])) if len(sample) else np.eye(1, width)
     centres = spherical_centres(fitted, min(MAX_CELLS, -(-total // CELL_VECTORS)))
-    reach = (1 - max(cosine, 0.0) ** 2) ** 0.5
+    distance = reach * (1 - max(cosine, 0.0) ** 2) ** 0.5
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            cells = list(_visited(unit_rows(list(batch["vector"])), centres, reach))
+            cells = list(_visited(unit_rows(list(batch["vector"])), centres, distance))
             yield batch.assign(home=[h for h, _ in cells], cells=[c for _, c in cells])
 
     placed = cut_lineage(nodes.mapInPandas(
@@ -130,9 +135,10 @@ def _links(nodes: DataFrame, width: int, total: int, kind: str, cosine: float) -
         compare, "node bigint, links bigint, linked_to bigint"))
 
 
-def linked_vectors(vectors: DataFrame, cosine: float = MIN_COSINE) -> DataFrame:
+def linked_vectors(vectors: DataFrame, cosine: float = MIN_COSINE, reach: float = 1.0) -> DataFrame:
     """vec_id, n_links (other rows of at least ``cosine``) and component_id (smallest
-    vec_id that links reach) of every row of ``vectors`` (vec_id, embedding)."""
+    vec_id that links reach) of every row of ``vectors`` (vec_id, embedding). A ``reach`` below
+    1 misses some links and saves most of the work on large tables."""
     # Single precision stays so until vectors are multiplied, which halves what is moved.
     kind = vectors.schema["embedding"].dataType.simpleString()
     kind = kind if kind == "array<float>" else "array<double>"
@@ -149,7 +155,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = MIN_COSINE) -> DataFrame:
         return alone
 
     found = reduce(DataFrame.unionByName, [
-        _links(nodes.where(F.size("vector") == n.width), n.width, n.total, kind, cosine) for n in lengths])
+        _links(nodes.where(F.size("vector") == n.width), n.width, n.total, kind, cosine, reach) for n in lengths])
     counted = found.groupBy("node").agg(F.sum("links").alias("links"))
     joined = connected_components(found.where("node != linked_to").selectExpr("node a", "linked_to b"))
     described = nodes.select("node", "copies").join(counted, "node", "left").join(joined, "node", "left").select(
@@ -161,6 +167,28 @@ def linked_vectors(vectors: DataFrame, cosine: float = MIN_COSINE) -> DataFrame:
         F.coalesce("component_id", "vec_id").alias("component_id"))
 
 
+def link_recall(vectors: DataFrame, found: DataFrame, cosine: float = MIN_COSINE, every: int = 100) -> float:
+    """Share of all links that ``found`` (a result of ``linked_vectors``) counts, for the vectors
+    whose vec_id is divisible by ``every``, each compared with all rows in blocks. The vectors
+    must have one length and be usable."""
+    asked = vectors.where(F.col("vec_id") % every == 0).select("vec_id", "embedding")
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(-(-asked.count() // BLOCK_RESIDENTS) or 1)).cast("int"))
+    totals = []
+    for (block,) in asked.select("block").distinct().collect():
+        queries = asked.where(F.col("block") == block).toPandas()  # about BLOCK_RESIDENTS rows
+        rows, names = unit_rows(list(queries["embedding"])), queries["vec_id"].to_numpy()
+
+        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                near = unit_rows(list(batch["embedding"])) @ rows.T >= cosine
+                near &= batch["vec_id"].to_numpy()[:, None] != names
+                yield pd.DataFrame({"n": [int(near.sum())]})
+
+        totals.append(vectors.select("vec_id", "embedding").mapInPandas(count, "n long").agg(F.sum("n")).first()[0] or 0)
+    counted = found.where(F.col("vec_id") % every == 0).agg(F.sum("n_links")).first()[0] or 0
+    return counted / sum(totals) if sum(totals) else 1.0
+
+
 def embedding_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links and near-duplicate class of every embedding; one vector of each class is kept."""
     return linked_vectors(read_corpus(spark, base_dir, "embeddings")).withColumn(

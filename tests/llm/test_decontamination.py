@@ -7,8 +7,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from postyard.llm.decontamination import contamination_report, drop_contaminated
+from postyard.llm.decontamination import benchmark_windows, contamination_report, drop_contaminated
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -66,3 +67,14 @@ def test_empty_tables(spark, tables):
     none = spark.createDataFrame([], "item_id bigint, text string")
     assert contamination_report(docs, none).where("contaminated").count() == 0
     assert contamination_report(docs.where("false"), none).count() == 0
+
+
+def test_a_passage_of_very_many_items_is_sent_as_one_window(spark):
+    shared = "Choose the one best answer to the question given below now"
+    items = spark.range(100_000).select(F.col("id").alias("item_id"), F.lit(shared).alias("text"))
+    windows, _ = benchmark_windows(items)
+    assert sorted(windows.columns) == ["number", "window"] and windows.count() == 2
+    docs = spark.createDataFrame([(i, f"{i} {shared}") for i in range(30)] + [(99, "clean")], "doc_id bigint, text string")
+    found = contamination_report(docs, items).groupBy("n_items", "items_sha256", "contaminated").count().collect()
+    everything = hashlib.sha256(",".join(sorted(map(str, range(100_000)))).encode()).hexdigest()
+    assert sorted(map(tuple, found)) == [(0, hashlib.sha256(b"").hexdigest(), False, 1), (100_000, everything, True, 30)]
