@@ -3,25 +3,23 @@
 The vocabularies used here split texts by a pattern, drop white space and never merge
 across the parts, so a text's ids are the ids of its words in a row, and a word's those of
 its parts. Words repeat far more often than texts, and parts more than words: each Python
-worker keeps the ids of both, and sends only parts never met before to the tokenizer."""
+worker keeps the ids of both. Parts are looked up in the vocabulary itself, which spares the
+tokenizer's preparation of whole texts; words with unusual characters still take that way."""
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import regex
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
-# Words and parts kept per worker process: about 250 bytes each. Those met later are worked
+# Words and parts kept per worker process: about 200 bytes each. Those met later are worked
 # out again each time, which costs time but no memory.
-MAX_WORDS, MAX_PARTS = 200_000, 300_000
-_SEPARATOR = "\x01"
-_PARTS_PER_CALL = 200
-_TEXTS_AT_ONCE = 200
+MAX_WORDS, MAX_PARTS = 400_000, 400_000
 # Characters that composing leaves as they are and that lower-casing turns into one other
 # at most: Latin-1, Cyrillic, Chinese, punctuation and pictures. Words with other
 # characters are left for the tokenizer to split.
@@ -34,12 +32,26 @@ def vocabulary_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)
 
 
-def _with(kept: dict[str, bytes], new: dict[str, bytes], most: int) -> dict[str, bytes]:
-    """``kept`` and ``new`` together; ``kept`` itself grows only to ``most`` entries."""
-    if len(kept) + len(new) > most:
-        return kept | new
-    kept.update(new)
-    return kept
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in the vocabulary: printable bytes stand for
+    themselves, the others take the letters from U+0100 on, in order."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b if b in printable else 0x100 + others.index(b)) for b in range(256)}
+
+
+class _Kept(dict):
+    """``ids_of`` each text asked for; the first ``most`` are remembered."""
+
+    def __init__(self, ids_of: Callable[[str], bytes], most: int):
+        super().__init__()
+        self.ids_of, self.most = ids_of, most
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self.ids_of(text)
+        if len(self) < self.most:
+            self[text] = ids
+        return ids
 
 
 class WordTokenizer:
@@ -55,9 +67,8 @@ class WordTokenizer:
         self._names = [token["content"] for token in rules["added_tokens"]]
         self.vocabulary_size = self._tokenizer.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
-        self._separator = self._encode([_SEPARATOR])[0]
-        self._words: dict[str, bytes] = {}
-        self._parts: dict[str, bytes] = {}
+        self._model, self._letters = self._tokenizer.model, _byte_letters()
+        self._words, self._parts = _Kept(self._word_ids, MAX_WORDS), _Kept(self._part_ids, MAX_PARTS)
 
     @classmethod
     def load(cls, path: str) -> "WordTokenizer":
@@ -67,37 +78,18 @@ class WordTokenizer:
             _loaded[path] = cls(path)
         return _loaded[path]
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype=self.dtype)
-                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _ids_of(self, parts: list[str]) -> dict[str, bytes]:
-        """Ids of each part; many parts share a call, told apart by a separator."""
-        alone = [p for p in parts if _SEPARATOR in p]
-        found = {p: ids.tobytes() for p, ids in zip(alone, self._encode(alone))}
-        rest = [p for p in parts if _SEPARATOR not in p]
-        groups = [rest[i:i + _PARTS_PER_CALL] for i in range(0, len(rest), _PARTS_PER_CALL)]
-        for group, ids in zip(groups, self._encode([f" {_SEPARATOR} ".join(g) for g in groups])):
-            cuts = np.flatnonzero(ids == self._separator[0])
-            for part, start, end in zip(group, [0, *(cuts + 1)], [*cuts, len(ids)]):
-                found[part] = ids[start:end].tobytes()
-        return found
-
-    def _split(self, words: list[str]) -> list[list[str]]:
-        """For each word, parts whose ids in a row are the ids of the word."""
-        together = " ".join(words)
-        if _PLAIN.fullmatch(together) and not any(name in together for name in self._names):
-            return [self._parts_of(word.lower()) for word in words]
-        return [words] if len(words) == 1 else [self._split([word])[0] for word in words]
-
-    def encode(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
+    def _part_ids(self, part: str) -> bytes:
+        spelt = part if part.isascii() else part.encode("utf-8").decode("latin-1").translate(self._letters)
+        return np.array([token.id for token in self._model.tokenize(spelt)], self.dtype).tobytes()
+
+    def _word_ids(self, word: str) -> bytes:
+        plain = (word.isascii() and word.isprintable()) or _PLAIN.fullmatch(word)
+        if plain and not any(name in word for name in self._names):
+            return b"".join(map(self._parts.__getitem__, self._parts_of(word.lower())))
+        return np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """Ids of each text, in order; None counts as the empty text."""
-        texts = list(texts)
-        for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            split = [(t or "").replace("\n", " ").split(" ") for t in texts[start:start + _TEXTS_AT_ONCE]]
-            new = list(set().union(*split).difference(self._words))
-            parts = self._split(new)
-            of_part = _with(self._parts, self._ids_of(list(set().union(*parts).difference(self._parts))), MAX_PARTS)
-            of_word = _with(self._words, {w: b"".join(map(of_part.__getitem__, p)) for w, p in zip(new, parts)}, MAX_WORDS)
-            for words in split:
-                yield np.frombuffer(b"".join(map(of_word.__getitem__, words)), dtype=self.dtype)
+        for text in texts:
+            words = (text or "").replace("\n", " ").split(" ")
+            yield np.frombuffer(b"".join(map(self._words.__getitem__, words)), dtype=self.dtype)
