@@ -28,7 +28,8 @@ def posts_catch_up(spark: SparkSession, base: str, out_dir: str | None = None) -
     A run takes only ids above the largest id of all runs before it. That bound is a running
     maximum over one row per run, so all runs load together and no post is loaded twice. The
     account of the runs is saved after the posts are: a call that fails is repeated from the
-    same cursor, and with ``out_dir`` a later call loads only runs not yet accounted for."""
+    same cursor, and with ``out_dir`` a later call loads only runs not yet accounted for. A run
+    counts whole: call this once its pages have landed (``search_run_audit`` tells)."""
     out = (out_dir or output_root(spark)).rstrip("/")
     ledger = f"{out}/catch_up" + ("" if out_dir else f"/{new_run_id()}")
     done = files.read_current(spark, ledger)
