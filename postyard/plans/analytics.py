@@ -87,16 +87,20 @@ SELECT term, rank::INTEGER AS rank, {S.digit_id('author_id')} AS author_id, post
 """
 
 
-def hashtag_daily_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Posts per lower-cased hashtag per UTC day, from ``entities.hashtags[].tag``."""
+def daily_hashtags(spark: SparkSession, base: str) -> DataFrame:
+    """``id, author_id, day, tag`` per lower-cased hashtag of every post, from
+    ``entities.hashtags[].tag``, with the UTC day of the post."""
     entities = F.from_json(F.col("entities"), "struct<hashtags: array<struct<tag: string>>>")
     tags = F.when(J.is_json_object(F.col("entities")), entities["hashtags"]["tag"])
-    posts = _posts(spark, base, "created_at", tags.alias("tags"))
+    posts = _posts(spark, base, "author_id", "created_at", tags.alias("tags"))
     posts = posts.withColumn("_ts", parse_iso_utc(F.col("created_at"))).where(F.col("_ts").isNotNull())
-    exploded = posts.select("id", F.to_date("_ts").alias("day"), F.explode("tags").alias("tag"))
-    return (exploded.where(F.col("tag").isNotNull())
-                    .groupBy("day", F.lower(F.col("tag")).alias("tag"))
-                    .agg(F.count_distinct("id").alias("posts")))
+    exploded = posts.select("id", "author_id", F.to_date("_ts").alias("day"), F.explode("tags").alias("tag"))
+    return exploded.where(F.col("tag").isNotNull()).withColumn("tag", F.lower("tag"))
+
+
+def hashtag_daily_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Posts per lower-cased hashtag per UTC day."""
+    return daily_hashtags(spark, base).groupBy("day", "tag").agg(F.count_distinct("id").alias("posts"))
 
 
 HASHTAG_DAILY_COUNTS_SQL = f"""

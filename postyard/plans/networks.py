@@ -11,13 +11,19 @@ from postyard.functions.times import parse_iso_utc
 from postyard.operators import graphs
 from postyard.operators.chains import thread_roots
 from postyard.operators.posts import distinct_posts
+from postyard.operators.similar_sets import similar_sets
 from postyard.plans import sqlparts as S
-from postyard.plans.analytics import POSTS_SQL
+from postyard.plans.analytics import POSTS_SQL, daily_hashtags
 from postyard.session import cut_lineage
 from postyard.sources.tables import read_table
 
 RETWEET, QUOTE, REPLY = "retweeted", "quoted", "replied_to"
 
+# Accounts are compared once they used hashtags this often, counting each tag once a day, and
+# reported when this percentage of what either of two accounts used is common to both.
+MIN_TAG_DAYS = 3
+SHARED_TAG_PERCENT = 50
+
 
 def _posts(spark: SparkSession, base: str, *more: Column) -> DataFrame:
     """One row per post: id, author_id, created_at as a time, and ``more``."""
@@ -105,3 +111,27 @@ def reply_cores(spark: SparkSession, base: str) -> DataFrame:
     for which it belongs to a group whose members each exchanged replies with k others of it."""
     pairs = _replies(spark, base).select(F.least("replier", "author").alias("a"), F.greatest("replier", "author").alias("b"))
     return graphs.core_numbers(pairs.distinct()).withColumnRenamed("account", "author_id")
+
+
+def shared_hashtag_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts that use the same hashtags on the same days as others do, as accounts run by
+    one hand would: how many tags they used, counted once a day, and how many other accounts
+    used exactly these, or at least half of them."""
+    uses = daily_hashtags(spark, base).select(F.col("author_id").alias("owner"), F.concat_ws(" ", "day", "tag").alias("item"))
+    found = similar_sets(uses, SHARED_TAG_PERCENT, MIN_TAG_DAYS).where("similar > 0")
+    return found.select(F.col("owner").alias("author_id"), F.col("items").alias("tag_days"),
+                        F.col("same").alias("same_accounts"), F.col("similar").alias("similar_accounts"))
+
+
+SHARED_HASHTAG_ACCOUNTS_SQL = f"""
+WITH {POSTS_SQL},
+p AS (SELECT author_id, {S.iso_utc('created_at')} AS ts, entities FROM posts
+      WHERE json_valid(entities) AND json_type(entities) = 'OBJECT'),
+t AS (SELECT author_id, ts, unnest(from_json(entities, '{{"hashtags":[{{"tag":"VARCHAR"}}]}}').hashtags) AS h FROM p WHERE ts IS NOT NULL),
+s AS (SELECT author_id, list(DISTINCT (ts AT TIME ZONE 'UTC')::DATE || ' ' || lower(h.tag)) AS uses
+      FROM t WHERE h.tag IS NOT NULL GROUP BY author_id HAVING len(uses) >= {MIN_TAG_DAYS}),
+pairs AS (SELECT a.author_id, len(a.uses) AS tag_days, len(b.uses) AS others, len(list_intersect(a.uses, b.uses)) AS shared
+          FROM s a JOIN s b ON a.author_id <> b.author_id)
+SELECT author_id, tag_days, count(*) FILTER (WHERE shared = tag_days AND shared = others) AS same_accounts, count(*) AS similar_accounts
+FROM pairs WHERE 100 * shared >= {SHARED_TAG_PERCENT} * (tag_days + others - shared) GROUP BY author_id, tag_days
+"""
