@@ -55,6 +55,11 @@ def _hashed(word: str) -> tuple[int, int]:
     return found
 
 
+def forget_words() -> None:
+    """Free the words met so far. Worker processes live on and do other work after a task."""
+    _known.clear()
+
+
 def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct feature numbers of a text, below WEIGHTS, and their values. Number 0 is
     the bias."""
@@ -113,6 +118,7 @@ def train(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENT
             found = [features(t) for t in batch["text"]]
             yield pd.DataFrame({"learner": batch["learner"], "quality": batch["quality"],
                                 "numbers": [n for n, _ in found], "values": [v for _, v in found]})
+        forget_words()
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
         found = follow_the_leader(list(zip(rows["numbers"], rows["values"])), list(rows["quality"]))
@@ -132,9 +138,11 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """``docs`` with ``quality_score``, the likelihood of good quality."""
 
     @F.pandas_udf("double")
-    def scores(texts: pd.Series) -> pd.Series:
-        sums = np.array([weights[at] @ value for at, value in map(features, texts)], np.float64)
-        return pd.Series(1 / (1 + np.exp(-sums)))
+    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            sums = np.array([weights[at] @ value for at, value in map(features, texts)], np.float64)
+            yield pd.Series(1 / (1 + np.exp(-sums)))
+        forget_words()
 
     return docs.withColumn("quality_score", scores("text"))
 
