@@ -19,6 +19,12 @@ def _towards_smallest(pairs: DataFrame, larger_only: bool) -> DataFrame:
     return (hung.select(F.explode(F.array("node", "other")).alias("high"), F.col("least").alias("low")))
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every larger node has one edge and no smaller node is the larger one of another."""
+    ends = edges.selectExpr("high node", "1 up", "0 down").unionByName(edges.selectExpr("low node", "0 up", "1 down"))
+    return ends.groupBy("node").agg((F.sum("up") + F.max("down")).alias("roles")).where("roles > 1").count() == 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b), numbers or texts; the component is
     its smallest node. Alternates two steps that hang neighbours on ever smaller nodes
@@ -26,18 +32,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     neighbourhood is gathered in one task: minima are aggregated and joined back."""
     stars = cut_lineage(edges.where("a != b").select(F.greatest("a", "b").alias("high"),
                                                      F.least("a", "b").alias("low")).distinct())
-    digest = [F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))]
-    before = stars.agg(*digest).first()
     for _ in range(max_rounds):
+        if _all_stars(stars):
+            break
         both = stars.selectExpr("high node", "low other").unionByName(stars.selectExpr("low node", "high other"))
         wide = _towards_smallest(both, larger_only=True).distinct()
         stars = cut_lineage(_towards_smallest(wide.selectExpr("high node", "low other"), larger_only=False)
                             .where("high != low").distinct())
-        after = stars.agg(*digest).first()
-        if after == before:
-            break
-        before = after
     else:
-        raise RuntimeError(f"components still change after {max_rounds} rounds")
+        raise RuntimeError(f"components are still not stars after {max_rounds} rounds")
     return stars.selectExpr("high node", "low component").unionByName(
         stars.selectExpr("low node", "low component").distinct())
