@@ -9,8 +9,8 @@ similarity 0.8 share none with a chance below one in ten million.
 A bucket gives star-shaped candidate pairs only: its members against one centre. Each
 candidate is confirmed on the full shingle sets. Members that were not linked to their
 centre can still be linked to each other, so buckets whose members lie in more than one
-component are run again with other centres. After a few rounds, what is still apart in a
-bucket is compared in full, block by block, so that no link within a bucket is missed.
+component are run again with other centres. What is still apart in a bucket after that is
+compared in full, block by block, so that no link within a bucket is missed.
 
 Empty and null texts have no shingles and are linked with nothing. Repeated rows share a
 node. A null id never names a component unless all its members have null ids."""
@@ -32,7 +32,7 @@ from postyard.session import cut_lineage
 SHINGLE_WORDS = 4
 MIN_SIMILARITY = 80  # percent
 BANDS, ROWS = 32, 4
-ROUNDS = 4
+ROUNDS = 2
 # What one side of a full comparison holds, on average at most.
 BLOCK_NODES, BLOCK_SHINGLES = 1_000, 500_000
 
@@ -114,9 +114,9 @@ def _links_between(rows: list[np.ndarray], columns: list[np.ndarray], apart: np.
 
 
 def _links_left(bands: DataFrame, component: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that join all members of a bucket that are linked but lie in different
-    components. Members of a bucket's largest component need no comparison with each other,
-    so only the others are compared with all, in pairs of bounded blocks."""
+    """Links (a, b) between components that hold linked members of one bucket. Members of a
+    bucket's largest component need no comparison with each other, so only the others are
+    compared with all, in pairs of bounded blocks."""
     members = bands.join(component, "node").join(sets.select("node", F.size("shingles").alias("size")), "node")
     parts = members.groupBy("band", "component").agg(
         F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"), F.bit_xor(F.xxhash64("node")).alias("digest"),
@@ -153,10 +153,11 @@ def _links_left(bands: DataFrame, component: DataFrame, sets: DataFrame, percent
         if len(rows) and len(columns):
             apart = rows["component"].to_numpy()[:, None] != columns["component"].to_numpy()
             for i, j in _links_between(list(rows["shingles"]), list(columns["shingles"]), apart, percent):
-                a, b = root(rows["component"].iat[i]), root(columns["component"].iat[j])
+                link = rows["component"].iat[i], columns["component"].iat[j]
+                a, b = map(root, link)
                 if a != b:
                     top[a] = b
-                    links.append((rows["node"].iat[i], columns["node"].iat[j]))
+                    links.append(link)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return placed.groupBy("band", "i", "j").applyInPandas(compare, "a bigint, b bigint")
@@ -178,9 +179,11 @@ def _joined_rows(docs: DataFrame, words: int, percent: int, rounds: int) -> Data
     component = bands.select("node", F.col("node").alias("component")).distinct()
     links, tried = None, None
 
-    def components_of(links: DataFrame) -> DataFrame:
-        return cut_lineage(bands.select("node").distinct().join(connected_components(links), "node", "left")
-                                .select("node", F.coalesce("component", "node").alias("component")))
+    def renamed(column: str, names: DataFrame) -> DataFrame:
+        """``component`` with the component that ``names`` gives for ``column``, if any."""
+        names = names.select(F.col("node").alias(column), F.col("component").alias("name"))
+        return cut_lineage(component.join(names, column, "left").select(
+            "node", F.coalesce("name", "component").alias("component")))
 
     for number in range(rounds):
         members = bands.join(component, "node")
@@ -203,13 +206,19 @@ def _joined_rows(docs: DataFrame, words: int, percent: int, rounds: int) -> Data
         if checked.isEmpty():
             break
         found = checked.where("linked").select("a", "b")
-        if found.isEmpty():
-            continue
         links = found if links is None else links.unionByName(found)
-        component = components_of(links)
+        if number < rounds - 1:
+            # Between rounds it is enough that each node takes the name of one neighbour, the
+            # one that most buckets preferred as their centre.
+            ends = (links.select(F.explode(F.array("a", "b")).alias("node"), F.array("a", "b").alias("ends"))
+                         .select("node", F.explode("ends").alias("other")))
+            component = renamed("node", ends.groupBy("node").agg(
+                F.min_by("other", F.xxhash64("other", F.lit(0))).alias("component")))
+    if links is not None:
+        component = renamed("node", connected_components(links))
     left = cut_lineage(_links_left(bands, component, sets, percent))
     if not left.isEmpty():
-        component = components_of(left if links is None else links.unionByName(left))
+        component = renamed("component", connected_components(left))
 
     return described.drop("bands").join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
