@@ -15,6 +15,17 @@ def test_largest_item_goes_to_the_least_loaded_shard():
     assert longest_first([(1, 4), (2, 9), (3, 5), (4, 1)], 2) == [(2, 0), (3, 1), (1, 1), (4, 0)]
 
 
+def test_schedule_equals_a_search_of_all_shards_for_each_item():
+    rng = random.Random(8)
+    for shards in (1, 3, 24):
+        items = [(i, rng.choice([0, 1, 7, 7, rng.randint(1, 500)])) for i in range(200)]
+        loads, wanted = [0] * shards, {}
+        for item, size in sorted(items, key=lambda x: (-x[1], x[0])):
+            wanted[item] = loads.index(min(loads))
+            loads[wanted[item]] += size
+        assert dict(longest_first(items, shards)) == wanted
+
+
 @pytest.mark.parametrize("items_per_shard", [1, 8, 1024])
 def test_every_row_is_placed_and_copies_stay_together(spark, items_per_shard):
     rng = random.Random(5)
