@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postyard.operators.common import dealt_by_key
+
 # Single-character insertions, deletions and replacements that a suggestion may be away.
 MAX_EDITS = 2
 
@@ -55,7 +57,7 @@ def closest_names(missing: DataFrame, known: DataFrame) -> DataFrame:
     missing_keys = missing.where(size <= LONGEST_BY_DELETIONS).select(
         "name", F.explode(_deletion_keys(F.col("name"))).alias("key")).unionByName(
         missing.where(size > LONGEST_BY_DELETIONS).select("name", F.explode(_shifted_part_keys(F.col("name"))).alias("key")))
-    pairs = missing_keys.join(known_keys.withColumnRenamed("name", "suggestion"), "key").select(
+    pairs = dealt_by_key(missing_keys).join(known_keys.withColumnRenamed("name", "suggestion"), "key").select(
         "name", "suggestion", F.levenshtein("name", "suggestion", MAX_EDITS).alias("distance"))
     near = pairs.where("distance > 0").distinct()
     nearest = F.min("distance").over(Window.partitionBy("name"))

@@ -17,6 +17,7 @@ from postyard.sinks.runlog import run_history
 from postyard.streaming.term_volume_stream import (TERM_VOLUME_SQL, read_volumes, start_term_volume_stream,
                                                    term_volume_stream)
 from tests.conftest import duck, duck_rows, land, spark_rows
+from tests.test_plans import plan_of
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -117,6 +118,13 @@ def test_suggestions_for_names_of_every_length(spark):
     assert {len(name) > 24 for name, _, _ in want} == {True, False}
 
 
+def test_keys_of_names_are_not_collected_on_the_driver(spark):
+    missing, known = (spark.range(500).selectExpr(f"concat('{start}', id) name") for start in ("nme", "name"))
+    found = closest_names(missing, known)
+    assert found.where("name = 'nme7'").collect() == [("nme7", "name7", 1)]
+    assert found.count() and "Broadcast" not in plan_of(found)
+
+
 def test_sessions_end_after_a_pause_of_exactly_half_an_hour(spark, scratch):
     base = tempfile.mkdtemp(prefix="sessions-", dir=scratch)
     times = {"a": [0, 29.99, 59.98, 89.98, 1439, 1441, 1441], "b": [5, 35], "c": [None]}
