@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from postyard.operators.similar_sets import similar_sets
+from postyard.operators.similar_sets import _met, similar_sets
 
 
 def compared(sets: dict[int, set], percent: int, min_items: int) -> dict[int, tuple[int, int, int]]:
@@ -30,5 +30,24 @@ def test_counts_equal_those_of_all_pairs(spark, percent, min_items):
     assert {r.owner: (r.items, r.same, r.similar) for r in found} == compared(sets, percent, max(min_items, 1))
 
 
+def test_sets_of_few_common_items_meet_few_others(spark):
+    """All sets draw from the same 60 items, so any two are likely to share one."""
+    rng = random.Random(3)
+    sets = sorted({tuple(sorted(rng.sample(range(60), 8))) for _ in range(600)})
+    kinds = spark.createDataFrame(list(enumerate(sets)), "kind long, items array<long>")
+    met = {tuple(r) for r in _met(kinds, 50).collect()}
+    similar = {(i, j) for j, b in enumerate(sets) for i, a in enumerate(sets[:j]) if 2 * len({*a} & {*b}) >= len({*a} | {*b})}
+    assert similar <= met and len(met) < len(sets) ** 2 / 100
+
+
+@pytest.mark.parametrize("percent", [3, 10, 50, 93])
+def test_large_and_small_sets_meet(spark, percent):
+    rng = random.Random(percent)
+    sets = {n: {f"t{i}" for i in range(n) if rng.random() < .97} for n in (1, 2, 3, 4, 6, 7, 11, 12, 13, 25, 27, 60, 62, 110, 118, 230)}
+    sets = {o: s for o, s in sets.items() if s and (percent >= 50 or len(s) < 30)}
+    found = similar_sets(spark.createDataFrame([(o, i) for o, s in sets.items() for i in s], "owner long, item string"), percent)
+    assert {r.owner: (r.items, r.same, r.similar) for r in found.collect()} == compared(sets, percent, 1)
+
+
 def test_no_items_give_no_rows(spark):
     assert similar_sets(spark.createDataFrame([], "owner long, item string")).collect() == []
