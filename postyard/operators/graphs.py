@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postyard.operators.common import dealt_by_key
 from postyard.session import cut_lineage
 
 # Rounds between two looks at how much still changes. Each look writes the current values.
@@ -24,9 +25,10 @@ def influence(links: DataFrame, damping: float = 0.85, tolerance: float = 2e-4)
     that close, since they are what the fixed parts alone add up to over all rounds."""
     least = 1 - damping
     shares = links.groupBy("replier").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
-    links = cut_lineage(links.join(shares, "replier"))
+    links = cut_lineage(links.join(dealt_by_key(shares, True), "replier"))
     repliers, authors = links.select("replier").distinct(), links.select("author").distinct()
-    both = authors.join(repliers, F.col("author") == F.col("replier"), "left_semi").withColumnRenamed("author", "account")
+    both = dealt_by_key(cut_lineage(authors.join(dealt_by_key(repliers, True), F.col("author") == F.col("replier"), "left_semi")
+                                           .withColumnRenamed("author", "account")), True)
     received = (links.join(both, F.col("replier") == F.col("account"), "left_anti")
                      .groupBy(F.col("author").alias("account")).agg((F.sum("share") * least).alias("received")))
     state = cut_lineage(both.join(received, "account", "left").select(
@@ -35,7 +37,7 @@ def influence(links: DataFrame, damping: float = 0.85, tolerance: float = 2e-4)
                              .join(both, F.col("author") == F.col("account"), "left_semi"))
     while True:
         for _ in range(ROUNDS_PER_LOOK):
-            passed = inner.join(state, F.col("replier") == F.col("account")).select(
+            passed = inner.join(dealt_by_key(state, True), F.col("replier") == F.col("account")).select(
                 F.col("author").alias("account"), (F.col("value") * F.col("share")).alias("value"))
             state = passed.unionByName(state.selectExpr("account", "fixed value", "fixed", "value before"), True).groupBy(
                 "account").agg(F.sum("value").alias("value"), F.max("fixed").alias("fixed"), F.max("before").alias("before"))
@@ -44,7 +46,7 @@ def influence(links: DataFrame, damping: float = 0.85, tolerance: float = 2e-4)
         if change is None or change <= tolerance:
             break
     values = state.select("account", "value")
-    reached = (links.join(values, F.col("replier") == F.col("account"), "left")
+    reached = (links.join(dealt_by_key(values, True), F.col("replier") == F.col("account"), "left")
                     .groupBy(F.col("author").alias("account"))
                     .agg(F.count(F.lit(1)).alias("repliers"), F.sum(F.coalesce("value", F.lit(least)) * F.col("share")).alias("sum")))
     others = repliers.select(F.col("replier").alias("account"), F.lit(0).cast("bigint").alias("repliers"), F.lit(0.0).alias("sum"))
@@ -75,7 +77,7 @@ def core_numbers(links: DataFrame) -> DataFrame:
 
 def _next_cores(both: DataFrame, state: DataFrame) -> DataFrame:
     own = state.selectExpr("account a", "core own")
-    counted = (both.join(state.selectExpr("account b", "core"), "b").join(own, "a")
+    counted = (both.join(dealt_by_key(state.selectExpr("account b", "core"), True), "b").join(dealt_by_key(own, True), "a")
                    .groupBy("a", F.least("core", "own").alias("core")).agg(F.count(F.lit(1)).alias("n")))
     above: Column = F.sum("n").over(Window.partitionBy("a").orderBy(F.col("core").desc()))
     return counted.select("a", F.least("core", above).alias("core")).groupBy(F.col("a").alias("account")).agg(

@@ -13,6 +13,7 @@ from postyard.plans.audiences import audience_overlap, daily_audiences
 from postyard.plans.directory import owner_clusters
 from postyard.plans.networks import author_influence, reply_cores
 from tests.conftest import land
+from tests.test_plans import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +45,11 @@ def test_influence_is_close_to_the_exact_solution(spark, pairs):
     assert {a: r.repliers for a, r in found.items()} == {a: sum(1 for _, to in pairs if to == a) for a in want}
 
 
+def test_influence_collects_no_accounts_on_the_driver(spark, pairs):
+    found = graphs.influence(spark.createDataFrame(pairs, "replier long, author long"))
+    assert found.count() and "Broadcast" not in plan_of(found)
+
+
 def test_core_numbers_equal_those_of_peeling(spark, pairs):
     near = {a: set() for pair in pairs for a in pair}
     for a, b in pairs:
