@@ -68,12 +68,13 @@ def similar_sets(items: DataFrame, percent: int = 50, min_items: int = 1) -> Dat
     over choices of up to three rare items: where everybody uses the same few hundred items, one
     item would bring nearly all sets together, but few of them share three."""
     uses = cut_lineage(items.select("owner", "item").dropna().distinct())
-    # Short numbers stand for the items from here on. They are stored, so they stay the same.
+    # Short numbers stand for items, and below for sets. They are stored, so they stay the same.
     counts = cut_lineage(uses.groupBy("item").agg(F.count(F.lit(1)).alias("owners"))
                              .withColumn("number", F.monotonically_increasing_id()))
     sets = cut_lineage(uses.join(counts, "item").groupBy("owner").agg(
         F.sort_array(F.collect_list(F.struct("owners", "number")))["number"].alias("items")).where(F.size("items") >= min_items))
-    kinds = cut_lineage(sets.groupBy("items").agg(F.min("owner").alias("kind"), F.count(F.lit(1)).alias("held_by")))
+    kinds = cut_lineage(sets.groupBy("items").agg(F.count(F.lit(1)).alias("held_by"))
+                            .withColumn("kind", F.monotonically_increasing_id()))
 
     met = _met(kinds, percent)
     for side in "ab":
