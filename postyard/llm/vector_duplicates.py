op9_embedding_near_dedup: compare vectors in larger cells and count only links

Symptom: Comparing near-duplicate vectors moves and multiplies far more per vector as the table grows; five times the vectors were sent as 22 times the rows (45,451 to 1,014,309).
Evidence: In 64 dimensions a vector visits about half of all cells, and cells of 2,000 vectors make many visits. More than half of a comparison's time went into an integer product over all pairs, linked or not.
Fix: Cells of 4,500 vectors halve the visits. Links are counted only for vectors that have any, and visitors are scaled a few at a time, so a full block needs less memory than before (141 MB instead of 149 MB for 64 numbers a vector, 332 MB instead of 420 MB for 1,536).
Effect: at 0.6 GB of input CPU 337 -> 290 s, shuffle 0.60 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 109 -> 68 MB; at 6 GB of input CPU 9085 -> 4937 s, shuffle 37.59 -> 20.95 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.31 GB, longest task 304 -> 147 s, peak JVM execution memory of a task 671 -> 285 MB; with hot keys, at 0.6 GB of input CPU 302 -> 295 s, shuffle 0.35 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 71 -> 69 MB.

@@ -36,9 +36,11 @@ from postyard.session import cut_lineage
 MIN_COSINE = 0.9
 # Vectors, in expectation, that the centres are fitted on.
 SAMPLE_VECTORS = 20_000
-CELL_VECTORS = 2_000
+# A vector is sent once for each cell it visits, and a cell's own vectors once for each block of
+# visitors. So few large cells, most of which fit into one block, move the least.
+CELL_VECTORS = 4_500
 MAX_CELLS = 2_048
-BLOCK_RESIDENTS, BLOCK_MEMBERS = 2_000, 8_000
+BLOCK_RESIDENTS, BLOCK_MEMBERS = 5_500, 9_000
 _ROWS_AT_ONCE = 256
 
 
@@ -72,8 +74,9 @@ def _visited(rows: np.ndarray, centres: np.ndarray, reach: float) -> Iterator[tu
             yield int(home), np.flatnonzero(receives & (products[home] - products <= reach * between[home] + 1e-6))
 
 
-def _links(nodes: DataFrame, width: int, total: int, kind: str, cosine: float, reach: float) -> DataFrame:
-    """(node, links, linked_to) per block for the ``total`` vectors of ``nodes``, all of one length."""
+def _blocks(nodes: DataFrame, width: int, total: int, kind: str, cosine: float, reach: float) -> DataFrame:
+    """The ``total`` vectors of ``nodes``, all of one length, once for each pair of blocks (cell, i, j)
+    that they are compared in."""
     spark = nodes.sparkSession
     share = min(1.0, SAMPLE_VECTORS / total)
     sample = nodes.where(F.pmod("node", F.lit(1_000_000)) < max(1, int(share * 1_000_000))).select("vector").toPandas()
@@ -98,9 +101,13 @@ def _links(nodes: DataFrame, width: int, total: int, kind: str, cosine: float, r
     place_of = lambda resident, i, j: F.struct(F.lit(resident).alias("resident"), i.alias("i"), j.alias("j"))
     places = F.concat(F.transform(up_to("down"), lambda j: place_of(True, part(7, "across"), j)),
                       F.transform(up_to("across"), lambda i: place_of(False, i, part(8, "down"))))
-    paired = (members.join(F.broadcast(blocks), "cell")
-                     .withColumn("at", F.explode(F.filter(places, lambda p: ~p["resident"] | at_home)))
-                     .select("cell", "at.*", "node", "vector", "copies", (~at_home).alias("visits")))
+    return (members.join(F.broadcast(blocks), "cell")
+                   .withColumn("at", F.explode(F.filter(places, lambda p: ~p["resident"] | at_home)))
+                   .select("cell", "at.*", "node", "vector", "copies", (~at_home).alias("visits")))
+
+
+def _links(nodes: DataFrame, width: int, total: int, kind: str, cosine: float, reach: float) -> DataFrame:
+    """(node, links, linked_to) per block for the ``total`` vectors of ``nodes``, all of one length."""
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         """Links of a block of a cell's own vectors to a block of all that visit the cell."""
@@ -116,22 +123,23 @@ def _links(nodes: DataFrame, width: int, total: int, kind: str, cosine: float, r
             return i
 
         if len(own) and len(other):
-            rows, columns, copies = unit_rows(list(own["vector"])), unit_rows(list(other["vector"])), other["copies"].to_numpy()
-            own_copies, visits = own["copies"].to_numpy(), np.flatnonzero(other["visits"])
-            for start in range(0, len(own), _ROWS_AT_ONCE):
-                here = own_at[start:start + _ROWS_AT_ONCE]
-                linked = (rows[start:start + _ROWS_AT_ONCE] @ columns.T >= cosine) & (here[:, None] != other_at)
-                links[other_at[visits]] += own_copies[start:start + _ROWS_AT_ONCE] @ linked[:, visits]
+            rows, own_copies = unit_rows(list(own["vector"])), own["copies"].to_numpy()
+            vectors, copies, visits = list(other["vector"]), other["copies"].to_numpy(), other["visits"].to_numpy()
+            for start in range(0, len(other), _ROWS_AT_ONCE):
+                linked = unit_rows(vectors[start:start + _ROWS_AT_ONCE]) @ rows.T >= cosine
                 for i in np.flatnonzero(linked.any(axis=1)):
-                    found = np.flatnonzero(linked[i])
-                    links[here[i]] = copies[found].sum()
-                    roots = {root(k) for k in {here[i], *np.unique(top[other_at[found]]).tolist()}}
+                    here, found = other_at[start + i], np.flatnonzero(linked[i])
+                    found = found[own_at[found] != here]
+                    links[own_at[found]] += copies[start + i]
+                    if visits[start + i]:
+                        links[here] += own_copies[found].sum()
+                    roots = {root(k) for k in {here, *np.unique(top[own_at[found]]).tolist()}}
                     for k in roots:
                         top[k] = min(roots)
         out = pd.DataFrame({"node": node, "links": links, "linked_to": node[[root(i) for i in range(len(node))]]})
         return out[(out["links"] > 0) | (out["node"] != out["linked_to"])]
 
-    return cut_lineage(paired.groupBy("cell", "i", "j").applyInPandas(
+    return cut_lineage(_blocks(nodes, width, total, kind, cosine, reach).groupBy("cell", "i", "j").applyInPandas(
         compare, "node bigint, links bigint, linked_to bigint"))
 
 
