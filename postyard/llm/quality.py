op5_quality_classifier: look up word hashes without a Python call per word

Symptom: Scoring a document costs far more CPU time than reading its text; nearly all of it is spent in Python.
Evidence: Of the time to find the features of a text, most went into one Python call per word, two regular expressions per new word, and turning pairs of numbers into an array.
Fix: The table of known words computes missing entries itself, so that a text is looked up in one pass and read straight into an array. A word of letters only needs no regular expression, and runs of words and of their forms are hashed together. Features are the same, which a plain version in the tests confirms.
Effect: at 0.6 GB of input CPU 680 -> 504 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 43 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4253 -> 3024 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 95 -> 64 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 313 -> 337 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -36,23 +37,29 @@ ACCEPTED_SCORE = 0.3
 HELD_OUT_FOLDS = 5
 
 _MAX_WORDS = 300_000
-_known: dict[str, tuple[int, int]] = {}
+_LETTERS_OR_DIGITS = re.compile(r"[^\W\d_]+|\d+")
+
+
+def _kind(run: str) -> str:
+    return "A" if run.isupper() else "a" if run.islower() else "0" if run.isdecimal() else "Aa"
 
 
 def _form(word: str) -> str:
     """``Word,`` becomes ``Aa,`` and ``2024`` becomes ``0``."""
-    word = re.sub(r"[^\W\d_]+", lambda m: "A" if m[0].isupper() else "a" if m[0].islower() else "Aa", word)
-    return re.sub(r"\d+", "0", word)
+    return _kind(word) if word.isalpha() else _LETTERS_OR_DIGITS.sub(lambda run: _kind(run[0]), word)
+
 
+class _Hashes(dict):
+    """Hashes of each word and of its form, computed when the word is first met."""
 
-def _hashed(word: str) -> tuple[int, int]:
-    """Hashes of a word and of its form."""
-    found = _known.get(word)
-    if found is None:
+    def __missing__(self, word: str) -> tuple[int, int]:
         found = zlib.crc32(word.lower().encode("utf-8", "surrogatepass")), zlib.crc32(_form(word).encode("utf-8", "surrogatepass"))
-        if len(_known) < _MAX_WORDS:
-            _known[word] = found
-    return found
+        if len(self) < _MAX_WORDS:
+            self[word] = found
+        return found
+
+
+_known = _Hashes()
 
 
 def forget_words() -> None:
@@ -64,15 +71,16 @@ def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct feature numbers of a text, below WEIGHTS, and their values. Number 0 is
     the bias."""
     words = (text or "").split()
-    hashes = np.array([_hashed(w) for w in words], np.uint64).reshape(-1, 2)
-    word, form = hashes[:, 0], hashes[:, 1].copy()
+    pairs = chain.from_iterable(map(_known.__getitem__, words))
+    hashes = np.fromiter(pairs, np.uint64, 2 * len(words)).reshape(-1, 2).T.copy()
+    word, form = hashes
     form[1:][word[1:] == word[:-1]] = 1
-    parts = [np.zeros(0, np.uint64)]
-    for kind, (values, longest) in enumerate(((word, 2), (form, 3))):
-        run = np.full(len(values), kind + 1, np.uint64)
-        for n in range(min(longest, len(values))):
-            run = mixed(run[:len(values) - n] * np.uint64(31) + values[n:])
-            parts.append(run)
+    parts, run = [np.zeros(0, np.uint64)], np.array([[1], [2]], np.uint64).repeat(len(words), axis=1)
+    for n in range(min(3, len(words))):
+        if n == 2:  # only forms are taken in threes
+            run, hashes = run[1:], hashes[1:]
+        run = mixed(run[:, :len(words) - n] * np.uint64(31) + hashes[:, n:])
+        parts.append(run.ravel())
     found = np.append(np.concatenate(parts) % np.uint64(WEIGHTS), np.uint64(0)).astype(np.int32)
     numbers, counts = np.unique(found, return_counts=True)
     return numbers, np.sqrt(counts / len(found)).astype(np.float32)
