@@ -59,6 +59,6 @@ def closest_names(missing: DataFrame, known: DataFrame) -> DataFrame:
         missing.where(size > LONGEST_BY_DELETIONS).select("name", F.explode(_shifted_part_keys(F.col("name"))).alias("key")))
     pairs = dealt_by_key(missing_keys).join(known_keys.withColumnRenamed("name", "suggestion"), "key").select(
         "name", "suggestion", F.levenshtein("name", "suggestion", MAX_EDITS).alias("distance"))
-    near = pairs.where("distance > 0").distinct()
-    nearest = F.min("distance").over(Window.partitionBy("name"))
-    return near.withColumn("nearest", nearest).where("distance = nearest").drop("nearest")
+    # With a rank below a fixed bound, Spark drops farther names in each task, before the shuffle.
+    place = F.rank().over(Window.partitionBy("name").orderBy("distance"))
+    return pairs.where("distance > 0").distinct().withColumn("place", place).where("place = 1").drop("place")

@@ -125,6 +125,16 @@ def test_keys_of_names_are_not_collected_on_the_driver(spark):
     assert found.count() and "Broadcast" not in plan_of(found)
 
 
+def test_farther_names_are_dropped_before_they_are_dealt_out(spark):
+    missing, known = (spark.createDataFrame([(n,) for n in names], "name string")
+                      for names in (["anna", "otto", "x"], ["anne", "hanna", "ann", "anders", "ohio", "annabe", "attn"]))
+    found = closest_names(missing, known)
+    assert {tuple(r) for r in found.collect()} == {("anna", "anne", 1), ("anna", "hanna", 1), ("anna", "ann", 1),
+                                                 ("otto", "attn", 2), ("otto", "ohio", 2)}
+    plan = plan_of(closest_names(missing, known))
+    assert plan.index("WindowGroupLimit") < plan.index("Exchange") < plan.rindex("WindowGroupLimit")
+
+
 def test_sessions_end_after_a_pause_of_exactly_half_an_hour(spark, scratch):
     base = tempfile.mkdtemp(prefix="sessions-", dir=scratch)
     times = {"a": [0, 29.99, 59.98, 89.98, 1439, 1441, 1441], "b": [5, 35], "c": [None]}
